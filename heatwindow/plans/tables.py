@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwindow import operators as ops
-from heatwindow import sources
+from heatwindow import sources, streaming
+from heatwindow.plans import jobs
+from heatwindow.schemas import KEYED_MAX_COLUMNS, RESULT_MESSAGE_COLUMNS, RESULT_RECORD_COLUMNS
+from heatwindow.session import new_run_folder
+from heatwindow.streaming.resumable import UNTIL_DRAINED, run_resumable
 
 QUEUE = "queue_messages"
 TOPIC = "topic_records"
@@ -236,3 +240,122 @@ def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of valid and rejected inputs of the queue and the topic."""
     return ops.reject_counts(_queue(spark, folder), _topic(spark, folder))
+
+
+# Streaming queries. Each reads its table as a stream to completion, with a
+# checkpoint and sink folders in a fresh run folder under spark.checkpoint.dir,
+# and returns what its sink wrote.
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+
+
+def _final_windows(spark: SparkSession, folder: str, name: str, slide: str | None) -> DataFrame:
+    run = new_run_folder(spark, name)
+    messages = sources.read_queue(spark, table_glob(folder, QUEUE), streaming=True, files_per_trigger=1)
+    windows = streaming.final_window_max(ops.decode_messages(messages), "5 seconds", slide)
+    _drain(run_resumable(windows, f"{run}/checkpoint", path=f"{run}/windows", trigger=UNTIL_DRAINED))
+    return spark.read.parquet(f"{run}/windows")
+
+
+def final_window_max_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming 5-second queue maxima, each window emitted once when it closes."""
+    return _final_windows(spark, folder, "final_window_max_stream", None)
+
+
+def final_window_max_sliding_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming 5-second queue maxima sliding by 1 second, each emitted once when it closes."""
+    return _final_windows(spark, folder, "final_window_max_sliding_stream", "1 second")
+
+
+def _topic_stream_readings(spark: SparkSession, folder: str, constant: bool) -> DataFrame:
+    records = sources.read_topic(spark, root=table_glob(folder, TOPIC), streaming=True, files_per_trigger=1)
+    readings = ops.decode_records(records)
+    return ops.rekey(readings) if constant else readings
+
+
+def _changelog_stream(spark: SparkSession, folder: str, name: str, constant: bool) -> DataFrame:
+    run = new_run_folder(spark, name)
+    changelog = streaming.stream_running_max(_topic_stream_readings(spark, folder, constant), "5000 seconds")
+    _drain(run_resumable(changelog, f"{run}/checkpoint", path=f"{run}/changelog", trigger=UNTIL_DRAINED))
+    return spark.read.parquet(f"{run}/changelog").select(*KEYED_MAX_COLUMNS)
+
+
+def stream_running_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-record running maxima under the constant key."""
+    return _changelog_stream(spark, folder, "stream_running_max", True)
+
+
+def sensor_stream_running_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-record running maxima per sensor key."""
+    return _changelog_stream(spark, folder, "sensor_stream_running_max", False)
+
+
+def _update_stream(spark: SparkSession, folder: str, name: str, constant: bool) -> DataFrame:
+    run = new_run_folder(spark, name)
+    updates = streaming.keyed_window_updates(_topic_stream_readings(spark, folder, constant), "5000 seconds")
+    _drain(streaming.write_updates(updates, f"{run}/updates", f"{run}/checkpoint", trigger=UNTIL_DRAINED))
+    return streaming.latest_updates(spark, f"{run}/updates", ["key", "window_start"]).select(*KEYED_MAX_COLUMNS)
+
+
+def keyed_window_max_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of every window of the constant-key update stream (one-day retention)."""
+    return _update_stream(spark, folder, "keyed_window_max_stream", True)
+
+
+def sensor_window_max_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of every window of the per-sensor update stream (one-day retention)."""
+    return _update_stream(spark, folder, "sensor_window_max_stream", False)
+
+
+def queue_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue job run to completion: the messages it published on 'max'."""
+    run = new_run_folder(spark, "queue_max_job")
+    job = jobs.queue_pipeline(
+        spark,
+        table_glob(folder, QUEUE),
+        f"{run}/checkpoint",
+        rejects=f"{run}/rejects",
+        destination=f"{run}/max",
+        trigger=UNTIL_DRAINED,
+    )
+    job.await_completion()
+    return spark.read.parquet(f"{run}/max").select(*RESULT_MESSAGE_COLUMNS)
+
+
+def _topic_job(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    run = new_run_folder(spark, name)
+    job = jobs.topic_pipeline(
+        spark,
+        f"{run}/checkpoint",
+        rejects=f"{run}/rejects",
+        source=table_glob(folder, TOPIC),
+        destination=f"{run}/max",
+        trigger=UNTIL_DRAINED,
+        **options,
+    )
+    job.await_completion()
+    if options.get("per_record", True):
+        return spark.read.parquet(f"{run}/max").select(*RESULT_RECORD_COLUMNS)
+    return streaming.latest_updates(spark, f"{run}/max", ["key"]).select(*RESULT_RECORD_COLUMNS)
+
+
+def topic_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-record topic job under key 'temp' run to completion: its output records."""
+    return _topic_job(spark, folder, "topic_max_job")
+
+
+def topic_max_job_5s(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-record topic job with 5-second windows."""
+    return _topic_job(spark, folder, "topic_max_job_5s", length="5 seconds")
+
+
+def topic_max_job_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic job in update mode: the last update of every windowed key."""
+    return _topic_job(spark, folder, "topic_max_job_update", per_record=False)
+
+
+def sensor_topic_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-record topic job grouped by each record's own sensor key."""
+    return _topic_job(spark, folder, "sensor_topic_max_job", constant_key=None)

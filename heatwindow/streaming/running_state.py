@@ -1,0 +1,138 @@
+"""A per-record changelog of windowed maxima, kept in streaming state.
+
+Window functions are not allowed on streams, and update mode emits one row
+per changed window per micro-batch, not one per record. So the changelog is a
+stateful function per (key, window): the state is the window's maximum so far
+and its winning text; each micro-batch's readings of the window are put in
+``(seq, part)`` order and scanned with NumPy, one output row per reading.
+
+Retention: a window is dropped once its start is at or behind the watermark,
+which trails the greatest record time seen by ``retention + length``. Its
+records then produce nothing and change nothing, and its state times out.
+
+A record landed again in a later micro-batch is recognised by its offset: the
+state keeps, per partition, the greatest offset already applied to the
+window, which holds because a partition's records arrive in offset order.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from heatwindow.functions.time import duration, duration_micros, floor_time
+from heatwindow.schemas import KEYED_MAX_COLUMNS, OK
+
+# The stateful function runs in Python workers on the executors. Shipping this
+# module by value lets them run it without the package installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHANGELOG_SCHEMA = (
+    "key string, window_start_ms bigint, max_temperature int, max_payload string, part int, seq bigint"
+)
+STATE_SCHEMA = "max_temperature int, max_payload string, applied string"
+
+
+def _timeout(start_ms: int) -> int:
+    """The state of a window times out once the watermark passes its start;
+    Spark takes only positive timeouts (a window starting at the epoch has start 0)."""
+    return max(start_ms, 1)
+
+
+def _advance_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit one changelog row per new ``ok`` reading of one (key, window)."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    group, start_ms = key[0], int(key[1])
+    watermark = state.getCurrentWatermarkMs()
+    # Spark starts the watermark at 0 before any record has been seen.
+    expired = watermark > 0 and start_ms <= watermark
+    frames = [frame[frame["status"] == OK] for frame in batches]
+    if group is None or expired:
+        return
+    batch = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+    if state.exists:
+        best_temperature, best_payload, applied_text = state.get
+        applied = json.loads(applied_text)
+    else:
+        best_temperature, best_payload, applied = None, None, {}
+    if not batch.empty:
+        done = batch["part"].astype(str).map(applied).fillna(-1).to_numpy()
+        batch = batch[batch["seq"].to_numpy() > done]
+        batch = batch.drop_duplicates(["part", "seq"]).sort_values(["seq", "part"], kind="stable")
+    if batch.empty:
+        if state.exists:
+            state.setTimeoutTimestamp(_timeout(start_ms))
+        return
+    temperatures = batch["temperature"].to_numpy(dtype=np.int64)
+    payloads = batch["payload"].to_numpy(dtype=object)
+    if best_temperature is not None:
+        temperatures = np.concatenate([[best_temperature], temperatures])
+        payloads = np.concatenate([np.array([best_payload], dtype=object), payloads])
+    running = np.maximum.accumulate(temperatures)
+    # The winner so far is the last reading equal to the running maximum.
+    holders = np.maximum.accumulate(np.where(temperatures == running, np.arange(len(running)), 0))
+    first = 1 if best_temperature is not None else 0
+    for part, seq in batch.groupby("part")["seq"].max().items():
+        applied[str(int(part))] = max(int(seq), applied.get(str(int(part)), -1))
+    state.update((int(running[-1]), payloads[holders[-1]], json.dumps(applied)))
+    state.setTimeoutTimestamp(_timeout(start_ms))
+    yield pd.DataFrame(
+        {
+            "key": group,
+            "window_start_ms": start_ms,
+            "max_temperature": running[first:].astype(np.int32),
+            "max_payload": payloads[holders[first:]],
+            "part": batch["part"].to_numpy(dtype=np.int32),
+            "seq": batch["seq"].to_numpy(dtype=np.int64),
+        }
+    )
+
+
+def stream_running_max(
+    readings: DataFrame, length: str = "5000 seconds", retention: str = "1 day"
+) -> DataFrame:
+    """One changelog row per ``ok`` reading with a key: its window's maximum so far.
+
+    ``readings`` is a stream (or a batch) of decoded readings, unfiltered so
+    that every record advances the watermark. The result has the columns of
+    :func:`heatwindow.operators.running_max` and is written in append mode.
+    """
+    length_us = duration_micros(length)
+    delay_ms = (duration_micros(retention) + length_us) // 1000
+    framed = readings.withWatermark("ts", f"{delay_ms} milliseconds").select(
+        "key",
+        F.unix_millis(floor_time(F.col("ts"), length_us)).alias("window_start_ms"),
+        "part",
+        "seq",
+        "ts",
+        "payload",
+        "temperature",
+        "status",
+    )
+    changelog = framed.groupBy("key", "window_start_ms").applyInPandasWithState(
+        _advance_window,
+        CHANGELOG_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    start = F.timestamp_millis(F.col("window_start_ms"))
+    return changelog.select(
+        "key",
+        start.alias("window_start"),
+        (start + duration(length)).alias("window_end"),
+        "max_temperature",
+        "max_payload",
+        "part",
+        "seq",
+    ).select(*KEYED_MAX_COLUMNS)

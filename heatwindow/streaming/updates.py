@@ -1,0 +1,53 @@
+"""Windowed maxima as an update stream: one row per changed window per micro-batch.
+
+The aggregate keeps one row of state per (key, window) and drops it once the
+window has ended ``retention`` before the greatest record time seen; later
+records of such a window update nothing. File sinks cannot take updates, so
+each micro-batch is written to its own folder, named by batch id and
+overwritten on a retry, which makes replays idempotent. The latest state of a
+window is its row in the folder with the greatest batch id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from heatwindow.operators.window_max import keyed_window_max
+
+
+def keyed_window_updates(readings: DataFrame, length: str = "5000 seconds", retention: str = "1 day") -> DataFrame:
+    """Streaming :func:`~heatwindow.operators.keyed_window_max` for update mode."""
+    return keyed_window_max(readings.withWatermark("ts", retention), length)
+
+
+def write_updates(
+    updates: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Write each micro-batch of an update stream to ``root/batch_id=N``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    writer = updates.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
+    if query_name:
+        writer = writer.queryName(query_name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.foreachBatch(write_batch).start()
+
+
+def latest_updates(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The last written update of every ``keys`` group under ``root``."""
+    written = spark.read.parquet(root)
+    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return (
+        written.withColumn("_rank", F.row_number().over(latest))
+        .where(F.col("_rank") == 1)
+        .drop("_rank", "batch_id")
+    )
