@@ -15,15 +15,15 @@ Differences between the engines that the SQL works around:
 """
 
 # Text of a payload as a reading: the pattern, then a 32-bit cast.
-def _strict_int(text: str) -> str:
+def strict_int_sql(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END)"
 
 
-def _floor_us(us: str, size: int, offset: int = 0) -> str:
+def floor_us(us: str, size: int, offset: int = 0) -> str:
     return f"({us} - ((({us} - {offset}) % {size}) + {size}) % {size})"
 
 
-def _ts(us: str) -> str:
+def ts_sql(us: str) -> str:
     return f"make_timestamptz({us})"
 
 
@@ -33,7 +33,7 @@ FIVE_THOUSAND_SECONDS = 5000 * SECOND
 DAY = 86_400 * SECOND
 
 # Distinct queue messages and their readings (body_type kept for rejects).
-_QUEUE = f"""
+QUEUE_CTE = f"""
 queue AS (
     SELECT DISTINCT * FROM queue_messages WHERE address = 'temperature'
 ),
@@ -45,16 +45,16 @@ queue_payloads AS (
 ),
 queue_decoded AS (
     SELECT CAST(NULL AS VARCHAR) AS "key", 0 AS part, seq, arrival_ts AS ts, payload,
-           {_strict_int('payload')} AS temperature,
+           {strict_int_sql('payload')} AS temperature,
            CASE WHEN body_type IS NULL OR body_type NOT IN ('value', 'data') THEN 'unsupported'
-                WHEN {_strict_int('payload')} IS NULL THEN 'malformed'
+                WHEN {strict_int_sql('payload')} IS NULL THEN 'malformed'
                 ELSE 'ok' END AS status,
            body_type
     FROM queue_payloads
 )"""
 
 # Distinct topic records and their readings (raw value kept for rejects).
-_TOPIC = f"""
+TOPIC_CTE = f"""
 topic AS (
     SELECT DISTINCT * FROM topic_records WHERE topic = 'kafka.temperature'
 ),
@@ -65,8 +65,8 @@ topic_payloads AS (
 ),
 topic_decoded AS (
     SELECT "key", part, seq, ts, payload,
-           {_strict_int('payload')} AS temperature,
-           CASE WHEN {_strict_int('payload')} IS NULL THEN 'malformed' ELSE 'ok' END AS status,
+           {strict_int_sql('payload')} AS temperature,
+           CASE WHEN {strict_int_sql('payload')} IS NULL THEN 'malformed' ELSE 'ok' END AS status,
            raw_value
     FROM topic_payloads
 )"""
@@ -83,122 +83,122 @@ SELECT DISTINCT "key", "value", topic, "partition", "offset", "timestamp"
 FROM topic_records WHERE topic = 'kafka.temperature'
 """
 
-DECODE_MESSAGES_SQL = f"WITH {_QUEUE} SELECT {_READING_COLUMNS} FROM queue_decoded"
+DECODE_MESSAGES_SQL = f"WITH {QUEUE_CTE} SELECT {_READING_COLUMNS} FROM queue_decoded"
 
 QUEUE_REJECTS_SQL = f"""
-WITH {_QUEUE}
+WITH {QUEUE_CTE}
 SELECT seq, ts, body_type, payload, status AS reason
 FROM queue_decoded
 WHERE status <> 'ok' AND body_type IS DISTINCT FROM 'heartbeat'
 """
 
-DECODE_RECORDS_SQL = f"WITH {_TOPIC} SELECT {_READING_COLUMNS} FROM topic_decoded"
+DECODE_RECORDS_SQL = f"WITH {TOPIC_CTE} SELECT {_READING_COLUMNS} FROM topic_decoded"
 
 TOPIC_REJECTS_SQL = f"""
-WITH {_TOPIC}
+WITH {TOPIC_CTE}
 SELECT part, seq, ts, "key", raw_value AS "value", status AS reason
 FROM topic_decoded WHERE status <> 'ok'
 """
 
 REKEY_CONSTANT_SQL = f"""
-WITH {_TOPIC}
+WITH {TOPIC_CTE}
 SELECT 'temp' AS "key", part, seq, ts, payload, temperature, status FROM topic_decoded
 """
 
 
-def _window_max(starts: str, length: int) -> str:
+def window_max_sql(starts: str, length: int) -> str:
     """Maximum per window; ``starts`` yields (ws, temperature) rows in microseconds."""
     return f"""
-    SELECT {_ts('ws')} AS window_start, {_ts(f'ws + {length}')} AS window_end,
+    SELECT {ts_sql('ws')} AS window_start, {ts_sql(f'ws + {length}')} AS window_end,
            max(temperature) AS max_temperature
     FROM ({starts}) GROUP BY ws"""
 
 
-_TUMBLING_STARTS = (
-    f"SELECT {_floor_us('epoch_us(ts)', FIVE_SECONDS)} AS ws, temperature FROM queue_decoded WHERE status = 'ok'"
+TUMBLING_STARTS = (
+    f"SELECT {floor_us('epoch_us(ts)', FIVE_SECONDS)} AS ws, temperature FROM queue_decoded WHERE status = 'ok'"
 )
 _OFFSET_STARTS = (
-    f"SELECT {_floor_us('epoch_us(ts)', FIVE_SECONDS, 2 * SECOND)} AS ws, temperature "
+    f"SELECT {floor_us('epoch_us(ts)', FIVE_SECONDS, 2 * SECOND)} AS ws, temperature "
     "FROM queue_decoded WHERE status = 'ok'"
 )
 # Every whole-second start in (ts - 5 s, ts]: the second of ts and the four before it.
 _SLIDING_STARTS = (
-    f"SELECT {_floor_us('epoch_us(ts)', SECOND)} - k * {SECOND} AS ws, temperature "
+    f"SELECT {floor_us('epoch_us(ts)', SECOND)} - k * {SECOND} AS ws, temperature "
     "FROM queue_decoded, range(5) AS r(k) WHERE status = 'ok'"
 )
 
-WINDOW_MAX_SQL = f"WITH {_QUEUE} {_window_max(_TUMBLING_STARTS, FIVE_SECONDS)}"
-WINDOW_MAX_SLIDING_SQL = f"WITH {_QUEUE} {_window_max(_SLIDING_STARTS, FIVE_SECONDS)}"
-WINDOW_MAX_OFFSET_SQL = f"WITH {_QUEUE} {_window_max(_OFFSET_STARTS, FIVE_SECONDS)}"
+WINDOW_MAX_SQL = f"WITH {QUEUE_CTE} {window_max_sql(TUMBLING_STARTS, FIVE_SECONDS)}"
+WINDOW_MAX_SLIDING_SQL = f"WITH {QUEUE_CTE} {window_max_sql(_SLIDING_STARTS, FIVE_SECONDS)}"
+WINDOW_MAX_OFFSET_SQL = f"WITH {QUEUE_CTE} {window_max_sql(_OFFSET_STARTS, FIVE_SECONDS)}"
 
 _LAST_ARRIVAL = "(SELECT max(arrival_ts) FROM queue)"
 
 FINAL_WINDOW_MAX_STREAM_SQL = f"""
-WITH {_QUEUE}, w AS ({_window_max(_TUMBLING_STARTS, FIVE_SECONDS)})
+WITH {QUEUE_CTE}, w AS ({window_max_sql(TUMBLING_STARTS, FIVE_SECONDS)})
 SELECT * FROM w WHERE window_end <= {_LAST_ARRIVAL}
 """
 
 FINAL_WINDOW_MAX_SLIDING_STREAM_SQL = f"""
-WITH {_QUEUE}, w AS ({_window_max(_SLIDING_STARTS, FIVE_SECONDS)})
+WITH {QUEUE_CTE}, w AS ({window_max_sql(_SLIDING_STARTS, FIVE_SECONDS)})
 SELECT * FROM w WHERE window_end <= {_LAST_ARRIVAL}
 """
 
 
-def _messages(window_max: str) -> str:
+def messages_sql(window_max: str) -> str:
     return f"""
     SELECT 'max' AS address, 'data' AS body_type, CAST(NULL AS VARCHAR) AS body_value,
            encode(CAST(max_temperature AS VARCHAR)) AS body_data, window_start
     FROM ({window_max})"""
 
 
-ENCODE_MESSAGES_SQL = f"WITH {_QUEUE} {_messages(_window_max(_TUMBLING_STARTS, FIVE_SECONDS))}"
+ENCODE_MESSAGES_SQL = f"WITH {QUEUE_CTE} {messages_sql(window_max_sql(TUMBLING_STARTS, FIVE_SECONDS))}"
 QUEUE_MAX_BACKFILL_SQL = ENCODE_MESSAGES_SQL
 QUEUE_MAX_JOB_SQL = f"""
-WITH {_QUEUE}, w AS ({_window_max(_TUMBLING_STARTS, FIVE_SECONDS)})
-{_messages(f"SELECT * FROM w WHERE window_end <= {_LAST_ARRIVAL}")}
+WITH {QUEUE_CTE}, w AS ({window_max_sql(TUMBLING_STARTS, FIVE_SECONDS)})
+{messages_sql(f"SELECT * FROM w WHERE window_end <= {_LAST_ARRIVAL}")}
 """
 
 QUEUE_LATE_MESSAGES_SQL = f"""
-WITH {_QUEUE},
+WITH {QUEUE_CTE},
 ordered AS (
     SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
     FROM queue_decoded
 )
-SELECT seq, ts, {_ts(_floor_us('epoch_us(ts)', FIVE_SECONDS))} AS window_start, temperature,
+SELECT seq, ts, {ts_sql(floor_us('epoch_us(ts)', FIVE_SECONDS))} AS window_start, temperature,
        (epoch_us(latest_before) - epoch_us(ts)) // 1000 AS lag_ms
 FROM ordered
-WHERE status = 'ok' AND {_floor_us('epoch_us(ts)', FIVE_SECONDS)} + {FIVE_SECONDS} <= epoch_us(latest_before)
+WHERE status = 'ok' AND {floor_us('epoch_us(ts)', FIVE_SECONDS)} + {FIVE_SECONDS} <= epoch_us(latest_before)
 """
 
 
-def _topic_readings(constant: bool, length: int) -> str:
+def topic_readings_sql(constant: bool, length: int) -> str:
     key = "'temp'" if constant else '"key"'
     return f"""
-    SELECT {key} AS "key", {_floor_us('epoch_us(ts)', length)} AS ws, temperature, payload, part, seq
+    SELECT {key} AS "key", {floor_us('epoch_us(ts)', length)} AS ws, temperature, payload, part, seq
     FROM topic_decoded WHERE status = 'ok' AND {key} IS NOT NULL"""
 
 
-def _keyed_window_max(constant: bool, length: int) -> str:
+def keyed_window_max_sql(constant: bool, length: int) -> str:
     return f"""
-    SELECT "key", {_ts('ws')} AS window_start, {_ts(f'ws + {length}')} AS window_end,
+    SELECT "key", {ts_sql('ws')} AS window_start, {ts_sql(f'ws + {length}')} AS window_end,
            temperature AS max_temperature, payload AS max_payload, part, seq
     FROM (
         SELECT *, row_number() OVER (PARTITION BY "key", ws ORDER BY temperature DESC, seq DESC, part DESC) AS rn
-        FROM ({_topic_readings(constant, length)})
+        FROM ({topic_readings_sql(constant, length)})
     ) WHERE rn = 1"""
 
 
-def _running_max(constant: bool, length: int) -> str:
+def running_max_sql(constant: bool, length: int) -> str:
     frame = 'PARTITION BY "key", ws ORDER BY seq, part ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW'
     return f"""
-    SELECT "key", {_ts('ws')} AS window_start, {_ts(f'ws + {length}')} AS window_end,
+    SELECT "key", {ts_sql('ws')} AS window_start, {ts_sql(f'ws + {length}')} AS window_end,
            max(temperature) OVER ({frame}) AS max_temperature,
            arg_max(payload, struct_pack(t := temperature, s := seq, p := part)) OVER ({frame}) AS max_payload,
            part, seq
-    FROM ({_topic_readings(constant, length)})"""
+    FROM ({topic_readings_sql(constant, length)})"""
 
 
-def _records(keyed: str) -> str:
+def records_sql(keyed: str) -> str:
     start_ms = "(epoch_us(window_start) // 1000)"
     return f"""
     SELECT encode("key") || unhex(lpad(hex({start_ms}), 16, '0')) AS "key",
@@ -206,20 +206,20 @@ def _records(keyed: str) -> str:
     FROM ({keyed})"""
 
 
-KEYED_WINDOW_MAX_SQL = f"WITH {_TOPIC} {_keyed_window_max(True, FIVE_THOUSAND_SECONDS)}"
-KEYED_WINDOW_MAX_5S_SQL = f"WITH {_TOPIC} {_keyed_window_max(True, FIVE_SECONDS)}"
-SENSOR_WINDOW_MAX_SQL = f"WITH {_TOPIC} {_keyed_window_max(False, FIVE_THOUSAND_SECONDS)}"
-SENSOR_WINDOW_MAX_5S_SQL = f"WITH {_TOPIC} {_keyed_window_max(False, FIVE_SECONDS)}"
-RUNNING_MAX_SQL = f"WITH {_TOPIC} {_running_max(True, FIVE_THOUSAND_SECONDS)}"
-RUNNING_MAX_5S_SQL = f"WITH {_TOPIC} {_running_max(True, FIVE_SECONDS)}"
-SENSOR_RUNNING_MAX_SQL = f"WITH {_TOPIC} {_running_max(False, FIVE_THOUSAND_SECONDS)}"
+KEYED_WINDOW_MAX_SQL = f"WITH {TOPIC_CTE} {keyed_window_max_sql(True, FIVE_THOUSAND_SECONDS)}"
+KEYED_WINDOW_MAX_5S_SQL = f"WITH {TOPIC_CTE} {keyed_window_max_sql(True, FIVE_SECONDS)}"
+SENSOR_WINDOW_MAX_SQL = f"WITH {TOPIC_CTE} {keyed_window_max_sql(False, FIVE_THOUSAND_SECONDS)}"
+SENSOR_WINDOW_MAX_5S_SQL = f"WITH {TOPIC_CTE} {keyed_window_max_sql(False, FIVE_SECONDS)}"
+RUNNING_MAX_SQL = f"WITH {TOPIC_CTE} {running_max_sql(True, FIVE_THOUSAND_SECONDS)}"
+RUNNING_MAX_5S_SQL = f"WITH {TOPIC_CTE} {running_max_sql(True, FIVE_SECONDS)}"
+SENSOR_RUNNING_MAX_SQL = f"WITH {TOPIC_CTE} {running_max_sql(False, FIVE_THOUSAND_SECONDS)}"
 
-ENCODE_RECORDS_SQL = f"WITH {_TOPIC} {_records(_keyed_window_max(True, FIVE_THOUSAND_SECONDS))}"
-TOPIC_MAX_BACKFILL_SQL = f"WITH {_TOPIC} {_records(_running_max(True, FIVE_THOUSAND_SECONDS))}"
+ENCODE_RECORDS_SQL = f"WITH {TOPIC_CTE} {records_sql(keyed_window_max_sql(True, FIVE_THOUSAND_SECONDS))}"
+TOPIC_MAX_BACKFILL_SQL = f"WITH {TOPIC_CTE} {records_sql(running_max_sql(True, FIVE_THOUSAND_SECONDS))}"
 TOPIC_MAX_JOB_SQL = TOPIC_MAX_BACKFILL_SQL
-TOPIC_MAX_JOB_5S_SQL = f"WITH {_TOPIC} {_records(_running_max(True, FIVE_SECONDS))}"
+TOPIC_MAX_JOB_5S_SQL = f"WITH {TOPIC_CTE} {records_sql(running_max_sql(True, FIVE_SECONDS))}"
 TOPIC_MAX_JOB_UPDATE_SQL = ENCODE_RECORDS_SQL
-SENSOR_TOPIC_MAX_JOB_SQL = f"WITH {_TOPIC} {_records(_running_max(False, FIVE_THOUSAND_SECONDS))}"
+SENSOR_TOPIC_MAX_JOB_SQL = f"WITH {TOPIC_CTE} {records_sql(running_max_sql(False, FIVE_THOUSAND_SECONDS))}"
 
 _LATENESS = f"""
 logged AS (
@@ -227,12 +227,12 @@ logged AS (
     FROM topic_records WHERE topic = 'kafka.temperature'
 ),
 ordered AS (
-    SELECT *, {_floor_us('epoch_us(ts)', FIVE_THOUSAND_SECONDS)} AS ws,
+    SELECT *, {floor_us('epoch_us(ts)', FIVE_THOUSAND_SECONDS)} AS ws,
            max(ts) OVER (PARTITION BY part ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
     FROM logged
 ),
 labelled AS (
-    SELECT part, seq, ts, {_ts('ws')} AS window_start, m,
+    SELECT part, seq, ts, {ts_sql('ws')} AS window_start, m,
            CASE WHEN m IS NOT NULL AND ws + {FIVE_THOUSAND_SECONDS} <= epoch_us(m) - {DAY} THEN 'expired'
                 WHEN ts < m THEN 'late'
                 ELSE 'on_time' END AS lateness
@@ -258,10 +258,10 @@ published AS (
 results AS (
     SELECT seq, arrival_ts, window_start,
            CASE WHEN body_type = 'value' THEN body_value
-                WHEN body_type = 'data' THEN CAST({_strict_int('TRY(decode(body_data))')} AS VARCHAR) END AS max_text,
+                WHEN body_type = 'data' THEN CAST({strict_int_sql('TRY(decode(body_data))')} AS VARCHAR) END AS max_text,
            CASE WHEN body_type = 'value' THEN CASE WHEN body_value IS NULL THEN 'malformed' ELSE 'ok' END
                 WHEN body_type = 'data' THEN
-                    CASE WHEN {_strict_int('TRY(decode(body_data))')} IS NULL THEN 'malformed' ELSE 'ok' END
+                    CASE WHEN {strict_int_sql('TRY(decode(body_data))')} IS NULL THEN 'malformed' ELSE 'ok' END
                 ELSE 'unsupported' END AS status
     FROM published
 )"""
@@ -285,12 +285,12 @@ FROM published WHERE window_start IS NULL
 """
 
 RECONCILE_QUEUE_RESULTS_SQL = f"""
-WITH {_QUEUE}, {_RESULTS},
-recomputed AS ({_window_max(_TUMBLING_STARTS, FIVE_SECONDS)}),
+WITH {QUEUE_CTE}, {_RESULTS},
+recomputed AS ({window_max_sql(TUMBLING_STARTS, FIVE_SECONDS)}),
 per_window AS (
     SELECT window_start, count(*) AS n_published,
-           max({_strict_int('max_text')}) AS published_max,
-           min({_strict_int('max_text')}) AS published_min
+           max({strict_int_sql('max_text')}) AS published_max,
+           min({strict_int_sql('max_text')}) AS published_min
     FROM results WHERE window_start IS NOT NULL GROUP BY window_start
 )
 SELECT p.window_start, p.n_published, p.published_max, r.max_temperature AS recomputed_max,
@@ -329,8 +329,8 @@ windowed AS (
 decoded AS (
     SELECT part, seq,
            CASE WHEN ok THEN lead END AS "key",
-           CASE WHEN ok THEN {_ts('CAST(start_ms AS BIGINT) * 1000')} END AS window_start,
-           CASE WHEN ok THEN {_ts(f'CAST(start_ms AS BIGINT) * 1000 + {FIVE_THOUSAND_SECONDS}')} END AS window_end,
+           CASE WHEN ok THEN {ts_sql('CAST(start_ms AS BIGINT) * 1000')} END AS window_start,
+           CASE WHEN ok THEN {ts_sql(f'CAST(start_ms AS BIGINT) * 1000 + {FIVE_THOUSAND_SECONDS}')} END AS window_end,
            max_payload,
            CASE WHEN ok THEN 'ok' ELSE 'malformed' END AS status,
            "timestamp"
@@ -356,11 +356,11 @@ compacted AS (
 COMPACT_TOPIC_RESULTS_SQL = f"WITH {_WINDOWED}, {_COMPACT} SELECT * FROM compacted"
 
 RECONCILE_TOPIC_RESULTS_SQL = f"""
-WITH {_WINDOWED}, {_COMPACT}, {_TOPIC},
-constant AS ({_keyed_window_max(True, FIVE_THOUSAND_SECONDS)}),
-sensor AS ({_keyed_window_max(False, FIVE_THOUSAND_SECONDS)}),
+WITH {_WINDOWED}, {_COMPACT}, {TOPIC_CTE},
+constant AS ({keyed_window_max_sql(True, FIVE_THOUSAND_SECONDS)}),
+sensor AS ({keyed_window_max_sql(False, FIVE_THOUSAND_SECONDS)}),
 judged AS (
-    SELECT c."key", c.window_start, {_strict_int('c.max_payload')} AS published_max,
+    SELECT c."key", c.window_start, {strict_int_sql('c.max_payload')} AS published_max,
            CASE WHEN c."key" = 'temp' THEN k.max_temperature ELSE s.max_temperature END AS recomputed_max
     FROM compacted c
     LEFT JOIN constant k ON c."key" = 'temp' AND k.window_start = c.window_start
@@ -377,7 +377,7 @@ FROM judged
 CHANGELOG_REGRESSIONS_SQL = f"""
 WITH {_WINDOWED},
 parsed AS (
-    SELECT "key", window_start, part, seq, "timestamp", {_strict_int('max_payload')} AS "value"
+    SELECT "key", window_start, part, seq, "timestamp", {strict_int_sql('max_payload')} AS "value"
     FROM decoded WHERE status = 'ok'
 ),
 ordered AS (
@@ -389,13 +389,13 @@ SELECT "key", window_start, part, seq, previous_max, "value" FROM ordered WHERE
 """
 
 REJECT_COUNTS_SQL = f"""
-WITH {_QUEUE}, {_TOPIC},
+WITH {QUEUE_CTE}, {TOPIC_CTE},
 inputs AS (
     SELECT 'queue' AS source, ts, status FROM queue_decoded WHERE body_type IS DISTINCT FROM 'heartbeat'
     UNION ALL
     SELECT 'topic' AS source, ts, status FROM topic_decoded
 )
-SELECT source, {_ts(_floor_us('epoch_us(ts)', 3600 * SECOND))} AS hour_start, status, count(*) AS n
+SELECT source, {ts_sql(floor_us('epoch_us(ts)', 3600 * SECOND))} AS hour_start, status, count(*) AS n
 FROM inputs GROUP BY ALL
 """
 

@@ -2,28 +2,35 @@
 
 Window functions are not allowed on streams, and update mode emits one row
 per changed window per micro-batch, not one per record. So the changelog is a
-stateful function per (key, window): the state is the window's maximum so far
-and its winning text; each micro-batch's readings of the window are put in
-``(seq, part)`` order and scanned with NumPy, one output row per reading.
+stateful function per (key, window), with NumPy over each micro-batch's
+readings of the window.
+
+Readings of a window are ordered by ``(seq, part)``, and a reading's row holds
+the maximum of the readings up to it, the later one winning a tie. A later
+micro-batch may bring a reading that belongs before readings already applied
+(a slower partition catching up), so the state keeps the window's *winners*:
+every applied reading that held the maximum at its own position, in order.
+A new reading is placed among them, so its row is exact whatever the
+batching; rows already emitted are never revised.
+
+The winners before the earliest position any known partition can still
+deliver (one past its greatest applied offset) collapse to the last of them,
+which keeps the state small while all partitions advance. The same offsets
+recognise a record landed again in a later micro-batch: a partition's records
+arrive in offset order.
 
 Retention: a window is dropped once its start is at or behind the watermark,
 which trails the greatest record time seen by ``retention + length``. Its
 records then produce nothing and change nothing, and its state times out.
-
-A record landed again in a later micro-batch is recognised by its offset: the
-state keeps, per partition, the greatest offset already applied to the
-window, which holds because a partition's records arrive in offset order.
 """
 
 from __future__ import annotations
 
 import json
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,14 +38,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from heatwindow.functions.time import duration, duration_micros, floor_time
 from heatwindow.schemas import KEYED_MAX_COLUMNS, OK
 
-# The stateful function runs in Python workers on the executors. Shipping this
-# module by value lets them run it without the package installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CHANGELOG_SCHEMA = (
     "key string, window_start_ms bigint, max_temperature int, max_payload string, part int, seq bigint"
 )
-STATE_SCHEMA = "max_temperature int, max_payload string, applied string"
+STATE_SCHEMA = "winners string, applied string"
+WINNER_COLUMNS = ["seq", "part", "temperature", "payload"]
 
 
 def _timeout(start_ms: int) -> int:
@@ -47,6 +51,21 @@ def _timeout(start_ms: int) -> int:
     return max(start_ms, 1)
 
 
+def _load(state: GroupState) -> tuple[pd.DataFrame, dict[str, int]]:
+    if not state.exists:
+        return pd.DataFrame(columns=WINNER_COLUMNS), {}
+    winners_text, applied_text = state.get
+    return pd.DataFrame(json.loads(winners_text), columns=WINNER_COLUMNS), json.loads(applied_text)
+
+
+def _collapse(winners: pd.DataFrame, applied: dict[str, int]) -> pd.DataFrame:
+    """Drop the winners that no future reading of a known partition can follow."""
+    frontier = min((seq + 1, int(part)) for part, seq in applied.items())
+    positions = list(zip(winners["seq"].tolist(), winners["part"].tolist()))
+    behind = sum(1 for position in positions if position < frontier)
+    return winners.iloc[max(behind - 1, 0):]
+
+
 def _advance_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit one changelog row per new ``ok`` reading of one (key, window)."""
     if state.hasTimedOut:
@@ -59,41 +78,39 @@ def _advance_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     frames = [frame[frame["status"] == OK] for frame in batches]
     if group is None or expired:
         return
-    batch = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-    if state.exists:
-        best_temperature, best_payload, applied_text = state.get
-        applied = json.loads(applied_text)
-    else:
-        best_temperature, best_payload, applied = None, None, {}
+    winners, applied = _load(state)
+    batch = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=WINNER_COLUMNS)
     if not batch.empty:
         done = batch["part"].astype(str).map(applied).fillna(-1).to_numpy()
-        batch = batch[batch["seq"].to_numpy() > done]
-        batch = batch.drop_duplicates(["part", "seq"]).sort_values(["seq", "part"], kind="stable")
+        batch = batch[batch["seq"].to_numpy() > done].drop_duplicates(["part", "seq"])
     if batch.empty:
         if state.exists:
             state.setTimeoutTimestamp(_timeout(start_ms))
         return
-    temperatures = batch["temperature"].to_numpy(dtype=np.int64)
-    payloads = batch["payload"].to_numpy(dtype=object)
-    if best_temperature is not None:
-        temperatures = np.concatenate([[best_temperature], temperatures])
-        payloads = np.concatenate([np.array([best_payload], dtype=object), payloads])
+    fresh = batch[WINNER_COLUMNS].assign(fresh=True)
+    merged = pd.concat([winners.assign(fresh=False), fresh], ignore_index=True) if len(winners) else fresh
+    merged = merged.sort_values(["seq", "part"], kind="stable", ignore_index=True)
+    temperatures = merged["temperature"].to_numpy(dtype=np.int64)
     running = np.maximum.accumulate(temperatures)
-    # The winner so far is the last reading equal to the running maximum.
-    holders = np.maximum.accumulate(np.where(temperatures == running, np.arange(len(running)), 0))
-    first = 1 if best_temperature is not None else 0
+    holds = temperatures == running
+    # The winner at each position is the last reading so far equal to the running maximum.
+    holders = np.maximum.accumulate(np.where(holds, np.arange(len(running)), 0))
+    payloads = merged["payload"].to_numpy(dtype=object)
+    is_fresh = merged["fresh"].to_numpy(dtype=bool)
     for part, seq in batch.groupby("part")["seq"].max().items():
         applied[str(int(part))] = max(int(seq), applied.get(str(int(part)), -1))
-    state.update((int(running[-1]), payloads[holders[-1]], json.dumps(applied)))
+    kept = _collapse(merged.loc[holds, WINNER_COLUMNS], applied)
+    rows = [[int(s), int(p), int(t), v] for s, p, t, v in kept.itertuples(index=False, name=None)]
+    state.update((json.dumps(rows), json.dumps(applied)))
     state.setTimeoutTimestamp(_timeout(start_ms))
     yield pd.DataFrame(
         {
             "key": group,
             "window_start_ms": start_ms,
-            "max_temperature": running[first:].astype(np.int32),
-            "max_payload": payloads[holders[first:]],
-            "part": batch["part"].to_numpy(dtype=np.int32),
-            "seq": batch["seq"].to_numpy(dtype=np.int64),
+            "max_temperature": running[is_fresh].astype(np.int32),
+            "max_payload": payloads[holders[is_fresh]],
+            "part": merged["part"].to_numpy()[is_fresh].astype(np.int32),
+            "seq": merged["seq"].to_numpy()[is_fresh].astype(np.int64),
         }
     )
 
