@@ -2,13 +2,15 @@
 
 Window functions are not allowed on streams, and update mode emits one row
 per changed window per micro-batch, not one per record. So the changelog is a
-stateful function per (key, window), with NumPy over each micro-batch's
-readings of the window.
+stateful function. Calling a Python function once per (key, window) costs
+milliseconds of fixed overhead, so the (key, window) groups are packed into a
+fixed number of hash buckets: each call handles all windows of one bucket
+with NumPy, and the bucket's state holds each of its windows separately.
 
 Readings of a window are ordered by ``(seq, part)``, and a reading's row holds
 the maximum of the readings up to it, the later one winning a tie. A later
 micro-batch may bring a reading that belongs before readings already applied
-(a slower partition catching up), so the state keeps the window's *winners*:
+(a slower partition catching up), so the state keeps each window's *winners*:
 every applied reading that held the maximum at its own position, in order.
 A new reading is placed among them, so its row is exact whatever the
 batching; rows already emitted are never revised.
@@ -21,7 +23,8 @@ arrive in offset order.
 
 Retention: a window is dropped once its start is at or behind the watermark,
 which trails the greatest record time seen by ``retention + length``. Its
-records then produce nothing and change nothing, and its state times out.
+records then produce nothing and change nothing; the bucket's timeout, set to
+its oldest window start, removes the window from the state.
 """
 
 from __future__ import annotations
@@ -41,94 +44,163 @@ from heatwindow.schemas import KEYED_MAX_COLUMNS, OK
 CHANGELOG_SCHEMA = (
     "key string, window_start_ms bigint, max_temperature int, max_payload string, part int, seq bigint"
 )
-STATE_SCHEMA = "winners string, applied string"
-WINNER_COLUMNS = ["seq", "part", "temperature", "payload"]
+# One JSON list per bucket: [key, window start ms, winners, applied offsets] per open window.
+STATE_SCHEMA = "windows string"
+DEFAULT_BUCKETS = 64
+# Temperatures are 32-bit, so adding segment * 2**33 keeps segments apart in one running maximum.
+_SEGMENT = np.int64(1) << 33
 
 
-def _timeout(start_ms: int) -> int:
-    """The state of a window times out once the watermark passes its start;
-    Spark takes only positive timeouts (a window starting at the epoch has start 0)."""
-    return max(start_ms, 1)
+def _load(state: GroupState, watermark: int) -> dict[tuple[str, int], tuple[list, dict[str, int]]]:
+    if not state.exists:
+        return {}
+    (text,) = state.get
+    windows = {(key, start): (winners, applied) for key, start, winners, applied in json.loads(text)}
+    return {k: v for k, v in windows.items() if not _expired(k[1], watermark)}
 
 
-def _load(state: GroupState) -> tuple[pd.DataFrame, dict[str, int]]:
-    if not state.exists:
-        return pd.DataFrame(columns=WINNER_COLUMNS), {}
-    winners_text, applied_text = state.get
-    return pd.DataFrame(json.loads(winners_text), columns=WINNER_COLUMNS), json.loads(applied_text)
+def _save(state: GroupState, windows: dict) -> None:
+    if not windows:
+        state.remove()
+        return
+    state.update((json.dumps([[k, s, w, a] for (k, s), (w, a) in windows.items()]),))
+    state.setTimeoutTimestamp(max(min(start for _, start in windows), 1))
 
 
-def _collapse(winners: pd.DataFrame, applied: dict[str, int]) -> pd.DataFrame:
-    """Drop the winners that no future reading of a known partition can follow."""
-    frontier = min((seq + 1, int(part)) for part, seq in applied.items())
-    positions = list(zip(winners["seq"].tolist(), winners["part"].tolist()))
-    behind = sum(1 for position in positions if position < frontier)
-    return winners.iloc[max(behind - 1, 0):]
+def _expired(start_ms: int, watermark: int) -> bool:
+    # Spark starts the watermark at 0 before any record has been seen.
+    return watermark > 0 and start_ms <= watermark
 
 
-def _advance_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit one changelog row per new ``ok`` reading of one (key, window)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    group, start_ms = key[0], int(key[1])
+def _collapse(seq: list, part: list, applied: dict[str, int]) -> int:
+    """Index of the first winner to keep: no future reading of a known partition
+    can come before the last winner ahead of the earliest still-open position."""
+    frontier = min((done + 1, int(p)) for p, done in applied.items())
+    behind = sum(1 for position in zip(seq, part) if position < frontier)
+    return max(behind - 1, 0)
+
+
+def _advance_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit one changelog row per new ``ok`` reading of the windows of one bucket."""
     watermark = state.getCurrentWatermarkMs()
-    # Spark starts the watermark at 0 before any record has been seen.
-    expired = watermark > 0 and start_ms <= watermark
-    frames = [frame[frame["status"] == OK] for frame in batches]
-    if group is None or expired:
+    windows = _load(state, watermark)
+    frames = list(batches)
+    if state.hasTimedOut or not frames:
+        _save(state, windows)
         return
-    winners, applied = _load(state)
-    batch = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=WINNER_COLUMNS)
-    if not batch.empty:
-        done = batch["part"].astype(str).map(applied).fillna(-1).to_numpy()
-        batch = batch[batch["seq"].to_numpy() > done].drop_duplicates(["part", "seq"])
-    if batch.empty:
-        if state.exists:
-            state.setTimeoutTimestamp(_timeout(start_ms))
+    frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    start_all = frame["window_start_ms"].to_numpy(dtype=np.int64)
+    live = (frame["status"] == OK).to_numpy() & frame["key"].notna().to_numpy()
+    if watermark > 0:
+        live &= start_all > watermark
+    frame = frame[live]
+    if frame.empty:
+        _save(state, windows)
         return
-    fresh = batch[WINNER_COLUMNS].assign(fresh=True)
-    merged = pd.concat([winners.assign(fresh=False), fresh], ignore_index=True) if len(winners) else fresh
-    merged = merged.sort_values(["seq", "part"], kind="stable", ignore_index=True)
-    temperatures = merged["temperature"].to_numpy(dtype=np.int64)
-    running = np.maximum.accumulate(temperatures)
-    holds = temperatures == running
+    group_keys = frame["key"].to_numpy(dtype=object)
+    starts = frame["window_start_ms"].to_numpy(dtype=np.int64)
+    seq = frame["seq"].to_numpy(dtype=np.int64)
+    part = frame["part"].to_numpy(dtype=np.int64)
+    temperature = frame["temperature"].to_numpy().astype(np.int64)
+    payload = frame["payload"].to_numpy(dtype=object)
+
+    # Segments: the distinct (key, window) of this batch, in a fixed order.
+    names = pd.MultiIndex.from_arrays([group_keys, starts])
+    segment, labels = pd.factorize(names)
+    labels = [(k, int(s)) for k, s in labels]
+
+    # Drop records already applied by an earlier micro-batch.
+    fresh = np.ones(len(seq), dtype=bool)
+    for index, label in enumerate(labels):
+        applied = windows.get(label, ([], {}))[1]
+        if applied:
+            rows = segment == index
+            done = np.array([applied.get(str(p), -1) for p in part[rows].tolist()], dtype=np.int64)
+            fresh[rows] = seq[rows] > done
+    segment, seq, part, temperature, payload = (a[fresh] for a in (segment, seq, part, temperature, payload))
+    if len(seq) == 0:
+        _save(state, windows)
+        return
+
+    # Earlier winners of the touched windows join the new readings.
+    old = [(i, w) for i, label in enumerate(labels) for w in windows.get(label, ([], {}))[0]]
+    is_new = np.concatenate([np.zeros(len(old), dtype=bool), np.ones(len(seq), dtype=bool)])
+    if old:
+        segment = np.concatenate([np.array([i for i, _ in old], dtype=np.int64), segment])
+        seq = np.concatenate([np.array([w[0] for _, w in old], dtype=np.int64), seq])
+        part = np.concatenate([np.array([w[1] for _, w in old], dtype=np.int64), part])
+        temperature = np.concatenate([np.array([w[2] for _, w in old], dtype=np.int64), temperature])
+        payload = np.concatenate([np.array([w[3] for _, w in old], dtype=object), payload])
+    order = np.lexsort((part, seq, segment))
+    segment, seq, part, temperature, payload, is_new = (
+        a[order] for a in (segment, seq, part, temperature, payload, is_new)
+    )
+    # A record landed twice in one micro-batch is the same (seq, part): keep one.
+    unique = np.ones(len(seq), dtype=bool)
+    unique[1:] = (segment[1:] != segment[:-1]) | (seq[1:] != seq[:-1]) | (part[1:] != part[:-1])
+    segment, seq, part, temperature, payload, is_new = (
+        a[unique] for a in (segment, seq, part, temperature, payload, is_new)
+    )
+
+    lifted = segment * _SEGMENT + temperature
+    running = np.maximum.accumulate(lifted)
+    holds = lifted == running
     # The winner at each position is the last reading so far equal to the running maximum.
     holders = np.maximum.accumulate(np.where(holds, np.arange(len(running)), 0))
-    payloads = merged["payload"].to_numpy(dtype=object)
-    is_fresh = merged["fresh"].to_numpy(dtype=bool)
-    for part, seq in batch.groupby("part")["seq"].max().items():
-        applied[str(int(part))] = max(int(seq), applied.get(str(int(part)), -1))
-    kept = _collapse(merged.loc[holds, WINNER_COLUMNS], applied)
-    rows = [[int(s), int(p), int(t), v] for s, p, t, v in kept.itertuples(index=False, name=None)]
-    state.update((json.dumps(rows), json.dumps(applied)))
-    state.setTimeoutTimestamp(_timeout(start_ms))
+    maxima = running - segment * _SEGMENT
+
+    for index, label in enumerate(labels):
+        rows = segment == index
+        applied = dict(windows.get(label, ([], {}))[1])
+        new_rows = rows & is_new
+        for p, top in zip(part[new_rows].tolist(), seq[new_rows].tolist()):
+            if top > applied.get(str(p), -1):
+                applied[str(p)] = top
+        won = rows & holds
+        w_seq, w_part = seq[won].tolist(), part[won].tolist()
+        first = _collapse(w_seq, w_part, applied)
+        winners = [
+            [s, p, t, v]
+            for s, p, t, v in zip(w_seq[first:], w_part[first:], maxima[won].tolist()[first:], payload[won][first:])
+        ]
+        windows[label] = (winners, applied)
+    _save(state, windows)
+
+    keys_out = np.array([labels[i][0] for i in range(len(labels))], dtype=object)
+    starts_out = np.array([labels[i][1] for i in range(len(labels))], dtype=np.int64)
     yield pd.DataFrame(
         {
-            "key": group,
-            "window_start_ms": start_ms,
-            "max_temperature": running[is_fresh].astype(np.int32),
-            "max_payload": payloads[holders[is_fresh]],
-            "part": merged["part"].to_numpy()[is_fresh].astype(np.int32),
-            "seq": merged["seq"].to_numpy()[is_fresh].astype(np.int64),
+            "key": keys_out[segment[is_new]],
+            "window_start_ms": starts_out[segment[is_new]],
+            "max_temperature": maxima[is_new].astype(np.int32),
+            "max_payload": payload[holders[is_new]],
+            "part": part[is_new].astype(np.int32),
+            "seq": seq[is_new],
         }
     )
 
 
 def stream_running_max(
-    readings: DataFrame, length: str = "5000 seconds", retention: str = "1 day"
+    readings: DataFrame,
+    length: str = "5000 seconds",
+    retention: str = "1 day",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One changelog row per ``ok`` reading with a key: its window's maximum so far.
 
     ``readings`` is a stream (or a batch) of decoded readings, unfiltered so
     that every record advances the watermark. The result has the columns of
     :func:`heatwindow.operators.running_max` and is written in append mode.
+    ``buckets`` is the number of state groups the (key, window) pairs are
+    hashed into; all readings of one window stay in one bucket.
     """
     length_us = duration_micros(length)
     delay_ms = (duration_micros(retention) + length_us) // 1000
+    start_ms = F.unix_millis(floor_time(F.col("ts"), length_us))
     framed = readings.withWatermark("ts", f"{delay_ms} milliseconds").select(
+        F.pmod(F.xxhash64("key", start_ms), F.lit(buckets)).alias("bucket"),
         "key",
-        F.unix_millis(floor_time(F.col("ts"), length_us)).alias("window_start_ms"),
+        start_ms.alias("window_start_ms"),
         "part",
         "seq",
         "ts",
@@ -136,8 +208,8 @@ def stream_running_max(
         "temperature",
         "status",
     )
-    changelog = framed.groupBy("key", "window_start_ms").applyInPandasWithState(
-        _advance_window,
+    changelog = framed.groupBy("bucket").applyInPandasWithState(
+        _advance_bucket,
         CHANGELOG_SCHEMA,
         STATE_SCHEMA,
         "append",
