@@ -46,7 +46,11 @@ def read_published(
     files_per_trigger: int | None = None,
     distinct: bool = True,
 ) -> DataFrame:
-    """Result messages landed for ``address``, with the window each one reports."""
+    """Result messages landed for ``address``, with the window each one reports.
+
+    Messages written by :func:`write_queue` carry no landing ``seq`` (the lander
+    assigns it); read such a folder with ``distinct=False``.
+    """
     return _read(spark, path, PUBLISHED_MESSAGE, address, streaming, files_per_trigger, distinct)
 
 
