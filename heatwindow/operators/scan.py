@@ -10,8 +10,10 @@ consecutive positions instead:
 2. for every chunk, the maximum of the chunks before it in its group (a small
    table with one row per chunk; itself split the same way when ``spans`` has
    more levels);
-3. the running maximum within each chunk (a window per chunk), combined with
-   the carry from step 2.
+3. the running maximum within each chunk (a window per chunk, after the one
+   exchange of the rows), combined with the carry from step 2 by a join that
+   adaptive execution turns into a broadcast once the carry table is measured
+   small.
 
 The chunk of a row is its ``position`` divided by the span, so chunks follow the
 order of ``position``; the order within a chunk is ``order``, whose first
@@ -64,11 +66,21 @@ def prefix_max(
     )
     keys = [*by, chunk]
     span, deeper = spans[0], spans[1:]
-    # One hash exchange on (group, chunk) feeds both the chunk maxima and the
-    # per-chunk window below, so the input is scanned and shuffled once.
-    framed = frame.withColumn(chunk, chunk_of(position, span)).repartition(*keys)
+    framed = frame.withColumn(chunk, chunk_of(position, span))
 
+    # Chunk maxima: a partial aggregate before its shuffle, so what moves is
+    # one row per chunk per task, never the chunk's rows.
     maxima = framed.groupBy(*keys).agg(F.max(value).alias(chunk_max))
+
+    # The scan within each chunk: one hash exchange of the rows on (group, chunk).
+    within = Window.partitionBy(*keys).orderBy(*order)
+    upper = -1 if exclusive else Window.currentRow
+    scanned = framed.withColumn(local, F.max(value).over(within.rowsBetween(Window.unboundedPreceding, upper)))
+    if copies:
+        same = F.lag(F.struct(*copies)).over(within) == F.struct(*copies)
+        scanned = scanned.withColumn(copy, F.coalesce(same, F.lit(False)))
+        scanned = scanned.where(~F.col(copy)).drop(copy)
+
     if deeper:
         carried = prefix_max(
             maxima,
@@ -85,13 +97,5 @@ def prefix_max(
         carried = maxima.withColumn(carry, F.max(chunk_max).over(before))
     carried = carried.select(*keys, carry)
 
-    within = Window.partitionBy(*keys).orderBy(*order)
-    upper = -1 if exclusive else Window.currentRow
-    scanned = framed.withColumn(local, F.max(value).over(within.rowsBetween(Window.unboundedPreceding, upper)))
-    if copies:
-        same = F.lag(F.struct(*copies)).over(within) == F.struct(*copies)
-        scanned = scanned.withColumn(copy, F.coalesce(same, F.lit(False)))
-        scanned = scanned.where(~F.col(copy)).drop(copy)
-
     joined = scanned.join(carried, keys, "left")
     return joined.withColumn(name, F.greatest(F.col(carry), F.col(local))).drop(chunk, carry, local)
