@@ -64,7 +64,10 @@ def _read(spark, path, schema, address, streaming, files_per_trigger, distinct)
         frame = spark.read.schema(schema).parquet(path)
     frame = frame.where(F.col("address") == F.lit(address))
     if distinct and not streaming:
-        frame = frame.dropDuplicates(["seq"])
+        # A message landed twice is identical in every column, so removing
+        # identical rows leaves each seq once; this hash-aggregates, where
+        # dropDuplicates would sort to keep a first value of every column.
+        frame = frame.distinct()
     return frame
 
 

@@ -52,7 +52,9 @@ def read_topic(
         frame = spark.read.schema(TOPIC_RECORD).parquet(root)
     frame = frame.where(F.col("topic") == F.lit(topic))
     if distinct and not streaming:
-        frame = frame.dropDuplicates(["partition", "offset"])
+        # A record landed twice is identical in every column: removing identical
+        # rows leaves each (partition, offset) once, with a hash aggregate.
+        frame = frame.distinct()
     return frame
 
 
