@@ -23,6 +23,7 @@ from heatwindow.operators.encode import (
     read_results,
 )
 from heatwindow.operators.lateness import classify_lateness, late_messages, lateness_summary
+from heatwindow.operators.quality import queue_outages, sensor_key_variants, stuck_readings
 from heatwindow.operators.running_max import running_max
 from heatwindow.operators.scan import prefix_max
 from heatwindow.operators.window_max import keyed_window_max, window_max
@@ -41,14 +42,17 @@ __all__ = [
     "late_messages",
     "lateness_summary",
     "prefix_max",
+    "queue_outages",
     "queue_rejects",
     "read_results",
     "reconcile_queue_results",
     "reconcile_topic_results",
     "rekey",
+    "sensor_key_variants",
     "reject_counts",
     "running_max",
     "split_rejects",
+    "stuck_readings",
     "topic_rejects",
     "window_max",
 ]

@@ -403,3 +403,38 @@ STREAM_RUNNING_MAX_SQL = RUNNING_MAX_SQL
 SENSOR_STREAM_RUNNING_MAX_SQL = SENSOR_RUNNING_MAX_SQL
 KEYED_WINDOW_MAX_STREAM_SQL = KEYED_WINDOW_MAX_SQL
 SENSOR_WINDOW_MAX_STREAM_SQL = SENSOR_WINDOW_MAX_SQL
+
+QUEUE_OUTAGES_SQL = f"""
+WITH landed AS (
+    SELECT DISTINCT seq, arrival_ts AS ts FROM queue_messages WHERE address = 'temperature'
+),
+ordered AS (
+    SELECT *, max(ts) OVER (ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
+    FROM landed
+)
+SELECT gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(gap_start)) // 1000 AS gap_ms,
+       greatest(({floor_us('epoch_us(ts)', FIVE_SECONDS)} - {floor_us('epoch_us(gap_start)', FIVE_SECONDS)})
+                // {FIVE_SECONDS} - 1, 0) AS empty_windows,
+       seq AS resumed_seq
+FROM ordered WHERE epoch_us(ts) - epoch_us(gap_start) >= {60 * SECOND}
+"""
+
+STUCK_READINGS_SQL = f"""
+WITH {TOPIC_CTE}
+SELECT "key", {ts_sql(floor_us('epoch_us(ts)', 3600 * SECOND))} AS hour_start,
+       count(*) AS n_readings, count(*) FILTER (WHERE temperature IN (85, 127, -40, -128)) AS n_stuck
+FROM topic_decoded WHERE status = 'ok' AND "key" IS NOT NULL
+GROUP BY ALL HAVING count(*) FILTER (WHERE temperature IN (85, 127, -40, -128)) > 0
+"""
+
+SENSOR_KEY_VARIANTS_SQL = f"""
+WITH {TOPIC_CTE},
+spellings AS (
+    SELECT "key", count(*) AS n_records FROM topic_decoded WHERE "key" IS NOT NULL GROUP BY "key"
+),
+named AS (
+    SELECT *, regexp_replace(lower(trim(nfc_normalize("key"), ' ')), '/diag/[0-9a-f]*$', '') AS sensor FROM spellings
+),
+counted AS (SELECT sensor, count(*) AS n_spellings FROM named GROUP BY sensor HAVING count(*) > 1)
+SELECT sensor, "key", n_records, n_spellings FROM named JOIN counted USING (sensor)
+"""

@@ -242,6 +242,24 @@ def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.reject_counts(_queue(spark, folder), _topic(spark, folder))
 
 
+# Input availability and sensor health.
+
+
+def queue_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of a minute or more in the landed queue log."""
+    return ops.queue_outages(_queue(spark, folder, distinct=False))
+
+
+def stuck_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and hour, how many valid readings were stuck fault values."""
+    return ops.stuck_readings(ops.decode_records(_topic(spark, folder)))
+
+
+def sensor_key_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose key is spelled in more than one way, one row per spelling."""
+    return ops.sensor_key_variants(ops.decode_records(_topic(spark, folder)))
+
+
 # Streaming queries. Each reads its table as a stream to completion, with a
 # checkpoint and sink folders in a fresh run folder under spark.checkpoint.dir,
 # and returns what its sink wrote.

@@ -15,7 +15,7 @@ BATCH = [
     "sensor_window_max", "encode_records", "running_max", "running_max_5s", "sensor_running_max",
     "topic_max_backfill", "classify_lateness", "lateness_summary", "read_results", "decode_windowed_records",
     "dedupe_queue_results", "compact_topic_results", "reconcile_queue_results", "reconcile_topic_results",
-    "changelog_regressions", "reject_counts", "queue_late_messages",
+    "changelog_regressions", "reject_counts", "stuck_readings", "queue_late_messages",
 ]
 
 
@@ -29,17 +29,25 @@ def test_batch_jobs_run_no_python(spark, data_dir, name):
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
 
 
-@pytest.mark.parametrize("name", [n for n in BATCH if n != "queue_late_messages"])
+@pytest.mark.parametrize("name", [n for n in BATCH if n != "queue_late_messages"] + ["sensor_key_variants"])
 def test_no_job_moves_everything_to_one_task(spark, data_dir, name):
     plan = _plan(getattr(tables, name)(spark, f"{data_dir}/sf0.001"))
     assert "SinglePartition" not in plan, plan
 
 
-def test_the_queue_scan_funnels_only_the_top_chunk_level(spark, data_dir):
-    plan = _plan(tables.queue_late_messages(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("name", ["queue_late_messages", "queue_outages"])
+def test_the_queue_scans_funnel_only_the_top_chunk_level(spark, data_dir, name):
+    plan = _plan(getattr(tables, name)(spark, f"{data_dir}/sf0.001"))
     assert plan.count("SinglePartition") == 1
 
 
+def test_key_normalising_runs_python_once_per_distinct_key(spark, data_dir):
+    plan = _plan(tables.sensor_key_variants(spark, f"{data_dir}/sf0.001"))
+    # The plan prints top-down: the key aggregate sits below the Python step that normalises.
+    below_python = plan[plan.index("ArrowEvalPython"):]
+    assert "HashAggregate" in below_python
+
+
 def test_address_and_topic_filters_reach_the_scan(spark, data_dir):
     queue = _plan(tables.read_queue(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(address), EqualTo(address,temperature)]" in queue

@@ -40,6 +40,9 @@ BATCH_QUERIES = [
     "reconcile_topic_results",
     "changelog_regressions",
     "reject_counts",
+    "queue_outages",
+    "stuck_readings",
+    "sensor_key_variants",
 ]
 
 

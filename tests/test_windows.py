@@ -55,3 +55,20 @@ def test_lateness_labels(spark):
     assert got == {(0, 0): "on_time", (0, 1): "late", (0, 2): "on_time", (0, 3): "expired", (1, 0): "on_time"}
     summary = {r.part: (r.n_on_time, r.n_late, r.n_expired, r.max_lag_ms) for r in ops.lateness_summary(topic_frame(spark, rows)).collect()}
     assert summary == {0: (2, 1, 1, int(2 * day * 1000)), 1: (1, 0, 0, None)}
+
+
+def test_last_changelog_row_of_each_window_is_its_maximum(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from heatwindow import sources
+
+    records = sources.read_topic(spark, root=f"{data_dir}/odd/topic_records.parquet")
+    for constant in (True, False):
+        readings = ops.decode_records(records)
+        readings = ops.rekey(readings) if constant else readings
+        changelog = ops.running_max(readings, "5000 seconds", span=64)
+        last = Window.partitionBy("key", "window_start").orderBy(F.col("seq").desc(), F.col("part").desc())
+        final = changelog.withColumn("_n", F.row_number().over(last)).where("_n = 1").drop("_n", "part", "seq")
+        maxima = ops.keyed_window_max(readings, "5000 seconds").drop("part", "seq")
+        assert sorted(final.collect()) == sorted(maxima.collect())
