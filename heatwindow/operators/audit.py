@@ -145,17 +145,21 @@ def dedupe_queue_results(published: DataFrame) -> DataFrame:
 def reject_counts(queue_messages: DataFrame, topic_records: DataFrame) -> DataFrame:
     """Hourly counts of inputs by source and status, heartbeats left out.
 
-    Both inputs must be distinct (one row per message and per record).
+    An input landed twice counts once. Copies are identical, so they are
+    removed on the hour, status and log position alone: the shuffle carries
+    no payloads.
     """
+    hour = floor_time(F.col("ts"), HOUR_MICROS).alias("hour_start")
     queue = (
         _decoded_messages(queue_messages)
         .where(~F.coalesce(F.col("body_type") == HEARTBEAT, F.lit(False)))
-        .select(F.lit("queue").alias("source"), "ts", "status")
+        .select(F.lit("queue").alias("source"), hour, "status", "part", "seq")
     )
-    topic = decode_records(topic_records).select(F.lit("topic").alias("source"), "ts", "status")
+    topic = decode_records(topic_records).select(F.lit("topic").alias("source"), hour, "status", "part", "seq")
     return (
         queue.unionByName(topic)
-        .groupBy("source", floor_time(F.col("ts"), HOUR_MICROS).alias("hour_start"), "status")
+        .distinct()
+        .groupBy("source", "hour_start", "status")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

@@ -71,11 +71,17 @@ def queue_outages(
 
 def stuck_readings(readings: DataFrame) -> DataFrame:
     """Per sensor key and UTC hour with any stuck value: how many valid readings
-    it had and how many of them were stuck values. ``readings`` must be distinct."""
+    it had and how many of them were stuck values.
+
+    Readings landed twice count once: copies are removed on the few columns
+    the counts need, so the shuffle carries no payloads.
+    """
     valid = readings.where((F.col("status") == OK) & F.col("key").isNotNull())
+    once = valid.select("key", floor_time(F.col("ts"), HOUR_MICROS).alias("hour_start"), "temperature", "part", "seq")
     stuck = F.col("temperature").isin(*STUCK_VALUES)
     return (
-        valid.groupBy("key", floor_time(F.col("ts"), HOUR_MICROS).alias("hour_start"))
+        once.distinct()
+        .groupBy("key", "hour_start")
         .agg(F.count(F.lit(1)).alias("n_readings"), F.count(F.when(stuck, 1)).alias("n_stuck"))
         .where(F.col("n_stuck") > 0)
     )
@@ -92,9 +98,11 @@ def sensor_key_variants(readings: DataFrame) -> DataFrame:
     A key's sensor is the key in composed Unicode form, without surrounding
     spaces, lower-cased and without a trailing diagnostic segment. One row per
     spelling of every sensor that has more than one, with the number of
-    distinct records under that spelling. ``readings`` must be distinct.
+    distinct records under that spelling (copies are removed on the key and
+    log position alone).
     """
-    spellings = readings.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
+    records = readings.where(F.col("key").isNotNull()).select("key", "part", "seq").distinct()
+    spellings = records.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
     # Normalising runs once per distinct key, not per record.
     sensor = F.regexp_replace(F.lower(F.trim(_composed(F.col("key")))), DIAGNOSTIC_SUFFIX, "")
     named = spellings.withColumn("sensor", sensor)

@@ -239,7 +239,7 @@ def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of valid and rejected inputs of the queue and the topic."""
-    return ops.reject_counts(_queue(spark, folder), _topic(spark, folder))
+    return ops.reject_counts(_queue(spark, folder, distinct=False), _topic(spark, folder, distinct=False))
 
 
 # Input availability and sensor health.
@@ -252,12 +252,12 @@ def queue_outages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stuck_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and hour, how many valid readings were stuck fault values."""
-    return ops.stuck_readings(ops.decode_records(_topic(spark, folder)))
+    return ops.stuck_readings(ops.decode_records(_topic(spark, folder, distinct=False)))
 
 
 def sensor_key_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors whose key is spelled in more than one way, one row per spelling."""
-    return ops.sensor_key_variants(ops.decode_records(_topic(spark, folder)))
+    return ops.sensor_key_variants(ops.decode_records(_topic(spark, folder, distinct=False)))
 
 
 # Streaming queries. Each reads its table as a stream to completion, with a
