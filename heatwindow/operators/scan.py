@@ -26,7 +26,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SPAN = 1 << 16
+# Consecutive positions per chunk: with P topic partitions a chunk holds at most
+# DEFAULT_SPAN * P rows of one group, and the carry table one row per chunk.
+DEFAULT_SPAN = 1 << 12
 
 
 def chunk_of(position: str, span: int) -> Column:
