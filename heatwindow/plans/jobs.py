@@ -26,6 +26,7 @@ from heatwindow.sources.queue import Sender
 from heatwindow.streaming.final_window import final_window_max
 from heatwindow.streaming.resumable import EVERY_SECOND, Job
 from heatwindow.streaming.running_state import stream_running_max
+from heatwindow.streaming.split_changelog import write_split_changelog
 from heatwindow.streaming.updates import keyed_window_updates, write_updates
 
 
@@ -82,6 +83,7 @@ def topic_pipeline(
     destination: str | None = None,
     destination_servers: str | None = None,
     per_record: bool = True,
+    split: bool = False,
     constant_key: str | None = "temp",
     length: str = "5000 seconds",
     retention: str = "1 day",
@@ -95,8 +97,11 @@ def topic_pipeline(
     ``servers``; output goes to the folder ``destination`` or to Kafka. With
     ``per_record`` every valid record yields an update of its window, even an
     unchanged one; otherwise changed windows are written once per micro-batch
-    (one folder per batch id). ``constant_key=None`` groups by each record's
-    own sensor key and drops records without one.
+    (one folder per batch id). ``split`` runs the per-record changelog as a
+    split scan of each micro-batch over all tasks, with its state in
+    snapshots under the checkpoint (one folder per batch id in
+    ``destination``), for keys too hot for one task. ``constant_key=None``
+    groups by each record's own sensor key and drops records without one.
     """
     trigger = trigger or EVERY_SECOND
     records = sources.read_topic(
@@ -118,7 +123,20 @@ def topic_pipeline(
     readings = ops.decode_records(records)
     if constant_key is not None:
         readings = ops.rekey(readings, F.lit(constant_key))
-    if per_record:
+    if per_record and split:
+        if destination is None:
+            raise ValueError("the split changelog writes to a destination folder")
+        published = write_split_changelog(
+            readings,
+            destination,
+            f"{checkpoint}/state",
+            f"{checkpoint}/results",
+            length,
+            retention,
+            trigger=trigger,
+            encoded=True,
+        )
+    elif per_record:
         changelog = ops.encode_records(stream_running_max(readings, length, retention))
         published = sources.write_topic(
             changelog,

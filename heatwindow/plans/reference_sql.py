@@ -219,6 +219,7 @@ TOPIC_MAX_BACKFILL_SQL = f"WITH {TOPIC_CTE} {records_sql(running_max_sql(True, F
 TOPIC_MAX_JOB_SQL = TOPIC_MAX_BACKFILL_SQL
 TOPIC_MAX_JOB_5S_SQL = f"WITH {TOPIC_CTE} {records_sql(running_max_sql(True, FIVE_SECONDS))}"
 TOPIC_MAX_JOB_UPDATE_SQL = ENCODE_RECORDS_SQL
+TOPIC_MAX_JOB_SPLIT_SQL = TOPIC_MAX_BACKFILL_SQL
 SENSOR_TOPIC_MAX_JOB_SQL = f"WITH {TOPIC_CTE} {records_sql(running_max_sql(False, FIVE_THOUSAND_SECONDS))}"
 
 _LATENESS = f"""

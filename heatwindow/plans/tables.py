@@ -354,6 +354,8 @@ def _topic_job(spark: SparkSession, folder: str, name: str, **options) -> DataFr
         **options,
     )
     job.await_completion()
+    if options.get("split"):
+        return streaming.read_split_changelog(spark, f"{run}/max").select(*RESULT_RECORD_COLUMNS)
     if options.get("per_record", True):
         return spark.read.parquet(f"{run}/max").select(*RESULT_RECORD_COLUMNS)
     return streaming.latest_updates(spark, f"{run}/max", ["key"]).select(*RESULT_RECORD_COLUMNS)
@@ -374,6 +376,11 @@ def topic_max_job_update(spark: SparkSession, folder: str) -> DataFrame:
     return _topic_job(spark, folder, "topic_max_job_update", per_record=False)
 
 
+def topic_max_job_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-record topic job under key 'temp' with each micro-batch scanned across all tasks."""
+    return _topic_job(spark, folder, "topic_max_job_split", split=True)
+
+
 def sensor_topic_max_job(spark: SparkSession, folder: str) -> DataFrame:
     """The per-record topic job grouped by each record's own sensor key."""
     return _topic_job(spark, folder, "sensor_topic_max_job", constant_key=None)

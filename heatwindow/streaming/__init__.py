@@ -3,6 +3,7 @@
 from heatwindow.streaming.final_window import final_window_max
 from heatwindow.streaming.resumable import Job, run_resumable
 from heatwindow.streaming.running_state import stream_running_max
+from heatwindow.streaming.split_changelog import read_split_changelog, write_split_changelog
 from heatwindow.streaming.updates import keyed_window_updates, latest_updates, write_updates
 
 __all__ = [
@@ -10,7 +11,9 @@ __all__ = [
     "final_window_max",
     "keyed_window_updates",
     "latest_updates",
+    "read_split_changelog",
     "run_resumable",
     "stream_running_max",
+    "write_split_changelog",
     "write_updates",
 ]

@@ -1,0 +1,192 @@
+"""The per-record changelog with each micro-batch scanned across all tasks.
+
+:func:`~heatwindow.streaming.running_state.stream_running_max` keeps a
+window's readings of one micro-batch in one task, since each row depends on
+every earlier one. Under a constant key that is the whole input of the batch.
+A running maximum is an associative scan, though, so a micro-batch can be
+split like the stored log in :func:`heatwindow.operators.scan.prefix_max`:
+the batch's readings and the windows' earlier winners are scanned together in
+chunks, on every task.
+
+Between micro-batches the state lives in small Parquet snapshots under a
+state folder, one per batch id:
+
+- ``winners``: per (key, window), the applied readings that held the maximum at
+  their position, collapsed behind the slowest partition (as in the stateful
+  version, so a slow partition's readings are still placed exactly);
+- ``applied``: per (key, window, partition), the greatest offset applied, which
+  also recognises a record landed again;
+- ``clock``: the greatest record time seen, which drives retention.
+
+Batch N reads the snapshot of batch N - 1 and writes its own; a retried batch
+overwrites its output and its snapshot, so replays are idempotent. Results
+equal those of the stateful version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from heatwindow.functions.time import duration, duration_micros, floor_time
+from heatwindow.operators.encode import encode_records
+from heatwindow.operators.scan import DEFAULT_SPAN, prefix_max
+from heatwindow.schemas import KEYED_MAX_COLUMNS, OK
+
+WINNERS = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("window_start_ms", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("temperature", T.IntegerType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+APPLIED = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("window_start_ms", T.LongType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("applied", T.LongType()),
+    ]
+)
+CLOCK = T.StructType([T.StructField("latest_ms", T.LongType())])
+WINDOW = ["key", "window_start_ms"]
+
+
+def _snapshot(spark: SparkSession, state: str, batch_id: int) -> tuple[DataFrame, DataFrame, int | None]:
+    if batch_id == 0:
+        empty = spark.createDataFrame([], WINNERS), spark.createDataFrame([], APPLIED)
+        return empty[0], empty[1], None
+    folder = f"{state}/batch_id={batch_id - 1}"
+    winners = spark.read.schema(WINNERS).parquet(f"{folder}/winners")
+    applied = spark.read.schema(APPLIED).parquet(f"{folder}/applied")
+    latest = spark.read.schema(CLOCK).parquet(f"{folder}/clock").first()
+    return winners, applied, latest["latest_ms"] if latest else None
+
+
+def _collapse(holders: DataFrame, applied: DataFrame) -> DataFrame:
+    """Keep the winners a later reading of a known partition can still follow,
+    plus the last winner before them."""
+    frontier = applied.groupBy(*WINDOW).agg(
+        F.min(F.struct((F.col("applied") + 1).alias("seq"), F.col("part"))).alias("frontier")
+    )
+    ordered = Window.partitionBy(*WINDOW).orderBy("seq", "part")
+    behind = F.struct("seq", "part") < F.col("frontier")
+    marked = (
+        holders.join(frontier, WINDOW, "left")
+        .withColumn("_behind", F.coalesce(behind, F.lit(False)))
+        .withColumn("_next_behind", F.lead("_behind").over(ordered))
+    )
+    keep = ~F.col("_behind") | F.coalesce(~F.col("_next_behind"), F.lit(True))
+    return marked.where(keep).select(*WINNERS.fieldNames())
+
+
+def advance_batch(
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    state: str,
+    length: str = "5000 seconds",
+    retention: str = "1 day",
+    span: int = DEFAULT_SPAN,
+    encoded: bool = False,
+) -> None:
+    """Apply one micro-batch of decoded readings: write its changelog rows under
+    ``root/batch_id=N`` (as output-topic records when ``encoded``) and the new
+    state under ``state/batch_id=N``."""
+    spark = batch.sparkSession
+    length_us = duration_micros(length)
+    delay_ms = (duration_micros(retention) + length_us) // 1000
+    winners, applied, latest = _snapshot(spark, state, batch_id)
+    batch = batch.persist()
+    seen = batch.agg(F.max(F.unix_millis("ts"))).first()[0]
+    known = [v for v in (latest, seen) if v is not None]
+    newest = max(known) if known else None
+
+    start_ms = F.unix_millis(floor_time(F.col("ts"), length_us))
+    live = batch.where((F.col("status") == OK) & F.col("key").isNotNull()).select(
+        "key", start_ms.alias("window_start_ms"), "seq", "part", "temperature", "payload"
+    )
+    if latest is not None:
+        live = live.where(F.col("window_start_ms") > F.lit(latest - delay_ms))
+    fresh = (
+        live.join(applied, ["key", "window_start_ms", "part"], "left")
+        .where(F.col("applied").isNull() | (F.col("seq") > F.col("applied")))
+        .drop("applied")
+    )
+    touched = fresh.select(*WINDOW).distinct()
+    carried = winners.join(touched, WINDOW, "left_semi")
+    together = fresh.withColumn("_new", F.lit(True)).unionByName(carried.withColumn("_new", F.lit(False)))
+    winner = F.struct("temperature", "seq", "part", "payload")
+    scanned = prefix_max(
+        together,
+        winner,
+        by=WINDOW,
+        order=["seq", "part"],
+        position="seq",
+        spans=(span,),
+        copies=["seq", "part"],
+        name="_winner",
+    ).persist()
+
+    start = F.timestamp_millis(F.col("window_start_ms"))
+    changelog = scanned.where("_new").select(
+        "key",
+        start.alias("window_start"),
+        (start + duration(length)).alias("window_end"),
+        F.col("_winner.temperature").alias("max_temperature"),
+        F.col("_winner.payload").alias("max_payload"),
+        "part",
+        "seq",
+    )
+    rows = encode_records(changelog) if encoded else changelog.select(*KEYED_MAX_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    grown = (
+        applied.unionByName(fresh.groupBy("key", "window_start_ms", "part").agg(F.max("seq").alias("applied")))
+        .groupBy("key", "window_start_ms", "part")
+        .agg(F.max("applied").alias("applied"))
+    )
+    holders = scanned.where(winner == F.col("_winner")).select(*WINNERS.fieldNames())
+    kept = winners.join(touched, WINDOW, "left_anti").unionByName(_collapse(holders, grown))
+    if newest is not None:
+        open_window = F.col("window_start_ms") > F.lit(newest - delay_ms)
+        kept, grown = kept.where(open_window), grown.where(open_window)
+    folder = f"{state}/batch_id={batch_id}"
+    kept.write.mode("overwrite").parquet(f"{folder}/winners")
+    grown.write.mode("overwrite").parquet(f"{folder}/applied")
+    spark.createDataFrame([(newest,)], CLOCK).write.mode("overwrite").parquet(f"{folder}/clock")
+    scanned.unpersist()
+    batch.unpersist()
+
+
+def write_split_changelog(
+    readings: DataFrame,
+    root: str,
+    state: str,
+    checkpoint: str,
+    length: str = "5000 seconds",
+    retention: str = "1 day",
+    span: int = DEFAULT_SPAN,
+    trigger: dict | None = None,
+    encoded: bool = False,
+) -> StreamingQuery:
+    """Run the per-record changelog of a stream of decoded readings, each
+    micro-batch as a split scan (see the module notes)."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        advance_batch(batch, batch_id, root, state, length, retention, span, encoded)
+
+    writer = readings.writeStream.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.foreachBatch(apply).start()
+
+
+def read_split_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every row written under ``root``."""
+    return spark.read.parquet(root).drop("batch_id")

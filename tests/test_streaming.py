@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from heatwindow import operators as ops
 from heatwindow import sources, streaming
 from heatwindow.streaming.resumable import UNTIL_DRAINED, run_resumable
@@ -94,14 +96,22 @@ def _random_log(seed: int):
     return rows
 
 
-def _stream_in_files(spark, scratch, files, constant):
+def _stream_in_files(spark, scratch, files, constant, split=False):
     for index, rows in enumerate(files):
         _land(topic_frame(spark, rows), f"{scratch}/landing/{index:02d}")
         records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=1)
         readings = ops.decode_records(records)
         readings = ops.rekey(readings) if constant else readings
+        if split:
+            streaming.write_split_changelog(
+                readings, f"{scratch}/out", f"{scratch}/state", f"{scratch}/checkpoint", "1000 seconds",
+                span=8, trigger=UNTIL_DRAINED,
+            ).awaitTermination()
+            continue
         changelog = streaming.stream_running_max(readings, "1000 seconds", buckets=4)
         run_resumable(changelog, f"{scratch}/checkpoint", path=f"{scratch}/out", trigger=UNTIL_DRAINED).awaitTermination()
+    if split:
+        return streaming.read_split_changelog(spark, f"{scratch}/out")
     return spark.read.parquet(f"{scratch}/out")
 
 
@@ -114,7 +124,8 @@ def _replay(spark, rows, constant):
     return _rows(ops.running_max(ops.rekey(readings) if constant else readings, "1000 seconds", span=16))
 
 
-def test_changelog_stream_equals_the_batch_replay_for_offset_cuts(spark, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_changelog_stream_equals_the_batch_replay_for_offset_cuts(spark, tmp_path, split):
     log = _random_log(7)
     for constant in (True, False):
         want = _replay(spark, log, constant)
@@ -122,16 +133,31 @@ def test_changelog_stream_equals_the_batch_replay_for_offset_cuts(spark, tmp_pat
         by_offset = [[r for r in log if r[3] < 20], [r for r in log if 20 <= r[3] < 50], [r for r in log if r[3] >= 50]]
         again = [[r for r in log if r[3] < 40], [r for r in log if r[3] >= 30]]
         for n, files in enumerate((by_offset, again)):
-            got = _rows(_stream_in_files(spark, str(tmp_path / f"{constant}-{n}"), files, constant))
+            got = _rows(_stream_in_files(spark, str(tmp_path / f"{constant}-{n}"), files, constant, split))
             assert got == want, (constant, n)
 
 
-def test_a_slow_partition_catching_up_gets_exact_rows(spark, tmp_path):
+@pytest.mark.parametrize("split", [False, True])
+def test_a_slow_partition_catching_up_gets_exact_rows(spark, tmp_path, split):
     log = _random_log(11)
     early = [r for r in log if (r[2] == 0 and r[3] < 120) or (r[2] != 0 and r[3] < 10)]
     late = [r for r in log if r not in early]
-    got = _rows(_stream_in_files(spark, str(tmp_path / "slow"), [early, late], True))
+    got = _rows(_stream_in_files(spark, str(tmp_path / "slow"), [early, late], True, split))
     late_keys = {(r[2], r[3]) for r in late}
     # Rows of the first file: the replay of that file. Rows of the second: the replay of everything.
     want = [r for r in _replay(spark, early, True)] + [r for r in _replay(spark, log, True) if (r[1], r[2]) in late_keys]
     assert got == sorted(want)
+
+
+def test_both_changelog_streams_drop_expired_windows(spark, tmp_path):
+    day = 86400.0
+    first = [(b"a", b"20", 0, 0, 10.0), (b"a", b"25", 0, 1, 20.0), (b"a", b"21", 1, 0, 2 * day)]
+    # Offset 2 is late by two days: its window ended more than a day and a window before.
+    second = [(b"a", b"99", 0, 2, 30.0), (b"a", b"22", 0, 3, 2 * day + 5), (b"a", b"30", 1, 1, 2 * day + 6)]
+    results = []
+    for split in (False, True):
+        rows = _rows(_stream_in_files(spark, str(tmp_path / str(split)), [first, second], True, split))
+        results.append(rows)
+        assert (0, 2) not in {(r[1], r[2]) for r in rows}
+        assert len(rows) == 5
+    assert results[0] == results[1]
