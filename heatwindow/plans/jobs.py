@@ -146,8 +146,8 @@ def topic_pipeline(
             trigger=trigger,
         )
     else:
-        if destination is None:
-            raise ValueError("update mode writes to a destination folder")
         updates = ops.encode_records(keyed_window_updates(readings, length, retention))
-        published = write_updates(updates, destination, f"{checkpoint}/results", trigger=trigger)
+        published = write_updates(
+            updates, destination, f"{checkpoint}/results", trigger=trigger, servers=destination_servers
+        )
     return Job([published, rejected])

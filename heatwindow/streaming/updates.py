@@ -24,14 +24,29 @@ def keyed_window_updates(readings: DataFrame, length: str = "5000 seconds", rete
 
 def write_updates(
     updates: DataFrame,
-    root: str,
+    root: str | None,
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    servers: str | None = None,
+    topic: str = "kafka.max",
 ) -> StreamingQuery:
-    """Write each micro-batch of an update stream to ``root/batch_id=N``."""
+    """Write each micro-batch of an update stream to ``root/batch_id=N``, or,
+    with ``servers``, its ``key`` and ``value`` columns to a Kafka topic (at
+    least once: a retried batch is sent again)."""
+    if (root is None) == (servers is None):
+        raise ValueError("give exactly one of root or servers")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if servers is not None:
+            (
+                batch.select("key", "value")
+                .write.format("kafka")
+                .option("kafka.bootstrap.servers", servers)
+                .option("topic", topic)
+                .save()
+            )
+            return
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     writer = updates.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
