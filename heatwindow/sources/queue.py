@@ -28,14 +28,20 @@ def read_queue(
     streaming: bool = False,
     files_per_trigger: int | None = None,
     distinct: bool = True,
+    dedupe_delay: str | None = None,
 ) -> DataFrame:
     """Messages landed for ``address`` under ``path`` (a folder or a glob).
 
     As a batch each ``seq`` appears once unless ``distinct`` is false, which
     saves a shuffle where copies cannot change the result (a maximum). A stream
-    returns the messages as they land.
+    returns the messages as they land; with ``dedupe_delay`` it drops a copy
+    landed within that much event time of the first, keeping state for that
+    long only (and dropping messages older than that behind the newest).
     """
-    return _read(spark, path, QUEUE_MESSAGE, address, streaming, files_per_trigger, distinct)
+    frame = _read(spark, path, QUEUE_MESSAGE, address, streaming, files_per_trigger, distinct)
+    if streaming and dedupe_delay:
+        frame = frame.withWatermark("arrival_ts", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
+    return frame
 
 
 def read_published(

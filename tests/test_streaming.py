@@ -161,3 +161,22 @@ def test_both_changelog_streams_drop_expired_windows(spark, tmp_path):
         assert (0, 2) not in {(r[1], r[2]) for r in rows}
         assert len(rows) == 5
     assert results[0] == results[1]
+
+
+def test_streamed_logs_equal_batch_reads(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    queue = sources.read_queue(
+        spark, f"{folder}/{{queue_messages.parquet}}", streaming=True, dedupe_delay="1 hour"
+    )
+    topic = sources.read_topic(
+        spark, root=f"{folder}/{{topic_records.parquet}}", streaming=True, dedupe_delay="4 days"
+    )
+    for name, stream, batch in (
+        ("queue", queue, sources.read_queue(spark, f"{folder}/queue_messages.parquet")),
+        ("topic", topic, sources.read_topic(spark, root=f"{folder}/topic_records.parquet")),
+    ):
+        out = str(tmp_path / name)
+        run_resumable(stream, f"{out}-ck", path=out, trigger=UNTIL_DRAINED).awaitTermination()
+        streamed = spark.read.parquet(out)
+        assert streamed.count() == batch.count()
+        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
