@@ -52,3 +52,25 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     frame = getattr(tables, name)(spark, folder)
     assert_same_rows(frame, folder, getattr(reference_sql, f"{name.upper()}_SQL"))
+
+STREAMING_QUERIES = [
+    "final_window_max_stream",
+    "final_window_max_sliding_stream",
+    "queue_max_job",
+    "keyed_window_max_stream",
+    "sensor_window_max_stream",
+    "stream_running_max",
+    "sensor_stream_running_max",
+    "topic_max_job",
+    "topic_max_job_5s",
+    "topic_max_job_update",
+    "sensor_topic_max_job",
+    "topic_max_job_split",
+]
+
+
+@pytest.mark.parametrize("name", STREAMING_QUERIES)
+def test_streaming_query_matches_reference_sql(spark, data_dir, name):
+    folder = f"{data_dir}/odd"
+    frame = getattr(tables, name)(spark, folder)
+    assert_same_rows(frame, folder, getattr(reference_sql, f"{name.upper()}_SQL"))
