@@ -103,9 +103,14 @@ def sensor_key_variants(readings: DataFrame) -> DataFrame:
     """
     records = readings.where(F.col("key").isNotNull()).select("key", "part", "seq").distinct()
     spellings = records.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
-    # Normalising runs once per distinct key, not per record.
-    sensor = F.regexp_replace(F.lower(F.trim(_composed(F.col("key")))), DIAGNOSTIC_SUFFIX, "")
-    named = spellings.withColumn("sensor", sensor)
+    # Composing changes only non-ASCII text, so only those distinct keys go
+    # through Python; the rest keep their text.
+    non_ascii = F.col("key").rlike(r"[^\x00-\x7F]")
+    composed = spellings.where(~non_ascii).withColumn("composed", F.col("key")).unionByName(
+        spellings.where(non_ascii).withColumn("composed", _composed(F.col("key")))
+    )
+    sensor = F.regexp_replace(F.lower(F.trim(F.col("composed"))), DIAGNOSTIC_SUFFIX, "")
+    named = composed.withColumn("sensor", sensor).drop("composed")
     counts = named.groupBy("sensor").agg(F.count(F.lit(1)).alias("n_spellings"))
     return (
         named.join(counts.where(F.col("n_spellings") > 1), "sensor")
