@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one command; the session comes from ``spark-submit`` or is created here."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"heatwindow {args.command}").getOrCreate()
     if args.command == "query":

@@ -14,16 +14,18 @@ Differences between the engines that the SQL works around:
   window starts use ``x - ((x % n) + n) % n``.
 """
 
-# Text of a payload as a reading: the pattern, then a 32-bit cast.
 def strict_int_sql(text: str) -> str:
+    """A payload as a reading: the full-match pattern first, then a 32-bit cast."""
     return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END)"
 
 
 def floor_us(us: str, size: int, offset: int = 0) -> str:
+    """Epoch microseconds floored to a multiple of ``size`` after ``offset``."""
     return f"({us} - ((({us} - {offset}) % {size}) + {size}) % {size})"
 
 
 def ts_sql(us: str) -> str:
+    """A timestamp from epoch microseconds."""
     return f"make_timestamptz({us})"
 
 
@@ -145,6 +147,7 @@ SELECT * FROM w WHERE window_end <= {_LAST_ARRIVAL}
 
 
 def messages_sql(window_max: str) -> str:
+    """Result messages for the 'max' address from rows of window maxima."""
     return f"""
     SELECT 'max' AS address, 'data' AS body_type, CAST(NULL AS VARCHAR) AS body_value,
            encode(CAST(max_temperature AS VARCHAR)) AS body_data, window_start
@@ -172,6 +175,7 @@ WHERE status = 'ok' AND {floor_us('epoch_us(ts)', FIVE_SECONDS)} + {FIVE_SECONDS
 
 
 def topic_readings_sql(constant: bool, length: int) -> str:
+    """Valid topic readings with a key (constant or their own) and a window start."""
     key = "'temp'" if constant else '"key"'
     return f"""
     SELECT {key} AS "key", {floor_us('epoch_us(ts)', length)} AS ws, temperature, payload, part, seq
@@ -179,6 +183,7 @@ def topic_readings_sql(constant: bool, length: int) -> str:
 
 
 def keyed_window_max_sql(constant: bool, length: int) -> str:
+    """Per key and window, the winning reading: greatest temperature, then offset, then partition."""
     return f"""
     SELECT "key", {ts_sql('ws')} AS window_start, {ts_sql(f'ws + {length}')} AS window_end,
            temperature AS max_temperature, payload AS max_payload, part, seq
@@ -189,6 +194,7 @@ def keyed_window_max_sql(constant: bool, length: int) -> str:
 
 
 def running_max_sql(constant: bool, length: int) -> str:
+    """Per reading, its window's winner so far, in offset then partition order."""
     frame = 'PARTITION BY "key", ws ORDER BY seq, part ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW'
     return f"""
     SELECT "key", {ts_sql('ws')} AS window_start, {ts_sql(f'ws + {length}')} AS window_end,
@@ -199,6 +205,7 @@ def running_max_sql(constant: bool, length: int) -> str:
 
 
 def records_sql(keyed: str) -> str:
+    """Output-topic records (windowed key, value text) from keyed rows."""
     start_ms = "(epoch_us(window_start) // 1000)"
     return f"""
     SELECT encode("key") || unhex(lpad(hex({start_ms}), 16, '0')) AS "key",
