@@ -110,3 +110,10 @@ def test_read_results(spark):
         4: (None, "malformed"),
         5: (None, "unsupported"),
     }
+
+
+def test_split_rejects_partitions_the_readings(spark):
+    rows = [(0, 0, "value", "21", None), (1, 1, "value", "2 1", None), (2, 2, "other", None, None), (3, 3, "data", None, b"-4")]
+    valid, rejects = ops.split_rejects(ops.decode_messages(queue_frame(spark, rows)))
+    assert sorted(r.seq for r in valid.collect()) == [0, 3]
+    assert sorted((r.seq, r.status) for r in rejects.collect()) == [(1, "malformed"), (2, "unsupported")]
