@@ -43,20 +43,29 @@ def queue_pipeline(
     delay: str = "0 seconds",
     trigger: dict | None = None,
     files_per_trigger: int | None = 1,
+    rejects_dedupe_delay: str | None = None,
 ) -> Job:
     """Start the queue job; returns its running queries.
 
     ``source`` is the landing folder (or glob) of ``address``. Results land
     under ``destination`` in the 'max' layout, or go through senders made by
     ``sender_factory``, which must wait for every send and raise on failure.
-    ``trigger`` defaults to a micro-batch every second.
+    ``trigger`` defaults to a micro-batch every second. With
+    ``rejects_dedupe_delay`` the rejects table drops a message landed again
+    within that delay (its own read of the source; the results are unchanged).
     """
     trigger = trigger or EVERY_SECOND
     messages = sources.read_queue(
         spark, source, address=address, streaming=True, files_per_trigger=files_per_trigger
     )
+    rejects_input = messages
+    if rejects_dedupe_delay:
+        rejects_input = sources.read_queue(
+            spark, source, address=address, streaming=True, files_per_trigger=files_per_trigger,
+            dedupe_delay=rejects_dedupe_delay,
+        )
     rejected = (
-        ops.queue_rejects(messages)
+        ops.queue_rejects(rejects_input)
         .writeStream.format("parquet")
         .option("path", rejects)
         .option("checkpointLocation", f"{checkpoint}/rejects")
@@ -90,6 +99,7 @@ def topic_pipeline(
     trigger: dict | None = None,
     files_per_trigger: int | None = 1,
     offsets_per_trigger: int | None = None,
+    rejects_dedupe_delay: str | None = None,
 ) -> Job:
     """Start the topic job; returns its running queries.
 
@@ -102,6 +112,8 @@ def topic_pipeline(
     snapshots under the checkpoint (one folder per batch id in
     ``destination``), for keys too hot for one task. ``constant_key=None``
     groups by each record's own sensor key and drops records without one.
+    With ``rejects_dedupe_delay`` the rejects table drops a record landed
+    again within that delay.
     """
     trigger = trigger or EVERY_SECOND
     records = sources.read_topic(
@@ -112,8 +124,14 @@ def topic_pipeline(
         files_per_trigger=files_per_trigger,
         offsets_per_trigger=offsets_per_trigger,
     )
+    rejects_input = records
+    if rejects_dedupe_delay:
+        rejects_input = sources.read_topic(
+            spark, servers=servers, root=source, streaming=True, files_per_trigger=files_per_trigger,
+            offsets_per_trigger=offsets_per_trigger, dedupe_delay=rejects_dedupe_delay,
+        )
     rejected = (
-        ops.topic_rejects(records)
+        ops.topic_rejects(rejects_input)
         .writeStream.format("parquet")
         .option("path", rejects)
         .option("checkpointLocation", f"{checkpoint}/rejects")

@@ -125,3 +125,15 @@ def test_topic_job_per_record_and_update_mode(spark, scratch):
 def test_kafka_needs_its_connector(spark):
     with pytest.raises(AnalysisException, match="kafka"):
         sources.read_topic(spark, servers="localhost:9092").schema
+
+
+def test_rejects_can_drop_messages_landed_again(spark, scratch):
+    rows = FIRST + [(1, 101, "value", "bad")]
+    for index, part in enumerate((rows, [(1, 101, "value", "bad"), (8, 120, "value", "x")])):
+        _queue_rows(spark, part).coalesce(1).write.parquet(f"{scratch}/landing/{index}")
+    jobs.queue_pipeline(
+        spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/ck", rejects=f"{scratch}/rejects",
+        destination=f"{scratch}/max", trigger=UNTIL_DRAINED, rejects_dedupe_delay="1 hour",
+    ).await_completion()
+    rejects = sorted(r.seq for r in spark.read.parquet(f"{scratch}/rejects").collect())
+    assert rejects == [1, 8]
