@@ -72,3 +72,24 @@ def test_last_changelog_row_of_each_window_is_its_maximum(spark, data_dir):
         final = changelog.withColumn("_n", F.row_number().over(last)).where("_n = 1").drop("_n", "part", "seq")
         maxima = ops.keyed_window_max(readings, "5000 seconds").drop("part", "seq")
         assert sorted(final.collect()) == sorted(maxima.collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from heatwindow.plans import tables
+
+    def epochs(frame):
+        columns = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in frame.dtypes]
+        return sorted(tuple(r) for r in frame.select(*columns).collect())
+
+    folder = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    want = {name: epochs(getattr(tables, name)(spark, folder)) for name in ("reject_counts", "window_max_offset")}
+    try:
+        # A zone half an hour off whole hours: an hour floor in local time would differ.
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = {name: epochs(getattr(tables, name)(spark, folder)) for name in want}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
