@@ -165,7 +165,7 @@ def reject_counts(queue_messages: DataFrame, topic_records: DataFrame) -> DataFr
 
 
 def changelog_regressions(
-    published: DataFrame, length: str = "5000 seconds", span_micros: int = 10_000_000
+    published: DataFrame, length: str = "5000 seconds", span_micros: int = 1_000_000
 ) -> DataFrame:
     """Output-topic updates that lower their window's published maximum.
 
