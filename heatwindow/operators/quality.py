@@ -33,7 +33,7 @@ def queue_outages(
     messages: DataFrame,
     threshold: str = "60 seconds",
     length: str = "5 seconds",
-    span: str = "1 hour",
+    span: str = "1 minute",
 ) -> DataFrame:
     """Gaps of at least ``threshold`` between consecutive landed messages.
 
