@@ -10,7 +10,7 @@ window is its row in the folder with the greatest batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,11 +58,12 @@ def write_updates(
 
 
 def latest_updates(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The last written update of every ``keys`` group under ``root``."""
+    """The last written update of every ``keys`` group under ``root``.
+
+    A maximum over (batch id, row) per group, aggregated map-side, so a window
+    updated in many micro-batches does not gather its updates in one task.
+    """
     written = spark.read.parquet(root)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        written.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "batch_id")
-    )
+    values = [c for c in written.columns if c not in keys and c != "batch_id"]
+    latest = F.max(F.struct("batch_id", *values)).alias("_latest")
+    return written.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
