@@ -25,7 +25,7 @@ equal those of the stateful version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -70,19 +70,23 @@ def _snapshot(spark: SparkSession, state: str, batch_id: int) -> tuple[DataFrame
 
 def _collapse(holders: DataFrame, applied: DataFrame) -> DataFrame:
     """Keep the winners a later reading of a known partition can still follow,
-    plus the last winner before them."""
+    plus the last winner before them (a per-window maximum, aggregated
+    map-side, so a window with many tied winners is not one task)."""
     frontier = applied.groupBy(*WINDOW).agg(
         F.min(F.struct((F.col("applied") + 1).alias("seq"), F.col("part"))).alias("frontier")
     )
-    ordered = Window.partitionBy(*WINDOW).orderBy("seq", "part")
-    behind = F.struct("seq", "part") < F.col("frontier")
-    marked = (
-        holders.join(frontier, WINDOW, "left")
-        .withColumn("_behind", F.coalesce(behind, F.lit(False)))
-        .withColumn("_next_behind", F.lead("_behind").over(ordered))
+    marked = holders.join(frontier, WINDOW, "left").withColumn(
+        "_behind", F.coalesce(F.struct("seq", "part") < F.col("frontier"), F.lit(False))
     )
-    keep = ~F.col("_behind") | F.coalesce(~F.col("_next_behind"), F.lit(True))
-    return marked.where(keep).select(*WINNERS.fieldNames())
+    columns = WINNERS.fieldNames()
+    ahead = marked.where(~F.col("_behind")).select(*columns)
+    last = (
+        marked.where(F.col("_behind"))
+        .groupBy(*WINDOW)
+        .agg(F.max(F.struct("seq", "part", "temperature", "payload")).alias("_last"))
+        .select(*WINDOW, *[F.col(f"_last.{c}").alias(c) for c in ("seq", "part", "temperature", "payload")])
+    )
+    return ahead.unionByName(last.select(*columns))
 
 
 def advance_batch(
