@@ -9,7 +9,7 @@ the batch's readings and the windows' earlier winners are scanned together in
 chunks, on every task.
 
 Between micro-batches the state lives in small Parquet snapshots under a
-state folder, one per batch id:
+state folder:
 
 - ``winners``: per (key, window), the applied readings that held the maximum at
   their position, collapsed behind the slowest partition (as in the stateful
@@ -18,9 +18,10 @@ state folder, one per batch id:
   also recognises a record landed again;
 - ``clock``: the greatest record time seen, which drives retention.
 
-Batch N reads the snapshot of batch N - 1 and writes its own; a retried batch
-overwrites its output and its snapshot, so replays are idempotent. Results
-equal those of the stateful version.
+The snapshots are double-buffered: batch N reads slot (N - 1) mod 2 and
+overwrites slot N mod 2, so a retried batch still finds its input intact and
+only two snapshots ever exist. A retried batch also overwrites its output,
+so replays are idempotent. Results equal those of the stateful version.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def _snapshot(spark: SparkSession, state: str, batch_id: int) -> tuple[DataFrame
     if batch_id == 0:
         empty = spark.createDataFrame([], WINNERS), spark.createDataFrame([], APPLIED)
         return empty[0], empty[1], None
-    folder = f"{state}/batch_id={batch_id - 1}"
+    folder = f"{state}/slot={(batch_id - 1) % 2}"
     winners = spark.read.schema(WINNERS).parquet(f"{folder}/winners")
     applied = spark.read.schema(APPLIED).parquet(f"{folder}/applied")
     latest = spark.read.schema(CLOCK).parquet(f"{folder}/clock").first()
@@ -101,7 +102,7 @@ def advance_batch(
 ) -> None:
     """Apply one micro-batch of decoded readings: write its changelog rows under
     ``root/batch_id=N`` (as output-topic records when ``encoded``) and the new
-    state under ``state/batch_id=N``."""
+    state in slot N mod 2 under ``state``."""
     spark = batch.sparkSession
     length_us = duration_micros(length)
     delay_ms = (duration_micros(retention) + length_us) // 1000
@@ -160,7 +161,7 @@ def advance_batch(
     if newest is not None:
         open_window = F.col("window_start_ms") > F.lit(newest - delay_ms)
         kept, grown = kept.where(open_window), grown.where(open_window)
-    folder = f"{state}/batch_id={batch_id}"
+    folder = f"{state}/slot={batch_id % 2}"
     kept.write.mode("overwrite").parquet(f"{folder}/winners")
     grown.write.mode("overwrite").parquet(f"{folder}/applied")
     spark.createDataFrame([(newest,)], CLOCK).write.mode("overwrite").parquet(f"{folder}/clock")
