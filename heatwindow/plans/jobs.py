@@ -108,9 +108,9 @@ def topic_pipeline(
     ``per_record`` every valid record yields an update of its window, even an
     unchanged one; otherwise changed windows are written once per micro-batch
     (one folder per batch id). ``split`` runs the per-record changelog as a
-    split scan of each micro-batch over all tasks, with its state in
-    snapshots under the checkpoint (one folder per batch id in
-    ``destination``), for keys too hot for one task. ``constant_key=None``
+    split scan of each micro-batch over all tasks, for keys too hot for one
+    task: its state is two double-buffered snapshots under the checkpoint,
+    its output one folder per batch id in ``destination``. ``constant_key=None``
     groups by each record's own sensor key and drops records without one.
     With ``rejects_dedupe_delay`` the rejects table drops a record landed
     again within that delay.
