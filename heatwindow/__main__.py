@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     queue.add_argument("--rejects", required=True)
     queue.add_argument("--destination", required=True, help="landing folder of the 'max' address")
     queue.add_argument("--length", default="5 seconds")
+    queue.add_argument("--delay", default="0 seconds", help="watermark delay before a window closes")
     queue.add_argument("--until-drained", action="store_true")
 
     topic = commands.add_parser("topic-job", help="windowed maxima of the topic, written to 'kafka.max'")
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "queue-job":
         job = jobs.queue_pipeline(
             spark, args.source, args.checkpoint, args.rejects, destination=args.destination,
-            length=args.length, trigger=trigger,
+            length=args.length, delay=args.delay, trigger=trigger,
         )
     else:
         job = jobs.topic_pipeline(
