@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,11 +39,19 @@ CLASSES = 48
 SWEEPS = 30
 END = b""
 
-CHUNKS = "chunk long, ids array<long>, held array<boolean>, sizes binary, tokens binary, trained long, words array<struct<word:binary,n:int>>"
+CHUNKS = "chunk long, ids array<long>, held array<boolean>, sizes binary, tokens binary, n binary, endings binary, trained long, words array<struct<word:binary,n:int>>"
 COUNTED = "ids array<long>, held array<boolean>, sizes binary, tokens binary, counts binary, units binary, types binary"
 SCORES = "long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(numbers).tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts (id, held, text) as chunks: token numbers, the words they stand for and their training counts."""
     for batch in batches:
@@ -60,29 +69,25 @@ def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([int.from_bytes(os.urandom(8), "little", signed=True)]), pa.array([ids.slice(i, j - i).to_pylist()], pa.list_(pa.int64())),
-                    pa.array([held.slice(i, j - i).to_pylist()], pa.list_(pa.bool_())), pa.array([sizes.tobytes()]), pa.array([tokens.tobytes()]), pa.array([n.sum()], pa.int64()),
+                    pa.array([held.slice(i, j - i).to_pylist()], pa.list_(pa.bool_())), pa.array([packed(sizes)]), pa.array([packed(tokens)]), pa.array([packed(n)]),
+                    pa.array([packed(np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in words), np.uint16, len(words)))]), pa.array([n.sum()], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.StructArray.from_arrays([pa.array(list(words), pa.binary()), pa.array(n)], ["word", "n"])),
                 ],
-                ["chunk", "ids", "held", "sizes", "tokens", "trained", "words"],
+                ["chunk", "ids", "held", "sizes", "tokens", "n", "endings", "trained", "words"],
             )
             i = j
 
 
-def common_words(counts: DataFrame) -> dict[bytes, int]:
-    """The words with a share of COMMON or more, numbered from 1 in alphabetical order.
+def common_words(words: DataFrame, total: int) -> DataFrame:
+    """(word, number) of the common words, numbered from 1; the end of a text has number 0.
 
-    A word with that share of all tokens has it in at least one chunk, so only
-    words that are common somewhere are added up.
+    Only chunks in which a word has a share of COMMON count for it, so rare
+    words are never added up.
     """
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    somewhere = counts.where((F.col("n") > 0) & (F.col("n") >= COMMON * F.col("trained"))).select("word").distinct()
-    rows = counts.join(somewhere, "word").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON * total).select("word").collect()
-    return {w: i for i, w in enumerate(sorted(bytes(r.word) for r in rows if r.word), 1)}
-
-
-def unit(word: bytes, common: dict[bytes, int]) -> int:
-    """Number of a word's unit: 0 for the end, then the common words, then the endings."""
-    return common.get(word) or (len(common) + 1 + zlib.crc32(word[-3:]) % ENDINGS if word else 0)
+    often = words.where((F.col("n") > 0) & (F.col("n") >= COMMON * F.col("trained"))).groupBy("word").agg(F.sum("n").alias("n"))
+    rows = often.where(F.col("n") >= COMMON * total).select("word").collect()
+    found = [END, *sorted(bytes(row.word) for row in rows if row.word)]
+    return words.sparkSession.createDataFrame([(bytearray(w), i) for i, w in enumerate(found)], "word binary, number int")
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -162,7 +167,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for i in range(batch.num_rows):
             ids, held, *rest = (column[i].as_py() for column in batch.columns)
-            yield ids, np.array(held, bool), *(np.frombuffer(x, t) for x, t in zip(rest, ("i4", "u4", "i8", "u2", "i8")))
+            yield ids, np.array(held, bool), *(unpacked(x, t) for x, t in zip(rest, ("i4", "u4", "i8", "u2", "i8")))
 
 
 def _before(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -187,27 +192,34 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
     chunks = materialize(docs.select(F.col(id).cast("long"), held, F.col(text).cast("binary")).mapInArrow(to_chunks, CHUNKS), "chunks")
 
     words = chunks.select("chunk", "trained", F.posexplode("words").alias("place", "of")).select("chunk", "trained", "place", "of.*")
-    common = common_words(words.select("word", "n", "trained"))
-    units = len(common) + 1 + ENDINGS
-    of_word = Window.partitionBy(F.xxhash64("word"), "word")
-    totals = words.select("chunk", "place", F.sum("n").over(of_word).alias("total"), (F.min("chunk").over(of_word) == F.col("chunk")).alias("first"))
+    common = common_words(words, chunks.agg(F.sum("trained")).first()[0] or 0)
+    first_ending = common.count()
+    units = first_ending + ENDINGS
+    of_word = Window.partitionBy("word")
+    # At most 1 / COMMON rows are broadcast. A word of one chunk has its count there already.
+    totals = (
+        words.select("chunk", "place", "word", F.sum("n").over(of_word).alias("total"), (F.min("chunk").over(of_word) == F.col("chunk")).alias("first"), F.count("*").over(of_word).alias("chunks"))
+        .join(F.broadcast(common), "word", "left").where("chunks > 1 or number is not null").select(F.col("chunk").alias("in_chunk"), "place", "total", "first", "number")
+    )
 
     def count(chunk: pa.Table, totals: pa.Table) -> pa.Table:
         """Puts the corpus-wide counts into a chunk; each word's type is counted in one chunk only."""
-        place, total, first = (totals.column(c).to_numpy() for c in ("place", "total", "first"))
-        counts = np.zeros(len(place), np.int64)
+        place, total, first, number = (totals.column(c).to_numpy() for c in ("place", "total", "first", "number"))
+        counts = unpacked(chunk.column("n")[0].as_py(), "i4").astype(np.int64)
         counts[place] = total
-        own = np.fromiter((unit(w, common) for w in chunk.column("words")[0].as_py()), np.uint16, len(place))
-        new = place[first.astype(bool) & (total > 0)]
+        new = np.ones(len(counts), bool)
+        new[place] = first.astype(bool)
+        own = unpacked(chunk.column("endings")[0].as_py(), "u2") + np.uint16(first_ending)
+        named = ~np.isnan(number.astype(np.float64))
+        own[place[named]] = number[named]
+        new &= counts > 0
         types = np.concatenate((np.bincount(own[new], minlength=units), [(counts[new] == 1).sum(), (counts[new] == 2).sum()]))
         out = chunk.select(["ids", "held", "sizes", "tokens"])
         for name, x in (("counts", counts), ("units", own), ("types", types.astype(np.int64))):
-            out = out.append_column(name, pa.array([x.tobytes()]))
+            out = out.append_column(name, pa.array([packed(x)]))
         return out
 
-    counted = materialize(
-        chunks.withColumn("words", F.col("words.word")).groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(count, COUNTED), "counted"
-    )
+    counted = materialize(chunks.drop("words", "trained").groupBy("chunk").cogroup(totals.groupBy("in_chunk")).applyInArrow(count, COUNTED), "counted")
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, kinds = np.zeros(units * units, np.int64), np.zeros(units + 2, np.int64)
