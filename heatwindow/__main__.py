@@ -13,6 +13,7 @@ Jobs run until stopped (a micro-batch every second) or, with
 from __future__ import annotations
 
 import argparse
+import signal
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--destination", help="folder for the output records")
     topic.add_argument("--destination-servers", help="Kafka bootstrap servers to write to")
     topic.add_argument("--updates", action="store_true", help="one update per changed window per micro-batch")
-    topic.add_argument("--split", action="store_true", help="scan each micro-batch across all tasks")
     topic.add_argument("--per-sensor", action="store_true", help="group by each record's own key")
     topic.add_argument("--length", default="5000 seconds")
     topic.add_argument("--retention", default="1 day")
     topic.add_argument("--until-drained", action="store_true")
 
+    for job in (queue, topic):
+        job.add_argument("--files-per-trigger", type=int, help="most landed files in one micro-batch")
+    topic.add_argument("--offsets-per-trigger", type=int, help="most Kafka records in one micro-batch")
+
     query = commands.add_parser("query", help="run a named batch query and write its result as Parquet")
     query.add_argument("name")
     query.add_argument("folder", help="folder of landed tables")
@@ -65,16 +69,18 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "queue-job":
         job = jobs.queue_pipeline(
             spark, args.source, args.checkpoint, args.rejects, destination=args.destination,
-            length=args.length, delay=args.delay, trigger=trigger,
+            length=args.length, delay=args.delay, trigger=trigger, files_per_trigger=args.files_per_trigger,
         )
     else:
         job = jobs.topic_pipeline(
             spark, args.checkpoint, args.rejects, source=args.source, servers=args.servers,
             destination=args.destination, destination_servers=args.destination_servers,
-            per_record=not args.updates, split=args.split,
+            per_record=not args.updates, files_per_trigger=args.files_per_trigger, offsets_per_trigger=args.offsets_per_trigger,
             constant_key=None if args.per_sensor else "temp",
             length=args.length, retention=args.retention, trigger=trigger,
         )
+    # Committed batches stay; the next start on this checkpoint goes on after them.
+    signal.signal(signal.SIGTERM, job.request_stop)
     job.await_completion()
 
 

@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from heatwindow import operators as ops
 from heatwindow import sources
 from heatwindow.sources.queue import Sender
+from heatwindow.streaming.changelog import write_changelog, write_distinct
 from heatwindow.streaming.final_window import final_window_max
 from heatwindow.streaming.resumable import EVERY_SECOND, Job
-from heatwindow.streaming.running_state import stream_running_max
-from heatwindow.streaming.split_changelog import write_split_changelog
-from heatwindow.streaming.updates import keyed_window_updates, write_updates
 
 
 def queue_pipeline(
@@ -42,36 +40,22 @@ def queue_pipeline(
     slide: str | None = None,
     delay: str = "0 seconds",
     trigger: dict | None = None,
-    files_per_trigger: int | None = 1,
-    rejects_dedupe_delay: str | None = None,
+    files_per_trigger: int | None = None,
 ) -> Job:
     """Start the queue job; returns its running queries.
 
     ``source`` is the landing folder (or glob) of ``address``. Results land
     under ``destination`` in the 'max' layout, or go through senders made by
     ``sender_factory``, which must wait for every send and raise on failure.
-    ``trigger`` defaults to a micro-batch every second. With
-    ``rejects_dedupe_delay`` the rejects table drops a message landed again
-    within that delay (its own read of the source; the results are unchanged).
+    ``trigger`` defaults to a micro-batch every second, of everything landed
+    since the last one; ``files_per_trigger`` bounds it. The rejects table holds
+    each message once.
     """
     trigger = trigger or EVERY_SECOND
     messages = sources.read_queue(
-        spark, source, address=address, streaming=True, files_per_trigger=files_per_trigger
-    )
-    rejects_input = messages
-    if rejects_dedupe_delay:
-        rejects_input = sources.read_queue(
-            spark, source, address=address, streaming=True, files_per_trigger=files_per_trigger,
-            dedupe_delay=rejects_dedupe_delay,
-        )
-    rejected = (
-        ops.queue_rejects(rejects_input)
-        .writeStream.format("parquet")
-        .option("path", rejects)
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(**trigger)
-        .start()
+        spark, source, address=address, streaming=True, files_per_trigger=files_per_trigger, distinct=False
     )
+    rejected = write_distinct(ops.queue_rejects(messages), f"{checkpoint}/rejects", rejects, trigger=trigger)
     results = ops.encode_messages(final_window_max(ops.decode_messages(messages), length, slide, delay))
     published = sources.write_queue(
         results,
@@ -92,28 +76,24 @@ def topic_pipeline(
     destination: str | None = None,
     destination_servers: str | None = None,
     per_record: bool = True,
-    split: bool = False,
     constant_key: str | None = "temp",
     length: str = "5000 seconds",
     retention: str = "1 day",
     trigger: dict | None = None,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     offsets_per_trigger: int | None = None,
-    rejects_dedupe_delay: str | None = None,
 ) -> Job:
     """Start the topic job; returns its running queries.
 
     Input comes from a landed folder ``source`` or a Kafka cluster
     ``servers``; output goes to the folder ``destination`` or to Kafka. With
     ``per_record`` every valid record yields an update of its window, even an
-    unchanged one; otherwise changed windows are written once per micro-batch
-    (one folder per batch id). ``split`` runs the per-record changelog as a
-    split scan of each micro-batch over all tasks, for keys too hot for one
-    task: its state is two double-buffered snapshots under the checkpoint,
-    its output one folder per batch id in ``destination``. ``constant_key=None``
-    groups by each record's own sensor key and drops records without one.
-    With ``rejects_dedupe_delay`` the rejects table drops a record landed
-    again within that delay.
+    unchanged one; otherwise each window that a micro-batch touches yields one.
+    Both destinations and the rejects table get one folder per batch id.
+    ``constant_key=None`` groups by each record's own sensor key and drops
+    records without one. A micro-batch takes everything landed since the last
+    one; ``files_per_trigger`` and ``offsets_per_trigger`` bound it. The rejects
+    table holds each record once.
     """
     trigger = trigger or EVERY_SECOND
     records = sources.read_topic(
@@ -123,49 +103,21 @@ def topic_pipeline(
         streaming=True,
         files_per_trigger=files_per_trigger,
         offsets_per_trigger=offsets_per_trigger,
+        distinct=False,
     )
-    rejects_input = records
-    if rejects_dedupe_delay:
-        rejects_input = sources.read_topic(
-            spark, servers=servers, root=source, streaming=True, files_per_trigger=files_per_trigger,
-            offsets_per_trigger=offsets_per_trigger, dedupe_delay=rejects_dedupe_delay,
-        )
-    rejected = (
-        ops.topic_rejects(rejects_input)
-        .writeStream.format("parquet")
-        .option("path", rejects)
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(**trigger)
-        .start()
-    )
+    rejected = write_distinct(ops.topic_rejects(records), f"{checkpoint}/rejects", rejects, part="part", trigger=trigger)
     readings = ops.decode_records(records)
     if constant_key is not None:
         readings = ops.rekey(readings, F.lit(constant_key))
-    if per_record and split:
-        if destination is None:
-            raise ValueError("the split changelog writes to a destination folder")
-        published = write_split_changelog(
-            readings,
-            destination,
-            f"{checkpoint}/state",
-            f"{checkpoint}/results",
-            length,
-            retention,
-            trigger=trigger,
-            encoded=True,
-        )
-    elif per_record:
-        changelog = ops.encode_records(stream_running_max(readings, length, retention))
-        published = sources.write_topic(
-            changelog,
-            f"{checkpoint}/results",
-            servers=destination_servers,
-            root=destination,
-            trigger=trigger,
-        )
-    else:
-        updates = ops.encode_records(keyed_window_updates(readings, length, retention))
-        published = write_updates(
-            updates, destination, f"{checkpoint}/results", trigger=trigger, servers=destination_servers
-        )
+    published = write_changelog(
+        readings,
+        f"{checkpoint}/results",
+        root=destination,
+        servers=destination_servers,
+        per_record=per_record,
+        length=length,
+        retention=retention,
+        trigger=trigger,
+        encoded=True,
+    )
     return Job([published, rejected])

@@ -71,6 +71,12 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
 # Decoding and rejects.
 
 
+def _written(rows: DataFrame, run: str, name: str) -> DataFrame:
+    """``rows`` as a table in the run's folder, read back."""
+    rows.write.parquet(f"{run}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{run}/{name}")
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of the distinct queue messages, with a parse status."""
     return ops.decode_messages(_queue(spark, folder))
@@ -78,7 +84,7 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct queue messages that carry no usable reading, heartbeats left out."""
-    return ops.queue_rejects(_queue(spark, folder))
+    return _written(ops.queue_rejects(_queue(spark, folder)), new_run_folder(spark, "queue_rejects"), "rejects")
 
 
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +94,7 @@ def decode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct topic records whose value is not a valid reading."""
-    return ops.topic_rejects(_topic(spark, folder))
+    return _written(ops.topic_rejects(_topic(spark, folder)), new_run_folder(spark, "topic_rejects"), "rejects")
 
 
 def rekey_constant(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +131,13 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def queue_max_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The queue job rerun as a batch over the whole log: every window, the last included."""
-    return encode_messages(spark, folder)
+    """The queue job rerun as a batch over the whole log: every window, the last included.
+
+    Rejects and result messages are written to tables of one run, like the job's own.
+    """
+    run = new_run_folder(spark, "queue_max_backfill")
+    _written(ops.queue_rejects(_queue(spark, folder)), run, "rejects")
+    return _written(encode_messages(spark, folder), run, "max")
 
 
 def queue_late_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +194,13 @@ def sensor_running_max(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_max_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored input topic replayed into output-topic records, one per valid record."""
-    return ops.encode_records(running_max(spark, folder))
+    """The stored input topic replayed into output-topic records, one per valid record.
+
+    Rejects and records are written to tables of one run, like the job's own.
+    """
+    run = new_run_folder(spark, "topic_max_backfill")
+    _written(ops.topic_rejects(_topic(spark, folder)), run, "rejects")
+    return _written(ops.encode_records(running_max(spark, folder)), run, "max")
 
 
 def classify_lateness(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +228,7 @@ def decode_windowed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_queue_results(spark: SparkSession, folder: str) -> DataFrame:
     """The 'max' address log without republished copies."""
-    return ops.dedupe_queue_results(_published_messages(spark, folder))
+    return _written(ops.dedupe_queue_results(_published_messages(spark, folder)), new_run_folder(spark, "dedupe_queue_results"), "max")
 
 
 def compact_topic_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +287,7 @@ def _drain(query) -> None:
 
 def _final_windows(spark: SparkSession, folder: str, name: str, slide: str | None) -> DataFrame:
     run = new_run_folder(spark, name)
-    messages = sources.read_queue(spark, table_glob(folder, QUEUE), streaming=True, files_per_trigger=1)
+    messages = sources.read_queue(spark, table_glob(folder, QUEUE), streaming=True, distinct=False)
     windows = streaming.final_window_max(ops.decode_messages(messages), "5 seconds", slide)
     _drain(run_resumable(windows, f"{run}/checkpoint", path=f"{run}/windows", trigger=UNTIL_DRAINED))
     return spark.read.parquet(f"{run}/windows")
@@ -287,17 +303,17 @@ def final_window_max_sliding_stream(spark: SparkSession, folder: str) -> DataFra
     return _final_windows(spark, folder, "final_window_max_sliding_stream", "1 second")
 
 
-def _topic_stream_readings(spark: SparkSession, folder: str, constant: bool) -> DataFrame:
-    records = sources.read_topic(spark, root=table_glob(folder, TOPIC), streaming=True, files_per_trigger=1)
+def _topic_changelog(spark: SparkSession, folder: str, name: str, constant: bool, per_record: bool) -> str:
+    run = new_run_folder(spark, name)
+    records = sources.read_topic(spark, root=table_glob(folder, TOPIC), streaming=True, distinct=False)
     readings = ops.decode_records(records)
-    return ops.rekey(readings) if constant else readings
+    readings = ops.rekey(readings) if constant else readings
+    _drain(streaming.write_changelog(readings, f"{run}/checkpoint", f"{run}/changelog", per_record=per_record, trigger=UNTIL_DRAINED))
+    return f"{run}/changelog"
 
 
 def _changelog_stream(spark: SparkSession, folder: str, name: str, constant: bool) -> DataFrame:
-    run = new_run_folder(spark, name)
-    changelog = streaming.stream_running_max(_topic_stream_readings(spark, folder, constant), "5000 seconds")
-    _drain(run_resumable(changelog, f"{run}/checkpoint", path=f"{run}/changelog", trigger=UNTIL_DRAINED))
-    return spark.read.parquet(f"{run}/changelog").select(*KEYED_MAX_COLUMNS)
+    return streaming.read_changelog(spark, _topic_changelog(spark, folder, name, constant, True)).select(*KEYED_MAX_COLUMNS)
 
 
 def stream_running_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,10 +327,8 @@ def sensor_stream_running_max(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _update_stream(spark: SparkSession, folder: str, name: str, constant: bool) -> DataFrame:
-    run = new_run_folder(spark, name)
-    updates = streaming.keyed_window_updates(_topic_stream_readings(spark, folder, constant), "5000 seconds")
-    _drain(streaming.write_updates(updates, f"{run}/updates", f"{run}/checkpoint", trigger=UNTIL_DRAINED))
-    return streaming.latest_updates(spark, f"{run}/updates", ["key", "window_start"]).select(*KEYED_MAX_COLUMNS)
+    written = _topic_changelog(spark, folder, name, constant, False)
+    return streaming.latest_updates(spark, written, ["key", "window_start"]).select(*KEYED_MAX_COLUMNS)
 
 
 def keyed_window_max_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,8 +368,6 @@ def _topic_job(spark: SparkSession, folder: str, name: str, **options) -> DataFr
         **options,
     )
     job.await_completion()
-    if options.get("split"):
-        return streaming.read_split_changelog(spark, f"{run}/max").select(*RESULT_RECORD_COLUMNS)
     if options.get("per_record", True):
         return spark.read.parquet(f"{run}/max").select(*RESULT_RECORD_COLUMNS)
     return streaming.latest_updates(spark, f"{run}/max", ["key"]).select(*RESULT_RECORD_COLUMNS)
@@ -378,7 +390,7 @@ def topic_max_job_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_max_job_split(spark: SparkSession, folder: str) -> DataFrame:
     """The per-record topic job under key 'temp' with each micro-batch scanned across all tasks."""
-    return _topic_job(spark, folder, "topic_max_job_split", split=True)
+    return _topic_job(spark, folder, "topic_max_job_split", files_per_trigger=1)
 
 
 def sensor_topic_max_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,19 +28,17 @@ def read_queue(
     streaming: bool = False,
     files_per_trigger: int | None = None,
     distinct: bool = True,
-    dedupe_delay: str | None = None,
 ) -> DataFrame:
     """Messages landed for ``address`` under ``path`` (a folder or a glob).
 
-    As a batch each ``seq`` appears once unless ``distinct`` is false, which
-    saves a shuffle where copies cannot change the result (a maximum). A stream
-    returns the messages as they land; with ``dedupe_delay`` it drops a copy
-    landed within that much event time of the first, keeping state for that
-    long only (and dropping messages older than that behind the newest).
+    Each ``seq`` appears once, in a batch and in a stream, unless ``distinct``
+    is false, which saves a shuffle where copies cannot change the result (a
+    maximum). A stream keeps every ``seq`` as state for that, since a copy can
+    land at any time; jobs read with ``distinct=False``.
     """
     frame = _read(spark, path, QUEUE_MESSAGE, address, streaming, files_per_trigger, distinct)
-    if streaming and dedupe_delay:
-        frame = frame.withWatermark("arrival_ts", dedupe_delay).dropDuplicatesWithinWatermark(["seq"])
+    if streaming and distinct:
+        frame = frame.dropDuplicates(["seq"])
     return frame
 
 
@@ -92,12 +90,14 @@ class Sender(Protocol):
 
 def _send_partition(sender_factory: Callable[[], Sender]) -> Callable[[Iterable[Row]], None]:
     def send_all(rows: Iterable[Row]) -> None:
-        sender = sender_factory()
+        sender = None
         try:
             for row in rows:
+                sender = sender or sender_factory()
                 sender.send(row.asDict())
         finally:
-            sender.close()
+            if sender is not None:
+                sender.close()
 
     return send_all
 
@@ -114,7 +114,7 @@ def write_queue(
 
     With ``root`` the messages land as Parquet files in the landing layout, with
     exactly-once commits through the file sink's log. With ``sender_factory``
-    each partition of each micro-batch opens one sender, waits for every send
+    each partition of each micro-batch that has messages opens one sender, waits for every send
     and fails the batch on an error; delivery is then at least once and the
     ``window_start`` of a message identifies its copies.
     """

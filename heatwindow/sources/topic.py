@@ -23,16 +23,13 @@ def read_topic(
     files_per_trigger: int | None = None,
     offsets_per_trigger: int | None = None,
     distinct: bool = True,
-    dedupe_delay: str | None = None,
 ) -> DataFrame:
     """Records of ``topic``, from a Kafka cluster or from a landed folder or glob.
 
-    As a batch each (partition, offset) appears once (a record landed twice is
-    identical in every column) unless ``distinct`` is false, which saves a
-    shuffle where copies cannot change the result. A stream returns records
-    as they land; with ``dedupe_delay`` it drops a copy landed within that much
-    event time of the first, keeping state for that long only (and dropping
-    records older than that behind the newest).
+    Each (partition, offset) appears once, in a batch and in a stream, unless
+    ``distinct`` is false, which saves a shuffle where copies cannot change the
+    result. A stream keeps every position as state for that, since a copy can
+    land at any time; jobs read with ``distinct=False``.
     """
     if (servers is None) == (root is None):
         raise ValueError("give exactly one of servers or root")
@@ -59,8 +56,8 @@ def read_topic(
         # A record landed twice is identical in every column: removing identical
         # rows leaves each (partition, offset) once, with a hash aggregate.
         frame = frame.distinct()
-    if streaming and dedupe_delay:
-        frame = frame.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
+    if streaming and distinct:
+        frame = frame.dropDuplicates(["partition", "offset"])
     return frame
 
 

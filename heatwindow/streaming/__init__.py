@@ -1,19 +1,15 @@
 """Structured Streaming jobs: final windows, per-record changelogs, update streams, restarts."""
 
+from heatwindow.streaming.changelog import latest_updates, read_changelog, write_changelog, write_distinct
 from heatwindow.streaming.final_window import final_window_max
 from heatwindow.streaming.resumable import Job, run_resumable
-from heatwindow.streaming.running_state import stream_running_max
-from heatwindow.streaming.split_changelog import read_split_changelog, write_split_changelog
-from heatwindow.streaming.updates import keyed_window_updates, latest_updates, write_updates
 
 __all__ = [
     "Job",
     "final_window_max",
-    "keyed_window_updates",
     "latest_updates",
-    "read_split_changelog",
+    "read_changelog",
     "run_resumable",
-    "stream_running_max",
-    "write_split_changelog",
-    "write_updates",
+    "write_changelog",
+    "write_distinct",
 ]

@@ -25,14 +25,23 @@ class Job:
     """Streaming queries that run, and stop, together."""
 
     queries: list[StreamingQuery] = field(default_factory=list)
+    stopping: bool = False
 
-    def await_completion(self, timeout: float | None = None) -> None:
-        """Wait until every query ends; re-raise the first failure."""
-        for query in self.queries:
-            if timeout is None:
-                query.awaitTermination()
-            else:
-                query.awaitTermination(timeout)
+    def await_completion(self, poll: float = 1.0) -> None:
+        """Wait until every query ends or a stop is requested, then stop the others.
+
+        The error of a query that fails is raised again.
+        """
+        running = list(self.queries)
+        try:
+            while running and not self.stopping:
+                running = [query for query in running if not query.awaitTermination(poll)]
+        finally:
+            self.stop()
+
+    def request_stop(self, *_) -> None:
+        """Make ``await_completion`` stop the job soon; safe to call from a signal handler."""
+        self.stopping = True
 
     def stop(self) -> None:
         """Stop every query; committed batches stay committed."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heatwindow import operators as ops
 from heatwindow.functions.keys import encode_windowed_key
+from heatwindow.schemas import TOPIC_RECORD
 from tests.builders import EPOCH, topic_frame
 
 # (group key, window start in ms) → hex of the windowed key.
@@ -60,3 +61,10 @@ def test_message_bodies_are_plain_decimal(spark):
     frame = spark.createDataFrame([(EPOCH, 23), (EPOCH, -7), (EPOCH, 0)], "window_start timestamp, max_temperature int")
     got = sorted(bytes(r.body_data) for r in ops.encode_messages(frame).collect())
     assert got == sorted([b"23", b"-7", b"0"])
+
+
+def test_window_starts_beyond_all_timestamps_are_malformed(spark):
+    tails = [5 * 10**18, -5 * 10**18, 253402300800000 // 5000000 * 5000000 + 5000000, 5000000]
+    rows = [(b"temp" + t.to_bytes(8, "big", signed=True), b"21", "kafka.max", 0, i, None) for i, t in enumerate(tails)]
+    got = ops.decode_windowed_records(spark.createDataFrame(rows, TOPIC_RECORD)).orderBy("seq").collect()
+    assert [r.status for r in got] == ["malformed", "malformed", "malformed", "ok"]

@@ -127,13 +127,37 @@ def test_kafka_needs_its_connector(spark):
         sources.read_topic(spark, servers="localhost:9092").schema
 
 
-def test_rejects_can_drop_messages_landed_again(spark, scratch):
+def test_rejects_hold_each_message_once(spark, scratch):
     rows = FIRST + [(1, 101, "value", "bad")]
     for index, part in enumerate((rows, [(1, 101, "value", "bad"), (8, 120, "value", "x")])):
         _queue_rows(spark, part).coalesce(1).write.parquet(f"{scratch}/landing/{index}")
     jobs.queue_pipeline(
         spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/ck", rejects=f"{scratch}/rejects",
-        destination=f"{scratch}/max", trigger=UNTIL_DRAINED, rejects_dedupe_delay="1 hour",
+        destination=f"{scratch}/max", trigger=UNTIL_DRAINED,
     ).await_completion()
     rejects = sorted(r.seq for r in spark.read.parquet(f"{scratch}/rejects").collect())
     assert rejects == [1, 8]
+
+
+def test_a_failing_query_ends_the_job_and_stops_the_other(spark, scratch):
+    _queue_rows(spark, FIRST + [(9, 130, "value", "20")]).coalesce(1).write.parquet(f"{scratch}/landing/0")
+
+    def refuse():
+        raise ConnectionError("made-up broker refusal")
+
+    job = jobs.queue_pipeline(
+        spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/ck", rejects=f"{scratch}/rejects", sender_factory=refuse
+    )
+    with pytest.raises(Exception, match="made-up broker refusal"):
+        job.await_completion()
+    assert not any(query.isActive for query in job.queries)
+
+
+def test_a_requested_stop_ends_the_job(spark, scratch):
+    _queue_rows(spark, FIRST).coalesce(1).write.parquet(f"{scratch}/landing/0")
+    job = jobs.queue_pipeline(
+        spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/ck", rejects=f"{scratch}/rejects", destination=f"{scratch}/max"
+    )
+    job.request_stop()
+    job.await_completion()
+    assert not any(query.isActive for query in job.queries)

@@ -54,13 +54,22 @@ def test_final_windows_close_once_across_a_restart(spark, scratch):
     assert emitted == [[], [(100, 24)], [(100, 24), (105, 23)]]
 
 
-def test_update_stream_keeps_state_across_a_restart(spark, scratch):
+def _run(spark, scratch, per_record=True, constant=True, length="5 seconds", name="out", files_per_trigger=1, retention="1 day"):
+    records = sources.read_topic(
+        spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=files_per_trigger, distinct=False
+    )
+    readings = ops.decode_records(records)
+    streaming.write_changelog(
+        ops.rekey(readings) if constant else readings, f"{scratch}/{name}-checkpoint", f"{scratch}/{name}",
+        per_record=per_record, length=length, retention=retention, span=8, trigger=UNTIL_DRAINED,
+    ).awaitTermination()
+    return spark.read.parquet(f"{scratch}/{name}")
+
+
+def test_window_updates_keep_state_across_a_restart(spark, scratch):
     for index, rows in enumerate(FILES):
         _land(_epoch_topic(spark, rows), f"{scratch}/landing/{index}")
-        records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=1)
-        updates = streaming.keyed_window_updates(ops.rekey(ops.decode_records(records)), "5 seconds")
-        streaming.write_updates(updates, f"{scratch}/updates", f"{scratch}/checkpoint", trigger=UNTIL_DRAINED).awaitTermination()
-    written = spark.read.parquet(f"{scratch}/updates").collect()
+        written = _run(spark, scratch, per_record=False).collect()
     per_batch = {}
     for r in written:
         per_batch.setdefault(r.batch_id, set()).add((seconds(r.window_start, EPOCH), r.max_temperature))
@@ -69,18 +78,51 @@ def test_update_stream_keeps_state_across_a_restart(spark, scratch):
         {(100, 24), (105, 23)},
         {(100, 99), (105, 23), (115, 20)},
     ]
-    final = streaming.latest_updates(spark, f"{scratch}/updates", ["key", "window_start"]).collect()
+    final = streaming.latest_updates(spark, f"{scratch}/out", ["key", "window_start"]).collect()
     assert sorted((seconds(r.window_start, EPOCH), r.max_temperature) for r in final) == [(100, 99), (105, 23), (115, 20)]
 
 
 def test_changelog_stream_emits_one_row_per_record(spark, scratch):
     for index, rows in enumerate(FILES):
         _land(_epoch_topic(spark, rows), f"{scratch}/landing/{index}")
-        records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=1)
-        changelog = streaming.stream_running_max(ops.rekey(ops.decode_records(records)), "5 seconds", buckets=3)
-        run_resumable(changelog, f"{scratch}/checkpoint", path=f"{scratch}/out", trigger=UNTIL_DRAINED).awaitTermination()
-    got = [r.max_temperature for r in spark.read.parquet(f"{scratch}/out").orderBy("seq").collect()]
-    assert got == [21, 24, 24, 24, 23, 99, 23, 20]
+        written = _run(spark, scratch)
+    assert [r.max_temperature for r in written.orderBy("seq").collect()] == [21, 24, 24, 24, 23, 99, 23, 20]
+
+
+def test_files_landing_out_of_offset_order_lose_no_record(spark, scratch):
+    _land(_epoch_topic(spark, [(10, 100, 21), (11, 101, 24)]), f"{scratch}/landing/0")
+    _run(spark, scratch)
+    _land(_epoch_topic(spark, [(0, 100, 20), (1, 101, 23), (2, 102, 22)]), f"{scratch}/landing/1")
+    got = _run(spark, scratch).orderBy("seq").collect()
+    assert [(r.seq, r.max_temperature) for r in got] == [(0, 20), (1, 23), (2, 23), (10, 21), (11, 24)]
+
+
+def test_a_partition_that_starts_late_gets_the_maximum_at_its_offsets(spark, scratch):
+    _land(_epoch_topic(spark, [(1000, 100, 20), (1010, 101, 24), (1020, 102, 22)]), f"{scratch}/landing/0")
+    _run(spark, scratch)
+    _land(_epoch_topic(spark, [(1005, 100, 18), (1006, 101, 19)], part=7), f"{scratch}/landing/1")
+    got = _run(spark, scratch).where("part = 7").orderBy("seq").collect()
+    assert [r.max_temperature for r in got] == [20, 20]
+
+
+@pytest.mark.parametrize("per_record", [True, False])
+def test_an_expired_record_updates_nothing_within_one_run(spark, scratch, per_record):
+    day = 86400
+    for index, row in enumerate([(0, 10, 20), (1, 3 * day, 21), (2, 11, 99)]):
+        _land(_epoch_topic(spark, [row]), f"{scratch}/landing/{index}")
+    got = _run(spark, scratch, per_record).collect()
+    assert sorted(r.max_temperature for r in got) == [20, 21]
+
+
+def test_state_folds_and_a_new_checkpoint_cannot_overwrite_results(spark, scratch, monkeypatch):
+    monkeypatch.setattr("heatwindow.streaming.state.EVERY", 2)
+    for index in range(5):
+        _land(_epoch_topic(spark, [(index, 100, 20 + index % 3), (max(index - 1, 0), 100, 20 + max(index - 1, 0) % 3)]), f"{scratch}/landing/{index}")
+    got = _run(spark, scratch).orderBy("seq").collect()
+    assert [r.max_temperature for r in got] == [20, 21, 22, 22, 22]
+    records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streaming.write_changelog(ops.decode_records(records), f"{scratch}/other", f"{scratch}/out")
 
 
 def _random_log(seed: int):
@@ -96,23 +138,11 @@ def _random_log(seed: int):
     return rows
 
 
-def _stream_in_files(spark, scratch, files, constant, split=False):
+def _stream_in_files(spark, scratch, files, constant):
     for index, rows in enumerate(files):
         _land(topic_frame(spark, rows), f"{scratch}/landing/{index:02d}")
-        records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=1)
-        readings = ops.decode_records(records)
-        readings = ops.rekey(readings) if constant else readings
-        if split:
-            streaming.write_split_changelog(
-                readings, f"{scratch}/out", f"{scratch}/state", f"{scratch}/checkpoint", "1000 seconds",
-                span=8, trigger=UNTIL_DRAINED,
-            ).awaitTermination()
-            continue
-        changelog = streaming.stream_running_max(readings, "1000 seconds", buckets=4)
-        run_resumable(changelog, f"{scratch}/checkpoint", path=f"{scratch}/out", trigger=UNTIL_DRAINED).awaitTermination()
-    if split:
-        return streaming.read_split_changelog(spark, f"{scratch}/out")
-    return spark.read.parquet(f"{scratch}/out")
+        written = _run(spark, scratch, constant=constant, length="1000 seconds")
+    return written
 
 
 def _rows(frame):
@@ -124,8 +154,7 @@ def _replay(spark, rows, constant):
     return _rows(ops.running_max(ops.rekey(readings) if constant else readings, "1000 seconds", span=16))
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_changelog_stream_equals_the_batch_replay_for_offset_cuts(spark, tmp_path, split):
+def test_changelog_stream_equals_the_batch_replay_for_offset_cuts(spark, tmp_path):
     log = _random_log(7)
     for constant in (True, False):
         want = _replay(spark, log, constant)
@@ -133,43 +162,42 @@ def test_changelog_stream_equals_the_batch_replay_for_offset_cuts(spark, tmp_pat
         by_offset = [[r for r in log if r[3] < 20], [r for r in log if 20 <= r[3] < 50], [r for r in log if r[3] >= 50]]
         again = [[r for r in log if r[3] < 40], [r for r in log if r[3] >= 30]]
         for n, files in enumerate((by_offset, again)):
-            got = _rows(_stream_in_files(spark, str(tmp_path / f"{constant}-{n}"), files, constant, split))
+            got = _rows(_stream_in_files(spark, str(tmp_path / f"{constant}-{n}"), files, constant))
             assert got == want, (constant, n)
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_a_slow_partition_catching_up_gets_exact_rows(spark, tmp_path, split):
+def test_a_slow_partition_catching_up_gets_exact_rows(spark, tmp_path):
     log = _random_log(11)
     early = [r for r in log if (r[2] == 0 and r[3] < 120) or (r[2] != 0 and r[3] < 10)]
     late = [r for r in log if r not in early]
-    got = _rows(_stream_in_files(spark, str(tmp_path / "slow"), [early, late], True, split))
+    got = _rows(_stream_in_files(spark, str(tmp_path / "slow"), [early, late], True))
     late_keys = {(r[2], r[3]) for r in late}
     # Rows of the first file: the replay of that file. Rows of the second: the replay of everything.
     want = [r for r in _replay(spark, early, True)] + [r for r in _replay(spark, log, True) if (r[1], r[2]) in late_keys]
     assert got == sorted(want)
 
 
-def test_both_changelog_streams_drop_expired_windows(spark, tmp_path):
-    day = 86400.0
-    first = [(b"a", b"20", 0, 0, 10.0), (b"a", b"25", 0, 1, 20.0), (b"a", b"21", 1, 0, 2 * day)]
-    # Offset 2 is late by two days: its window ended more than a day and a window before.
-    second = [(b"a", b"99", 0, 2, 30.0), (b"a", b"22", 0, 3, 2 * day + 5), (b"a", b"30", 1, 1, 2 * day + 6)]
-    results = []
-    for split in (False, True):
-        rows = _rows(_stream_in_files(spark, str(tmp_path / str(split)), [first, second], True, split))
-        results.append(rows)
-        assert (0, 2) not in {(r[1], r[2]) for r in rows}
-        assert len(rows) == 5
-    assert results[0] == results[1]
+def test_rows_equal_the_replay_of_everything_landed_so_far(spark, tmp_path):
+    log = _random_log(23)
+    rng = random.Random(23)
+    rng.shuffle(log)
+    # Files cut without regard to offsets; partition 2 starts late, and copies land again.
+    files = [[r for r in log[:120] if r[2] != 2], log[100:200], [r for r in log if r[2] == 2] + log[150:]]
+    got, landed, want = _rows(_stream_in_files(spark, str(tmp_path / "random"), files, True)), [], {}
+    for rows in files:
+        landed += rows
+        for row in _replay(spark, landed, True):
+            want.setdefault((row[1], row[2]), row)
+    assert got == sorted(want.values())
 
 
 def test_streamed_logs_equal_batch_reads(spark, data_dir, tmp_path):
     folder = f"{data_dir}/odd"
     queue = sources.read_queue(
-        spark, f"{folder}/{{queue_messages.parquet}}", streaming=True, dedupe_delay="1 hour"
+        spark, f"{folder}/{{queue_messages.parquet}}", streaming=True
     )
     topic = sources.read_topic(
-        spark, root=f"{folder}/{{topic_records.parquet}}", streaming=True, dedupe_delay="4 days"
+        spark, root=f"{folder}/{{topic_records.parquet}}", streaming=True
     )
     for name, stream, batch in (
         ("queue", queue, sources.read_queue(spark, f"{folder}/queue_messages.parquet")),
