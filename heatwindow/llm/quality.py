@@ -103,14 +103,14 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     })
     strange = (F.col("n_words") >= CHARACTERS_FROM) & (F.col("character_divergence") > CHARACTERS_LIMIT)
     listed = (F.col("n_words") >= WORDS_FROM) & (F.col("word_divergence") > WORDS_LIMIT)
-    return rows.select(
-        "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_divergence", "word_divergence", "base_failed",
+    measures = F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_divergence", "word_divergence", "base_failed",
         (~F.col("base_failed") & ~strange & ~listed).alias("kept"),
     )
+    # Filters aren't moved below a generator, into the measures, which they would multiply.
+    return rows.select("doc", F.inline(F.array(measures)))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass all rules."""
-    # A filter on a row number isn't moved into the measures, which would then be computed many times.
-    judged = judge(docs, text).withColumn("row", F.monotonically_increasing_id())
-    return judged.where("kept and row >= 0").select("doc.*")
+    return judge(docs, text).where("kept").select("doc.*")
