@@ -389,7 +389,7 @@ def topic_max_job_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_max_job_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-record topic job under key 'temp' with each micro-batch scanned across all tasks."""
+    """The per-record topic job under key 'temp' with one landed file per micro-batch."""
     return _topic_job(spark, folder, "topic_max_job_split", files_per_trigger=1)
 
 
