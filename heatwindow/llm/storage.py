@@ -29,6 +29,15 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def spread(frame: DataFrame, *by) -> DataFrame:
+    """``frame`` over all shuffle partitions.
+
+    For small tables of large files: with a stated number, adaptive execution
+    doesn't put rows that are small themselves into one task.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's URI, and the folder's path in it."""
     return fs.FileSystem.from_uri(folder)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatwindow.llm.chunks import ChunkTable, cut, slices
-from heatwindow.llm.storage import file_system, materialize
+from heatwindow.llm.storage import file_system, materialize, spread
 
 BLOCK = 512
 PERCENTILE = 90
@@ -271,8 +271,8 @@ def read_token_files(shards: DataFrame, id: str = "doc_id") -> DataFrame:
                     )
                     i = j
 
-    spread = shards.select("path", "start").repartition(F.xxhash64("path"))
-    return spread.mapInArrow(read, f"`{id}` long, start long, n_tokens long, ids binary")
+    files = spread(shards.select("path", "start"), "path")
+    return files.mapInArrow(read, f"`{id}` long, start long, n_tokens long, ids binary")
 
 
 def crc32_of_ids(ids: str | Column) -> Column:

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwindow.llm.storage import file_system, materialize
+from heatwindow.llm.storage import file_system, materialize, spread
 
 FRAME_BYTES = 1 << 18
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -172,5 +172,5 @@ def read_archives(index: DataFrame) -> DataFrame:
                 })
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
-    spread = index.repartition("path", F.floor(F.col("frame") / 16)).sortWithinPartitions("path", "frame", "offset")
-    return spread.mapInArrow(read, PAGES)
+    records = spread(index, "path", F.floor(F.col("frame") / 16)).sortWithinPartitions("path", "frame", "offset")
+    return records.mapInArrow(read, PAGES)
