@@ -37,8 +37,9 @@ MAGIC = b"PFORIDS1"
 FOOTER = np.dtype([("ids", "<u8"), ("blocks", "<u8"), ("docs", "<u8"), ("index", "<u8"), ("magic", "S8")])
 SHARD_BYTES = 64 << 20
 RUN = 1 << 20
-WORD = re.compile(r"(?= \S)")
-UNEVEN = re.compile(r" \s|\0")
+CHUNK = re.compile(r" ?[^\W_]+|\s*(?:[^\w\s]+|_+)*[^\W_]*")
+#: Separators that Python takes for white space and byte-level tokenizers for symbols.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -165,23 +166,19 @@ class Shard:
         return ids[start - first * BLOCK : stop - first * BLOCK]
 
 
-def words(text: str) -> list[str]:
-    """The text cut before every space that a visible character follows."""
-    return WORD.split(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
-
-
 def encoder(tokenizer: Tokenizer):
     """A function from a list of texts to their ids, as little-endian 32-bit bytes each.
 
-    Byte-level BPE never merges across a space that a visible character
-    follows, so such chunks are segmented once each; the new ones are encoded
-    as one text and told apart by the bytes that their tokens cover. Other
-    kinds of tokenizer, and texts with special tokens, are encoded whole.
+    Byte-level BPE never merges from a letter or digit into a symbol, nor from
+    either into white space. Texts are cut there, and each distinct chunk is
+    segmented once; new ones that start with a space are encoded as one text and
+    told apart by the bytes that their tokens cover. Other kinds of tokenizer,
+    and texts with special tokens or separators, are encoded whole.
     """
     lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():
         lengths[i] = len(token)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    special = [*SEPARATORS, *(t.content for t in tokenizer.get_added_tokens_decoder().values())]
     by_chunks = type(tokenizer.pre_tokenizer).__name__ == "ByteLevel" and tokenizer.normalizer is None
 
     def whole(texts: list[str]) -> list[bytes]:
@@ -203,7 +200,7 @@ def encoder(tokenizer: Tokenizer):
     def encode(texts: list[str]) -> list[bytes]:
         if not by_chunks or any(s in text for s in special for text in texts):
             return whole(texts)
-        return table.ids([words(text) for text in texts])
+        return table.ids([CHUNK.findall(text) for text in texts])
 
     return encode
 
