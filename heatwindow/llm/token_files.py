@@ -17,6 +17,7 @@ Layout of a shard, little-endian throughout, every part aligned to 4 bytes:
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -188,8 +189,8 @@ def encoder(tokenizer: Tokenizer):
         inner = [i for i, x in enumerate(chunks) if x[:1] == " " and x[1:2].strip()]
         first = sorted(set(range(len(chunks))).difference(inner))
         found = dict(zip(first, whole([chunks[i] for i in first])))
-        for k in range(0, len(inner), 1024):
-            part = inner[k : k + 1024]
+        for k in range(0, len(inner), 256):
+            part = inner[k : k + 256]
             ids = np.array(tokenizer.encode_batch_fast(["".join(chunks[i] for i in part)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum([len(chunks[i].encode()) for i in part])) + 1
             found.update(zip(part, cut(ids, np.diff(ends, prepend=0))))
@@ -222,8 +223,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | Path, end_i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, at = file_system(folder)
         files.create_dir(at, recursive=True)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encode, writer, end, first = encoder(Tokenizer.from_str(definition)), None, np.array([end_id], np.uint32), None
-        for batch in batches:
+        for batch in (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256)):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("").to_pylist()
             if ids and writer is None:
                 first, name = (ids[0], batch.column(2)[0].as_py()), f"{uuid.uuid4().hex}.ids"
