@@ -10,12 +10,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwindow.functions.time import duration_micros, floor_time
-from heatwindow.operators.scan import prefix_max
 from heatwindow.schemas import OK
 
 # Values a faulty temperature sensor reports while stuck: the power-on value
@@ -29,43 +28,35 @@ HOUR_MICROS = 3_600_000_000
 DIAGNOSTIC_SUFFIX = r"/diag/[0-9a-f]*$"
 
 
-def queue_outages(
-    messages: DataFrame,
-    threshold: str = "60 seconds",
-    length: str = "5 seconds",
-    span: str = "1 minute",
-) -> DataFrame:
+def queue_outages(messages: DataFrame, threshold: str = "60 seconds", length: str = "5 seconds") -> DataFrame:
     """Gaps of at least ``threshold`` between consecutive landed messages.
 
     Messages, heartbeats included, are taken in arrival order (then ``seq``);
     a gap ends at the first message after it. ``empty_windows`` counts the
     windows of ``length`` that lie wholly inside the gap and so publish
-    nothing. The arrival order is scanned in chunks of ``span``.
+    nothing.
+
+    No such gap lies inside a span of ``threshold``, so each span's first and
+    last message are enough. Only these are put in order: one row per span of
+    time, however many messages it has.
     """
-    span_us = duration_micros(span)
-    length_us = duration_micros(length)
-    framed = messages.select("seq", F.col("arrival_ts").alias("ts"), F.unix_micros("arrival_ts").alias("time_us"))
-    scanned = prefix_max(
-        framed,
-        F.col("ts"),
-        by=[],
-        order=["time_us", "seq"],
-        position="time_us",
-        spans=(span_us, 1024),
-        exclusive=True,
-        copies=["seq"],
-        name="gap_start",
+    length_us, threshold_us = duration_micros(length), duration_micros(threshold)
+    spans = messages.groupBy(floor_time(F.col("arrival_ts"), threshold_us).alias("span")).agg(
+        F.min(F.struct(F.col("arrival_ts").alias("ts"), "seq")).alias("first"), F.max("arrival_ts").alias("last")
+    )
+    gaps = spans.select(
+        F.lag("last").over(Window.orderBy("span")).alias("gap_start"), F.col("first.ts").alias("gap_end"), F.col("first.seq").alias("resumed_seq")
     )
-    gap_us = F.col("time_us") - F.unix_micros("gap_start")
+    gap_us = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     start_window = F.unix_micros(floor_time(F.col("gap_start"), length_us))
-    end_window = F.unix_micros(floor_time(F.col("ts"), length_us))
+    end_window = F.unix_micros(floor_time(F.col("gap_end"), length_us))
     empty = F.greatest((end_window - start_window) / F.lit(length_us) - F.lit(1), F.lit(0)).cast("bigint")
-    return scanned.where(gap_us >= F.lit(duration_micros(threshold))).select(
+    return gaps.where(gap_us >= F.lit(threshold_us)).select(
         "gap_start",
-        F.col("ts").alias("gap_end"),
-        F.expr("(time_us - unix_micros(gap_start)) div 1000").alias("gap_ms"),
+        "gap_end",
+        F.expr("(unix_micros(gap_end) - unix_micros(gap_start)) div 1000").alias("gap_ms"),
         empty.alias("empty_windows"),
-        F.col("seq").alias("resumed_seq"),
+        "resumed_seq",
     )
 
 
@@ -103,16 +94,11 @@ def sensor_key_variants(readings: DataFrame) -> DataFrame:
     """
     records = readings.where(F.col("key").isNotNull()).select("key", "part", "seq").distinct()
     spellings = records.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
-    # Composing changes only non-ASCII text, so only those distinct keys go
-    # through Python; the rest keep their text.
-    non_ascii = F.col("key").rlike(r"[^\x00-\x7F]")
-    composed = spellings.where(~non_ascii).withColumn("composed", F.col("key")).unionByName(
-        spellings.where(non_ascii).withColumn("composed", _composed(F.col("key")))
-    )
-    sensor = F.regexp_replace(F.lower(F.trim(F.col("composed"))), DIAGNOSTIC_SUFFIX, "")
-    named = composed.withColumn("sensor", sensor).drop("composed")
-    counts = named.groupBy("sensor").agg(F.count(F.lit(1)).alias("n_spellings"))
-    return (
-        named.join(counts.where(F.col("n_spellings") > 1), "sensor")
-        .select("sensor", "key", "n_records", "n_spellings")
-    )
+    # Composing changes only non-ASCII text, so only those distinct keys hold a text for Python.
+    composed = _composed(F.when(F.col("key").rlike(r"[^\x00-\x7F]"), F.col("key")))
+    sensor = F.regexp_replace(F.lower(F.trim(F.coalesce(composed, F.col("key")))), DIAGNOSTIC_SUFFIX, "")
+    named = spellings.withColumn("sensor", sensor)
+    sensors = named.groupBy("sensor").agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("n_records").alias("n_all"))
+    # A spelling without all of its sensor's records isn't the only one. Both sides
+    # of the join use the same columns, so the counted spellings are shuffled once.
+    return named.join(sensors, "sensor").where("n_records < n_all").select("sensor", "key", "n_records", "n_spellings")

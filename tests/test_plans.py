@@ -59,3 +59,11 @@ def test_windowed_maxima_read_only_the_columns_they_use(spark, data_dir):
     plan = _plan(tables.window_max(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<address:string,arrival_ts:timestamp,body_type:string,body_value:string,body_data:binary>" in plan
     assert "seq" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["queue_outages", "sensor_key_variants"])
+def test_health_queries_read_their_table_once(spark, data_dir, name):
+    frame = getattr(tables, name)(spark, f"{data_dir}/sf0.001")
+    frame.collect()
+    final = _plan(frame).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1, final

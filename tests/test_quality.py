@@ -25,5 +25,5 @@ def test_outages_are_gaps_between_landed_messages(spark):
     rows = [(0, 0.0, "value", "20", None), (1, 4.0, "heartbeat", None, None), (2, 70.0, "value", "21", None),
             (3, 71.0, "value", "x", None), (4, 200.5, "value", "22", None), (4, 200.5, "value", "22", None)]
     got = [(seconds(r.gap_start), seconds(r.gap_end), r.gap_ms, r.empty_windows, r.resumed_seq)
-           for r in ops.queue_outages(queue_frame(spark, rows), span="10 seconds").orderBy("gap_start").collect()]
+           for r in ops.queue_outages(queue_frame(spark, rows)).orderBy("gap_start").collect()]
     assert got == [(4, 70, 66000, 13, 2), (71, 200.5, 129500, 25, 4)]
