@@ -45,29 +45,29 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
     """Rows of BLOCK values below 2**width as rows of 32-bit words."""
-    lanes = values.reshape(len(values), -1, 32).astype(np.uint64)
-    words = np.zeros((*lanes.shape[:2], width + 2), np.uint64)
+    lanes = values.reshape(-1, 32).T.astype(np.uint64, order="C")
+    words = np.zeros((width + 2, lanes.shape[1]), np.uint64)
     for i in range(32):
         word, shift = divmod(i * width, 32)
-        bits = lanes[:, :, i] << np.uint64(shift)
-        words[:, :, word] |= bits & np.uint64(0xFFFFFFFF)
-        words[:, :, word + 1] |= bits >> np.uint64(32)
-    return words[:, :, :width].astype("<u4").reshape(len(values), -1)
+        bits = lanes[i] << np.uint64(shift)
+        words[word] |= bits & np.uint64(0xFFFFFFFF)
+        words[word + 1] |= bits >> np.uint64(32)
+    return words[:width].T.astype("<u4", order="C").reshape(len(values), -1)
 
 
 def unpack(words: np.ndarray, width: int) -> np.ndarray:
     """The inverse of ``pack``."""
     if not width:
         return np.zeros((len(words), BLOCK), np.uint32)
-    lanes = words.reshape(len(words), -1, width).astype(np.uint64)
-    values = np.empty((*lanes.shape[:2], 32), np.uint32)
+    lanes = words.reshape(-1, width).T.astype(np.uint64, order="C")
+    values = np.empty((32, lanes.shape[1]), np.uint32)
     for i in range(32):
         word, shift = divmod(i * width, 32)
-        bits = lanes[:, :, word] >> np.uint64(shift)
+        bits = lanes[word] >> np.uint64(shift)
         if shift + width > 32:
-            bits = bits | lanes[:, :, word + 1] << np.uint64(32 - shift)
-        values[:, :, i] = bits & np.uint64((1 << width) - 1)
-    return values.reshape(len(words), BLOCK)
+            bits = bits | lanes[word + 1] << np.uint64(32 - shift)
+        values[i] = bits & np.uint64((1 << width) - 1)
+    return values.T.reshape(len(words), BLOCK)
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -81,11 +81,14 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     for width in np.unique(widths).tolist():
         at = np.flatnonzero(widths == width)
         limit = (1 << width) - 1
-        packed = pack(rest[at] & np.uint32(limit), width)
-        for i, words, values in zip(at.tolist(), packed, rest[at]):
-            places = np.flatnonzero(values > limit)
-            head = np.array([base[i], width | len(places) << 16], "<u4").tobytes()
-            blocks[i] = b"".join((head, words.tobytes(), np.pad(places, (0, len(places) % 2)).astype("<u2").tobytes(), values[places].astype("<u4").tobytes()))
+        part = rest[at]
+        row, places = np.nonzero(part > limit)
+        patches = np.bincount(row, minlength=len(at))
+        heads = np.stack((base[at], width | patches << 16), 1).astype("<u4")
+        packed = cut(pack(part & np.uint32(limit), width).reshape(-1), np.full(len(at), BLOCK * width // 32))
+        parts = (cut(heads.reshape(-1), np.full(len(at), 2)), packed, cut(places.astype("<u2"), patches), cut(part[row, places].astype("<u4"), patches))
+        for i, head, words, where, values in zip(at.tolist(), *parts):
+            blocks[i] = b"".join((head, words, where, b"\0" * (len(where) % 4), values))
     return blocks
 
 
