@@ -39,6 +39,8 @@ FOOTER = np.dtype([("ids", "<u8"), ("blocks", "<u8"), ("docs", "<u8"), ("index",
 SHARD_BYTES = 64 << 20
 RUN = 1 << 20
 CHUNK = re.compile(r" ?[^\W_]+|\s*(?:[^\w\s]+|_+)*[^\W_]*")
+#: The same matches in texts without an underscore, found faster.
+PLAIN_CHUNK = re.compile(r" ?\w+|\s*[^\w\s]*\w*")
 #: Separators that Python takes for white space and byte-level tokenizers for symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -204,7 +206,7 @@ def encoder(tokenizer: Tokenizer):
     def encode(texts: list[str]) -> list[bytes]:
         if not by_chunks or any(s in text for s in special for text in texts):
             return whole(texts)
-        return table.ids([CHUNK.findall(text) for text in texts])
+        return table.ids([(CHUNK if "_" in text else PLAIN_CHUNK).findall(text) for text in texts])
 
     return encode
 
