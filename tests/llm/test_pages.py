@@ -80,3 +80,17 @@ def test_each_speaker_gets_the_dialogue(spark):
     )
     assert [bob.text[m.start : m.stop] for m in bob.mask] == ["yo<|end|>"]
     assert [by[1, "ann"].text[m.start : m.stop] for m in by[1, "ann"].mask] == ["x < |end|><|end|>", "<|end|>"]
+
+
+def test_parts_of_a_long_dialogue_share_instructions_and_speakers(spark):
+    # A dialogue made up for the test; bob speaks only in its second part.
+    long = perspectives.PART_TURNS
+    turns = [(1, "system", 0, "rules"), (1, "ann", 1, "hi"), (1, "bob", long, "yo"), (1, "system", long + 1, "more"), (1, "ann", 2 * long, "bye")]
+    got = perspectives.rotate(spark.createDataFrame(turns, "conv_id int, role string, turn int, text string")).collect()
+    by = {(r.part, r.speaker): r for r in got}
+    assert len(got) == 6 and set(by) == {(part, name) for part in range(3) for name in ("ann", "bob")}
+    assert by[0, "bob"].text == "<|system|>rules<|end|>\n<|user name=ann|>hi<|end|>\n" and by[0, "bob"].mask == []
+    assert by[1, "bob"].text == "<|system|>rules<|end|>\n<|assistant|>yo<|end|>\n<|system|>more<|end|>\n"
+    last = by[2, "ann"]
+    assert last.text == "<|system|>rules<|end|>\n<|system|>more<|end|>\n<|assistant|>bye<|end|>\n"
+    assert [last.text[m.start : m.stop] for m in last.mask] == ["bye<|end|>"]
