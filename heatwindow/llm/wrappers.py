@@ -37,25 +37,48 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next one of the same kind begins.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
-#: Elements, and words in classes, ids and roles, around text that isn't the article's.
+#: Elements, and names in classes, ids and roles, around text that isn't the article's.
 ASIDE = frozenset("head nav footer aside form menu dialog".split())
+#: Of these, the ones that some sites put around whole pages.
+AROUND = frozenset("form dialog".split())
+ARTICLE = frozenset("article main".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs cookie cookies consent notice "
     "comment comments disqus respond footer subscribe newsletter share sharing social related popup modal".split()
 )
+#: Words that such names may have besides; ``no-sidebar`` or ``social-issues`` say something else.
+PLACES = frozenset(
+    "area articles bar block bottom box buttons container desktop entry form global group header icons inner item items left links list main mobile module outer page "
+    "post posts primary right secondary section site slot text top unit widget wrap wrapper zone".split()
+)
+#: Share of a page's text from which an element is the page's frame, whatever its name.
+FRAME = 0.9
+
+
+def aside(attributes: str) -> bool:
+    """Whether a class, id or role names something beside the article."""
+    for found in NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PLACES:
+                return True
+    return False
 
 
 def slots(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with its path of elements.
 
     A path has the elements' names, with ``!`` before those that hold no main text.
+    Those are never the page's body, an article or a form around one. On pages
+    without an article outside of them, they aren't frames around nearly all text
+    either.
     """
-    blocks, text, stack = [], [], []
+    blocks, text, stack = [], [], []  # on the stack: [name, whether it holds no main text, characters]
 
     def close() -> None:
         words = " ".join(entities.unescape("".join(text)).split())
         if words:
-            blocks.append(("/".join(stack), words))
+            blocks.append((stack[:], words))
         text.clear()
 
     at = 0
@@ -72,17 +95,28 @@ def slots(page: str) -> list[tuple[str, str]]:
         if name in VOID:
             continue
         if tag[2]:
-            while any(x.lstrip("!") == name for x in stack) and stack.pop().lstrip("!") != name:
+            while any(x[0] == name for x in stack) and stack.pop()[0] != name:
                 pass
             continue
-        if stack and (stack[-1].lstrip("!") == "p" or name in SIBLINGS and stack[-1].lstrip("!") == name):
+        if stack and (stack[-1][0] == "p" or name in SIBLINGS and stack[-1][0] == name):
             stack.pop()
-        marks = {w for m in NAMES.finditer(tag[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if tag[4] else ()
-        header = name == "header" and not {"article", "main"} & set(stack)
-        stack.append("!" * (name in ASIDE or header or not ASIDE_WORDS.isdisjoint(marks)) + name)
+        if name in ARTICLE:
+            for around in stack:
+                around[1] = around[1] and around[0] not in AROUND and (name != "main" or around[0] in ASIDE)
+        header = name == "header" and not any(x[0] in ARTICLE for x in stack)
+        never = name in ARTICLE or name in ("html", "body")
+        stack.append([name, not never and (name in ASIDE or header or bool(tag[4]) and aside(tag[4])), 0])
     text.append(page[at:])
     close()
-    return blocks
+    if not any(any(x[0] in ARTICLE for x in path) and not any(x[1] for x in path) for path, _ in blocks):
+        for path, words in blocks:
+            for x in path:
+                x[2] += len(words)
+        total = sum(len(words) for _, words in blocks)
+        for path, _ in blocks:
+            for x in path:
+                x[1] = x[1] and (x[0] in ASIDE - AROUND or x[2] < FRAME * total)
+    return [("/".join("!" * x[1] + x[0] for x in path), words) for path, words in blocks]
 
 
 def stream(blocks: list[tuple[str, str]]) -> list[list]:

@@ -27,6 +27,20 @@ def test_main_text(spark):
     assert texts == [(1, article), (1, article), (2, "Only"), (3, ""), (4, "plain <3 text")]
 
 
+def test_names_around_an_article_do_not_hide_it():
+    # Pages made up for the test.
+    article = "<article class='post comments-open'><p>Text of the article</p><div class='comments-area'><p>me too</p></div></article>"
+    for page in (
+        f"<body class='no-sidebar social'>{article}</body>", f"<div class='content social-issues'>{article}</div>", f"<p>x</p><form id=aspnetForm>{article}</form>",
+        f"<div class=modal>{article}</div>", f"<p>Much more text than that of the article</p><div class=modal><main>{article}</main></div>",
+    ):
+        assert [text for path, text in wrappers.slots(page) if "article" in path and "!" not in path] == ["Text of the article"], page
+    framed = wrappers.slots("<body><form><nav>Home</nav><div id=text><p>Text without an article around it</p></div></form>")
+    assert [text for path, text in framed if "!" not in path] == ["Text without an article around it"]
+    for name in ("site-footer", "cookie-notice", "main-nav top"):
+        assert all("!" in path for path, text in wrappers.slots(f"<div class='{name}'>x</div><p>Text of the page</p>") if text == "x")
+
+
 def test_wrappers_have_optional_and_repeated_slots():
     one = wrappers.stream([("a", "x"), ("b", "x"), ("a", "x"), ("b", "x"), ("c", "x")])
     assert one == [[["a", "b"], False, True], [["c"], False, False]]
