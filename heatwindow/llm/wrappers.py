@@ -6,8 +6,11 @@ host are aligned one after another into a wrapper, a regular expression without
 alternatives: slots that some pages lack become optional, and slots that come
 several times in a row become repeated ones.
 
-The wrapper says where the host keeps its articles. Of each page, the slots that
-it marks as main text are taken, in order.
+A text that most of the host's pages with its path have there belongs to the
+template: it is a slot of its own, with the text fixed. In all other slots the
+text varies from page to page. Of each page, the varying slots that the wrapper
+has within articles are taken, in order, or all varying ones outside of menus and
+the like if there are none.
 """
 
 from __future__ import annotations
@@ -18,12 +21,17 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatwindow.llm.storage import materialize
+
 HOST = "^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 PARTS = 64
 LONGEST = 8
+#: Different pages that must share a text before it can be the template's.
+LEAST_PAGES = 5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select|button)\b.*?(?:</\1\s*>|\Z)"
@@ -119,6 +127,24 @@ def slots(page: str) -> list[tuple[str, str]]:
     return [("/".join("!" * x[1] + x[0] for x in path), words) for path, words in blocks]
 
 
+def digest(*parts: str) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest("\0".join(parts)), "big", signed=True)
+
+
+def contents(page: str) -> list[dict]:
+    """Digests of a page's paths (without a text) and of its texts on them, each once."""
+    blocks = slots(page)
+    found = {(digest(path), None) for path, _ in blocks} | {(digest(path), digest(path, text)) for path, text in blocks}
+    return [{"path": path, "text": text} for path, text in sorted(found, key=str)]
+
+
+def with_fixed(blocks: list[tuple[str, str]], fixed: set[int]) -> list[tuple[str, str]]:
+    """The blocks with ``=`` and its digest after the path of each fixed text."""
+    if not fixed:
+        return blocks
+    return [(f"{path}={d}" if (d := digest(path, text)) in fixed else path, text) for path, text in blocks]
+
+
 def stream(blocks: list[tuple[str, str]]) -> list[list]:
     """The slots of a page as a wrapper of its own: [paths, optional, repeated].
 
@@ -189,43 +215,69 @@ def infer(streams: Iterator[str]) -> str:
 
 
 def main_paths(wrapper: list[list]) -> tuple[set[str], set[str]]:
-    """Paths of a wrapper's article slots, and of all slots that may hold main text."""
-    open_ = {path for paths, _, _ in wrapper for path in paths if "!" not in path}
-    return {path for path in open_ if {"article", "main"} & set(path.split("/"))}, open_
+    """Paths of a wrapper's varying article slots, and of all varying slots that may hold main text."""
+    open_ = {path for paths, _, _ in wrapper for path in paths if "!" not in path and "=" not in path}
+    return {path for path in open_ if not ARTICLE.isdisjoint(path.split("/"))}, open_
+
+
+def fixed_texts(wrapper: list[list]) -> set[int]:
+    """Digests of a wrapper's fixed texts."""
+    return {int(path.partition("=")[2]) for paths, _, _ in wrapper for path in paths if "=" in path}
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """(host, fixed): digests of the texts that over half of a host's pages with their path have there.
+
+    Equal pages count once. So ``fixed`` has at most twice as many texts as a page
+    has on average, however many pages the host has.
+    """
+
+    @F.arrow_udf("array<struct<path:long,text:long>>")
+    def read(texts: pa.Array) -> pa.Array:
+        return pa.array([contents(x.as_py()) for x in texts], pa.list_(pa.struct([("path", pa.int64()), ("text", pa.int64())])))
+
+    found = pages.select("host", read("html").alias("found")).distinct().select("host", F.inline("found"))
+    counts = materialize(found.groupBy("host", "path", "text").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES), "page-texts")
+    having = counts.where("text is null").select("host", "path", F.col("n").alias("pages"))
+    fixed = counts.where("text is not null").join(having, ["host", "path"]).where("2 * n > pages")
+    return materialize(fixed.groupBy("host").agg(F.collect_list("text").alias("fixed")), "template-texts")
 
 
 def extract(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(id, url, text) of every page: the blocks of its main text, joined by empty lines.
 
     Character references are decoded and white space within a block becomes one
-    space. A page without any slot of the host's articles gives all its text that
-    isn't in menus and the like. Null and empty pages give an empty text; pages
+    space. Texts of the host's template are left out. A page without any slot of the
+    host's articles gives all its other text that isn't in menus and the like. Null and empty pages give an empty text; pages
     without a host share a wrapper; repeated rows all stay.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), HOST, 1))
     pages = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"), host.alias("host"))
 
     @F.arrow_udf("string")
-    def read(texts: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(stream(slots(x.as_py()))) for x in texts], pa.string())
+    def read(texts: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([json.dumps(stream(with_fixed(slots(x.as_py()), set(f or ())))) for x, f in zip(texts, fixed.to_pylist())], pa.string())
 
     def join(key: tuple, found: pa.Table) -> pa.Table:
         return pa.table({"host": [key[0].as_py()], "wrapper": [infer(found.column("wrapper").to_pylist())]})
 
-    streams = pages.select("host", read("html").alias("wrapper")).distinct()
+    streams = pages.join(template_texts(pages), "host", "left").select("host", read("html", "fixed").alias("wrapper")).distinct()
     parts = streams.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)).alias("part")).applyInArrow(join, "host string, wrapper string")
-    wrappers = parts.groupBy("host").applyInArrow(join, "host string, wrapper string")
+    # As a table of known size, wrappers that are small together are sent to the pages, not the pages to them.
+    wrappers = materialize(parts.groupBy("host").applyInArrow(join, "host string, wrapper string"), "wrappers")
 
     @F.arrow_udf("string")
     def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known: dict[str, tuple[set[str], set[str]]] = {}
+        known: dict[str, tuple[set[int], tuple[set[str], set[str]]]] = {}
         for texts, of_host in batches:
             found = []
             for page, wrapper in zip(texts, of_host.to_pylist()):
                 if wrapper not in known:
-                    known[wrapper] = main_paths(json.loads(wrapper))
-                blocks = slots(page.as_py())
-                for paths in known[wrapper]:
+                    of_pages = json.loads(wrapper)
+                    known[wrapper] = fixed_texts(of_pages), main_paths(of_pages)
+                fixed, choices = known[wrapper]
+                blocks = with_fixed(slots(page.as_py()), fixed)
+                for paths in choices:
                     if chosen := [text for path, text in blocks if path in paths]:
                         break
                 found.append("\n\n".join(chosen))

@@ -27,6 +27,18 @@ def test_main_text(spark):
     assert texts == [(1, article), (1, article), (2, "Only"), (3, ""), (4, "plain <3 text")]
 
 
+def test_texts_of_the_template_are_left_out(spark):
+    # Pages made up for the test: no element or class says what is the article.
+    page = lambda i: f"<body><div><p>Home</p><p>Contact</p></div><div><h1>Title {i}</h1><p>Text {i}</p>{'<p>Read more</p>' * (i % 4 > 0)}<p>End {i}</p></div><b>All rights</b></body>"
+    rows = [(i, "http://a.example/", page(i)) for i in range(12)]
+    # One page many times is no template, and neither are the few pages of a small host.
+    rows += [(100 + i, "http://b.example/", page(1)) for i in range(9)] + [(200 + i, "http://c.example/", page(i)) for i in range(2)]
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == len(rows)
+    assert all(got[i] == f"Title {i}\n\nText {i}\n\nEnd {i}" for i in range(12))
+    assert all(got[i].startswith("Home\n\nContact\n\nTitle") for i in got if i >= 100)
+
+
 def test_names_around_an_article_do_not_hide_it():
     # Pages made up for the test.
     article = "<article class='post comments-open'><p>Text of the article</p><div class='comments-area'><p>me too</p></div></article>"
