@@ -81,10 +81,11 @@ def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_words(words: DataFrame, total: int) -> DataFrame:
     """(word, number) of the common words, numbered from 1; the end of a text has number 0.
 
-    Only chunks in which a word has a share of COMMON count for it, so rare
-    words are never added up.
+    A word with a share of COMMON overall has it in some chunk too, so only such
+    words are added up, over all chunks.
     """
-    often = words.where((F.col("n") > 0) & (F.col("n") >= COMMON * F.col("trained"))).groupBy("word").agg(F.sum("n").alias("n"))
+    some = words.where((F.col("n") > 0) & (F.col("n") >= COMMON * F.col("trained"))).select("word").distinct()
+    often = words.join(F.broadcast(some), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n"))
     rows = often.where(F.col("n") >= COMMON * total).select("word").collect()
     found = [END, *sorted(bytes(row.word) for row in rows if row.word)]
     return words.sparkSession.createDataFrame([(bytearray(w), i) for i, w in enumerate(found)], "word binary, number int")

@@ -116,6 +116,12 @@ def test_class_model_counts_exactly_and_predicts_held_out_text_better(spark, odd
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_common_words_count_in_all_chunks(spark):
+    # "a" has a share of 1/1000 in one chunk and just less than 1/2000 in the other.
+    words = spark.createDataFrame([(bytearray(b"a"), 10, 10000), (bytearray(b"a"), 4, 10000), (bytearray(b"b"), 4, 10000)], "word binary, n int, trained long")
+    assert class_model.common_words(words, 28000).count() == 2
+
+
 def test_exchange_separates_two_languages():
     pairs = np.zeros((9, 9))
     pairs[1:5, 1:5] = pairs[5:, 5:] = 10
