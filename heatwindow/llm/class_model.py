@@ -2,18 +2,21 @@
 
 Words belong to classes; a word's probability is that of its class after the
 class before, times that of the word within its class. Exchange clustering
-finds the classes: each unit in turn moves to the class where the training text
-becomes most probable, until none moves.
+finds first classes: each unit in turn moves to the class where the training text
+becomes most probable, until none moves. From there, every word seen OFTEN enough
+moves on its own: in each round, Spark counts the classes before and after each
+word, and all words move at once to their most probable class, as long as that
+makes the training text more probable.
 
 A unit is a common word (a share of ``COMMON`` or more of the training tokens,
 so there are at most 1 / COMMON of them) or all rarer words with the same
-ending. So every word has a class, also words never seen, while the counts
-that the clustering needs stay small however large the corpus is. Word counts
+ending. So every word has a class, also words never seen or too rarely to choose
+their own, while the first clustering stays small however large the corpus is. Word counts
 are exact for every word and live in tables, never in one task.
 
 Steps: the text is cut into chunks, each with its own vocabulary and its texts
 as numbers; one shuffle by word gives every vocabulary the corpus-wide counts;
-then the chunks are read twice, to count pairs of units and to score.
+then the chunks are read to count pairs of units, twice in each round, and to score.
 """
 
 from __future__ import annotations
@@ -25,22 +28,29 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwindow.llm.simhash import LOWER
-from heatwindow.llm.storage import materialize
+from heatwindow.llm.storage import materialize, passing
 
 CHUNK_BYTES = 8 << 20
 COMMON = 1 / 2000
 ENDINGS = 512
 CLASSES = 48
 SWEEPS = 30
+#: Occurrences in training from which a word has a class of its own choice.
+OFTEN = 20
+ROUNDS = 8
+#: Words whose contexts are added up in one task.
+BLOCK_WORDS = 4096
 END = b""
 
 CHUNKS = "chunk long, ids array<long>, held array<boolean>, sizes binary, tokens binary, n binary, endings binary, trained long, words array<struct<word:binary,n:int>>"
-COUNTED = "ids array<long>, held array<boolean>, sizes binary, tokens binary, counts binary, units binary, types binary"
+COUNTED = "ids array<long>, held array<boolean>, sizes binary, tokens binary, counts binary, units binary, numbers binary, types binary, chosen binary"
 SCORES = "long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -139,21 +149,16 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
 class Model:
     """Smoothed log10 probabilities of the class model and of the word counts alone."""
 
-    def __init__(self, pairs: np.ndarray, types: np.ndarray, once: int, twice: int):
-        self.classes = exchange(pairs)
-        member = np.zeros((len(pairs), CLASSES))
-        member[np.arange(len(pairs)), self.classes] = 1
-        n = member.T @ pairs @ member
-        self.total, self.types = int(pairs.sum()), int(types.sum())
+    def __init__(self, n: np.ndarray, kinds: np.ndarray, once: int, twice: int):
+        self.total, self.types = int(n.sum()), int(kinds.sum())
         prior = (n.sum(0) + 1) / (n.sum() + CLASSES)
         self.next = np.log10((n + prior) / (n.sum(1, keepdims=True) + 1))
         #: Taken off each word's count, for words not seen in training.
         self.discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-        self.size, self.kinds = n.sum(0), types @ member
+        self.size, self.kinds = n.sum(0), kinds
 
-    def word(self, counts: np.ndarray, units: np.ndarray) -> np.ndarray:
+    def word(self, counts: np.ndarray, units: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """log10 of the words' probabilities within their classes; unseen words share one probability."""
-        classes = self.classes[units]
         size, kinds = self.size[classes], self.kinds[classes]
         seen = (counts - self.discount) / np.maximum(size, 1)
         unseen = np.where(size > 0, self.discount * kinds / np.maximum(size, 1), 1.0)
@@ -164,11 +169,11 @@ class Model:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Of each chunk: ids, whether held out, sizes, tokens, counts, units, types."""
+    """Of each chunk: ids, whether held out, sizes, tokens, counts, units, numbers, types, chosen."""
     for batch in batches:
         for i in range(batch.num_rows):
             ids, held, *rest = (column[i].as_py() for column in batch.columns)
-            yield ids, np.array(held, bool), *(unpacked(x, t) for x, t in zip(rest, ("i4", "u4", "i8", "u2", "i8")))
+            yield ids, np.array(held, bool), *(unpacked(x, t) for x, t in zip(rest, ("i4", "u4", "i8", "u2", "u4", "i8", "u4")))
 
 
 def _before(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -178,20 +183,101 @@ def _before(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return before
 
 
-def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
-    """log10 probabilities of all texts under a model learned from most of them.
-
-    Texts whose id, as text, has a CRC-32 divisible by ``folds`` are held out of
-    training. Tokens are runs of anything but ASCII white space, with A-Z
-    lower-cased, and one end per text. Returns (id, held_out, n_tokens, n_known
-    (seen in training), train_tokens, base_score (word counts alone, with 0.1
-    added to each), score (the class model)). Null and empty texts have the end
-    only; a null id counts as the empty text, and so is held out. Every row is
-    scored, repeated ones too.
-    """
-    held = F.crc32(F.coalesce(F.col(id).cast("string"), F.lit("")).cast("binary")) % folds == 0
-    chunks = materialize(docs.select(F.col(id).cast("long"), held, F.col(text).cast("binary")).mapInArrow(to_chunks, CHUNKS), "chunks")
-
+def numbered(parts: int):
+    """Numbers the words seen OFTEN from 1, given rows sorted by word of at most ``parts`` tasks; others get 0."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, last, found = TaskContext.get().partitionId(), None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word = batch.column("word")
+            often = (batch.column("total").to_numpy() >= OFTEN) & pc.not_equal(word, pa.scalar(END, word.type)).to_numpy(zero_copy_only=False)
+            new = np.ones(len(word), bool)
+            new[1:] = pc.not_equal(word.slice(1), word.slice(0, len(word) - 1)).to_numpy(zero_copy_only=False)
+            new[0] = word[0].as_py() != last
+            place = found + np.cumsum(new & often)
+            last, found = word[-1].as_py(), int(place[-1])
+            yield batch.drop_columns("word").append_column("own", pa.array(np.where(often, (place - 1) * parts + task + 1, 0)))
+
+    return number
+
+
+def likelihood(n: np.ndarray) -> float:
+    """What the classes add to the log probability of the training text, by their pair counts."""
+    return float(_xlogx(n).sum() - _xlogx(n.sum(0)).sum() - _xlogx(n.sum(1)).sum())
+
+
+def class_pairs(counted: DataFrame, units: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How often each class follows each class in training."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(CLASSES * CLASSES, np.int64)
+        for _, held, sizes, tokens, _, own, numbers, *_ in _rows(batches):
+            value = np.where(numbers > 0, words[numbers], units[own])[tokens]
+            n += np.bincount((_before(value, sizes) * CLASSES + value)[~np.repeat(held, sizes)], minlength=len(n))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["at", "n"])
+
+    found = counted.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(CLASSES * CLASSES)
+    n[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    return n.reshape(CLASSES, CLASSES)
+
+
+def best_classes(before: np.ndarray, after: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The most probable class of each word by the classes before and after it, given the classes' pair counts."""
+    follows = np.log((n + 0.1) / (n.sum(1, keepdims=True) + 0.1 * CLASSES))
+    size = n.sum(0)
+    gain = before @ follows + after @ follows.T - before.sum(1, keepdims=True) * np.log(np.maximum(size, 1))
+    gain[:, size == 0] = -np.inf
+    gain[:, 0] = -np.inf
+    return gain.argmax(1)
+
+
+def moved(counted: DataFrame, units: np.ndarray, words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The classes of the numbered words after each has moved to its best one."""
+    blocks = -(-len(words) // BLOCK_WORDS)
+    width = 2 * CLASSES
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held, sizes, tokens, _, own, numbers, *_ in _rows(batches):
+            value = np.where(numbers > 0, words[numbers], units[own])[tokens]
+            named = np.flatnonzero(numbers)
+            row = np.zeros(len(numbers), np.int64)
+            row[named] = np.arange(len(named)) * width
+            # A numbered word is never a text's last token: that is the end.
+            use = np.flatnonzero((numbers > 0)[tokens] & ~np.repeat(held, sizes))
+            at = row[tokens[use]]
+            table = np.bincount(at + _before(value, sizes)[use], minlength=len(named) * width)
+            table += np.bincount(at + CLASSES + value[np.minimum(use + 1, len(value) - 1)], minlength=len(table))
+            found = np.flatnonzero(table)
+            number = numbers[named[found // width]].astype(np.int64)
+            order = np.argsort(number % blocks, kind="stable")
+            found, number = found[order], number[order]
+            present, starts = np.unique(number % blocks, return_index=True)
+            places = np.split((number // blocks * width + found % width).astype(np.uint32), starts[1:])
+            counts = np.split(table[found].astype(np.uint32), starts[1:])
+            if len(present):
+                yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(map(packed, places), pa.binary()), pa.array(map(packed, counts), pa.binary())], ["block", "at", "n"])
+
+    def choose(key: tuple, found: pa.Table) -> pa.Table:
+        table = np.zeros((len(words) // blocks + 1) * width)
+        for at, count in zip(found.column("at"), found.column("n")):
+            table[unpacked(at.as_py(), "u4")] += unpacked(count.as_py(), "u4")
+        table = table.reshape(-1, width)
+        seen = np.flatnonzero(table.any(1))
+        best = best_classes(table[seen, :CLASSES], table[seen, CLASSES:], n)
+        return pa.table({"numbers": [packed((seen * blocks + key[0].as_py()).astype(np.uint32))], "classes": [packed(best.astype(np.uint8))]})
+
+    found = counted.mapInArrow(contexts, "block long, at binary, n binary").groupBy("block").applyInArrow(choose, "numbers binary, classes binary")
+    words = words.copy()
+    for numbers, classes in zip(*found.toArrow().columns):
+        words[unpacked(numbers.as_py(), "u4")] = unpacked(classes.as_py(), "u1")
+    return words
+
+
+def with_counts(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """The chunks with corpus-wide counts, units and numbers of their words; and how many units there are."""
     words = chunks.select("chunk", "trained", F.posexplode("words").alias("place", "of")).select("chunk", "trained", "place", "of.*")
     common = common_words(words, chunks.agg(F.sum("trained")).first()[0] or 0)
     first_ending = common.count()
@@ -200,12 +286,16 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
     # At most 1 / COMMON rows are broadcast. A word of one chunk has its count there already.
     totals = (
         words.select("chunk", "place", "word", F.sum("n").over(of_word).alias("total"), (F.min("chunk").over(of_word) == F.col("chunk")).alias("first"), F.count("*").over(of_word).alias("chunks"))
-        .join(F.broadcast(common), "word", "left").where("chunks > 1 or number is not null").select(F.col("chunk").alias("in_chunk"), "place", "total", "first", "number")
+        .join(F.broadcast(common), "word", "left").where(f"chunks > 1 or number is not null or total >= {OFTEN}")
+        .select(F.col("chunk").alias("in_chunk"), "place", "total", "first", "number", "word")
     )
+    conf = chunks.sparkSession.conf
+    parts = max(int(conf.get(f"spark.sql.{x}", None) or 0) for x in ("shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"))
+    totals = totals.mapInArrow(numbered(parts), "in_chunk long, place int, total long, first boolean, number int, own long")
 
     def count(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        """Puts the corpus-wide counts into a chunk; each word's type is counted in one chunk only."""
-        place, total, first, number = (totals.column(c).to_numpy() for c in ("place", "total", "first", "number"))
+        """Puts the corpus-wide counts into a chunk; each word's type is counted, or its number and unit listed, in one chunk only."""
+        place, total, first, number, chosen = (totals.column(c).to_numpy() for c in ("place", "total", "first", "number", "own"))
         counts = unpacked(chunk.column("n")[0].as_py(), "i4").astype(np.int64)
         counts[place] = total
         new = np.ones(len(counts), bool)
@@ -214,17 +304,39 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
         named = ~np.isnan(number.astype(np.float64))
         own[place[named]] = number[named]
         new &= counts > 0
+        numbers = np.zeros(len(counts), np.uint32)
+        numbers[place] = chosen
+        named = np.flatnonzero(new & (numbers > 0))
+        pairs = np.concatenate((numbers[named], own[named].astype(np.uint32)))
+        new &= numbers == 0
         types = np.concatenate((np.bincount(own[new], minlength=units), [(counts[new] == 1).sum(), (counts[new] == 2).sum()]))
         out = chunk.select(["ids", "held", "sizes", "tokens"])
-        for name, x in (("counts", counts), ("units", own), ("types", types.astype(np.int64))):
+        for name, x in (("counts", counts), ("units", own), ("numbers", numbers), ("types", types.astype(np.int64)), ("chosen", pairs)):
             out = out.append_column(name, pa.array([packed(x)]))
         return out
 
-    counted = materialize(chunks.drop("words", "trained").groupBy("chunk").cogroup(totals.groupBy("in_chunk")).applyInArrow(count, COUNTED), "counted")
+    return materialize(chunks.drop("words", "trained").groupBy("chunk").cogroup(totals.groupBy("in_chunk")).applyInArrow(count, COUNTED), "counted"), units
+
+
+def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int = 10) -> DataFrame:
+    """log10 probabilities of all texts under a model learned from most of them.
+
+    Texts whose id, as text, has a CRC-32 divisible by ``folds`` are held out of
+    training. Tokens are runs of anything but ASCII white space, with A-Z
+    lower-cased, and one end per text. Returns (id, held_out, n_tokens, n_known
+    (seen in training), train_tokens, base_score (word counts alone, with 0.1
+    added to each), score (the class model)). Null and empty texts have the end
+    only; a null id counts as the empty text, and so is held out. Every row is
+    scored, repeated ones too.
+    """
+    held = F.crc32(F.coalesce(F.col(id).cast("string"), F.lit("")).cast("binary")) % folds == 0
+    texts = docs.select(F.col(id).cast("long"), held, F.col(text).cast("binary"))
+    with passing(texts.mapInArrow(to_chunks, CHUNKS), "chunks") as chunks:
+        counted, units = with_counts(chunks)
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, kinds = np.zeros(units * units, np.int64), np.zeros(units + 2, np.int64)
-        for _, held, sizes, tokens, _, own, types in _rows(batches):
+        for _, held, sizes, tokens, _, own, _, types, _ in _rows(batches):
             value = own[tokens].astype(np.int64)
             pairs += np.bincount((_before(value, sizes) * units + value)[~np.repeat(held, sizes)], minlength=len(pairs))
             kinds += types
@@ -236,18 +348,33 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
     table = np.zeros(units * units + units + 2, np.int64)
     table[found.column("at").to_numpy()] = found.column("n").to_numpy()
     pairs, types, (once, twice) = table[: units * units].reshape(units, units), table[units * units : -2], table[-2:]
-    model = Model(pairs.astype(np.float64), types, int(once), int(twice))
+    of_unit = exchange(pairs.astype(np.float64))
+
+    chosen = [unpacked(x.as_py(), "u4").reshape(2, -1) for x in counted.select("chosen").toArrow().column("chosen")]
+    numbers, first_units = np.concatenate(chosen, 1) if chosen else np.zeros((2, 0), np.uint32)
+    of_word = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
+    of_word[numbers] = of_unit[first_units]
+    n = class_pairs(counted, of_unit, of_word)
+    for _ in range(ROUNDS if len(numbers) else 0):
+        next_words = moved(counted, of_unit, of_word, n)
+        next_n = class_pairs(counted, of_unit, next_words)
+        if likelihood(next_n) <= likelihood(n):
+            break
+        of_word, n = next_words, next_n
+    kinds = np.bincount(of_unit, types, CLASSES) + np.bincount(of_word[numbers], minlength=CLASSES)
+    model = Model(n, kinds, int(once), int(twice))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, held, sizes, tokens, counts, own, _ in _rows(batches):
+        for ids, held, sizes, tokens, counts, own, numbers, *_ in _rows(batches):
             first = np.cumsum(sizes) - sizes
-            classes = model.classes[own][tokens]
+            of_type = np.where(numbers > 0, of_word[numbers], of_unit[own])
+            classes = of_type[tokens]
             total = lambda x: pa.array(np.add.reduceat(x, first))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, pa.int64()), pa.array(held), pa.array(sizes.astype(np.int64)), total((counts > 0)[tokens].astype(np.int64)),
                     pa.array(np.full(len(ids), model.total)), total(model.base(counts)[tokens]),
-                    total(model.word(counts, own)[tokens] + model.next[_before(classes, sizes), classes]),
+                    total(model.word(counts, own, of_type)[tokens] + model.next[_before(classes, sizes), classes]),
                 ],
                 [id, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )

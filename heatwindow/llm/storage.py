@@ -7,6 +7,8 @@ driver and all executors reach, so a lost executor never takes data with it.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,17 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def passing(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``frame`` as from ``materialize``, for a while: its new folder goes when the block ends."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, name)
+    frame.write.option("compression", "zstd").parquet(folder)
+    yield spark.read.schema(frame.schema).parquet(folder)
+    files, path = file_system(folder)
+    files.delete_dir(path)
+
+
 def spread(frame: DataFrame, *by) -> DataFrame:
     """``frame`` over all shuffle partitions.
 

@@ -122,6 +122,18 @@ def test_common_words_count_in_all_chunks(spark):
     assert class_model.common_words(words, 28000).count() == 2
 
 
+def test_words_with_the_same_endings_choose_their_own_classes(spark):
+    # Made-up texts of a first and a last word. Both kinds share their endings, and no word has a share of COMMON.
+    ending = lambda i: "abcdefghij"[i % 10] * 3
+    first, last = ([f"{kind}{i}{ending(i * i % 97 if kind == 'x' else i)}" for i in range(1500)] for kind in "xy")
+    held = lambda i: zlib.crc32(str(i).encode()) % 10 == 0
+    texts = [(i, (first[i % 1500], last[i * 7 % 1500])) for i in range(45000)]
+    texts = [(i, " ".join(reversed(t) if held(i) and i % 2 else t)) for i, t in texts]
+    got = [r for r in class_model.score(spark.createDataFrame(texts, "doc_id long, text string")).collect() if r.held_out]
+    mean = lambda odd: np.mean([r.score for r in got if r.doc_id % 2 == odd])
+    assert mean(0) > mean(1) + 3
+
+
 def test_exchange_separates_two_languages():
     pairs = np.zeros((9, 9))
     pairs[1:5, 1:5] = pairs[5:, 5:] = 10
