@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwindow.llm import class_model, decontaminate, perspectives, pieces, quality, simhash, token_files, warc, wrappers
+from heatwindow.llm import class_model, decontaminate, licences, perspectives, pieces, quality, simhash, token_files, warc, wrappers
 from heatwindow.llm.storage import new_folder
 
 PIECES = "piece_bpe_32k.model"
@@ -86,3 +86,16 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, where its plain notices stand, and how freely it may be reused."""
+    docs = table(spark, folder, "documents").select("doc_id", licences.scan("text").alias("found"))
+    named = F.filter("found.notices", lambda n: n["phrase"].isin(*licences.NAMED))
+    docs = docs.select("doc_id", "found", named.alias("named"))
+    return docs.select(
+        "doc_id", "found.n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.word").alias("first_word"), F.array_max("named.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("named.licence")), ",").alias("base_labels"),
+        F.array_join(licences.licences(F.col("found")), ",").alias("labels"), F.col("found.freedom").alias("score"),
+    )
