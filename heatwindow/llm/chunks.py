@@ -16,19 +16,25 @@ class ChunkTable(dict):
     """Chunk to its ids, as little-endian bytes.
 
     ``segment`` gives the ids of a list of chunks, as bytes each. The table
-    starts anew once it holds ``limit`` chunks, which bounds its memory.
+    starts anew once it takes about ``limit`` bytes, which bounds its memory.
     """
 
-    def __init__(self, segment: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000):
+    #: What a chunk takes beside its characters and ids: two objects and their places in the table.
+    ENTRY = 190
+
+    def __init__(self, segment: Callable[[list[str]], Iterable[bytes]], limit: int = 128 << 20):
         super().__init__()
-        self.segment, self.limit = segment, limit
+        self.segment, self.limit, self.size = segment, limit, 0
 
     def ids(self, rows: list[list[str]]) -> list[bytes]:
         """The joined ids of each row of chunks."""
-        if len(self) > self.limit:
+        if self.size > self.limit:
             self.clear()
+            self.size = 0
         new = list(set().union(*rows).difference(self))
-        self.update(zip(new, self.segment(new)))
+        found = list(self.segment(new))
+        self.update(zip(new, found))
+        self.size += len(new) * self.ENTRY + sum(map(len, new)) + sum(map(len, found))
         return [b"".join(map(self.__getitem__, row)) for row in rows]
 
 

@@ -21,6 +21,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -211,6 +212,13 @@ def encoder(tokenizer: Tokenizer):
     return encode
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(definition: str):
+    """``encoder`` of a tokenizer's definition, kept with its filled table for the next tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return encoder(Tokenizer.from_str(definition))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | Path, end_id: int, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenises ``docs`` into shards in ``folder``, in ascending order of id.
 
@@ -228,8 +236,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | Path, end_i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, at = file_system(folder)
         files.create_dir(at, recursive=True)
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encode, writer, end, first = encoder(Tokenizer.from_str(definition)), None, np.array([end_id], np.uint32), None
+        encode, writer, end, first = kept_encoder(definition), None, np.array([end_id], np.uint32), None
         for batch in (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256)):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("").to_pylist()
             if ids and writer is None:
