@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -69,6 +70,18 @@ def encoder(model: sentencepiece.SentencePieceProcessor):
     return lambda texts: table.ids([marked_words(text) for text in texts])
 
 
+@lru_cache(maxsize=1)
+def kept(proto: bytes):
+    """A model and its ``encoder``, kept with its filled table for the next tasks of a Python worker."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=proto)
+    return model, encoder(model)
+
+
+def _lists(found: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+
 def encode(text: str | Column, model: str | Path) -> Column:
     """Ids of a text column as ``array<int>``, without begin or end ids.
 
@@ -78,11 +91,9 @@ def encode(text: str | Column, model: str | Path) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoded = encoder(sentencepiece.SentencePieceProcessor(model_proto=proto))
+        _, encoded = kept(proto)
         for batch in batches:
-            found = [x for part in slices(batch.fill_null("").to_pylist()) for x in encoded(part)]
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield _lists([x for part in slices(batch.fill_null("").to_pylist()) for x in encoded(part)])
 
     return ids(text)
 
@@ -93,9 +104,28 @@ def decode(ids: str | Column, model: str | Path) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        pieces, _ = kept(proto)
         for batch in batches:
             parts = (batch.slice(i, 256).to_pylist() for i in range(0, len(batch), 256))
             yield pa.array([x for part in parts for x in pieces.decode([ids or [] for ids in part], num_threads=1)], pa.string())
 
     return text(ids)
+
+
+def encode_and_decode(text: str | Column, model: str | Path) -> Column:
+    """``encode`` and the ``decode`` of its ids as one struct of ``ids`` and ``decoded``, in a single pass with one model."""
+    proto = Path(model).read_bytes()
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces, encoded = kept(proto)
+        for batch in batches:
+            found, decoded = [], []
+            for part in slices(batch.fill_null("").to_pylist()):
+                new = encoded(part)
+                decoded.append(pa.array(pieces.decode([np.frombuffer(x, "<i4").tolist() for x in new], num_threads=1), pa.string()))
+                found += new
+            texts = pa.chunked_array(decoded, pa.string()).combine_chunks()
+            yield pa.StructArray.from_arrays([_lists(found), texts], ["ids", "decoded"])
+
+    return both(text)

@@ -80,8 +80,7 @@ def dialogue_samples(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer(PIECES)
-    docs = table(spark, folder, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
-    docs = docs.withColumn("decoded", pieces.decode("ids", model))
+    docs = table(spark, folder, "documents").select("doc_id", pieces.encode_and_decode("text", model).alias("found")).select("doc_id", "found.*")
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

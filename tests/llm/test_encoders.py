@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heatwindow.llm import pieces, token_files
+from heatwindow.llm import chunks, pieces, token_files
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -68,3 +68,20 @@ def test_token_files_and_pieces_of_a_table(spark, scratch):
     assert token_files.read_token_files(empty).count() == 0
     decoded = docs.select("text", pieces.encode("text", MODEL).alias("ids")).withColumn("again", pieces.decode("ids", MODEL)).collect()
     assert all(r.again == (r.text or "") for r in decoded)
+
+
+def test_encoding_and_decoding_at_once(spark):
+    texts = [*odd_texts()[:600], None]
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    found = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").select("doc_id", pieces.encode_and_decode("text", MODEL).alias("x"))
+    for row in found.collect():
+        ids = model.encode(texts[row.doc_id] or "")
+        assert row.x.ids == ids and row.x.decoded == model.decode(ids)
+
+
+def test_a_table_of_chunks_stays_small():
+    made = chunks.ChunkTable(lambda new: [x.encode() for x in new], limit=20_000)
+    for i in range(100):
+        assert made.ids([[str(i), "a"], []]) == [f"{i}a".encode(), b""]
+        assert made.ids([[str(i * 1000 + j) for j in range(40)]])[0].startswith(str(i * 1000).encode())
+    assert len(made) < 200
