@@ -32,8 +32,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document, their number, and the text that they decode to."""
     model = queries.tokenizer(queries.PIECES)
-    encoded = docs.select("doc_id", pieces.encode("text", model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", pieces.decode("ids", model).alias("decoded"))
+    encoded = docs.select("doc_id", pieces.encode_and_decode("text", model).alias("found"))
+    return encoded.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.decoded")
 
 
 STAGES = [("quality", good_documents), ("near duplicates", one_per_group), ("benchmark", without_benchmark), ("tokens", tokens)]
