@@ -55,7 +55,7 @@ def queue_pipeline(
     messages = sources.read_queue(
         spark, source, address=address, streaming=True, files_per_trigger=files_per_trigger, distinct=False
     )
-    rejected = write_distinct(ops.queue_rejects(messages), f"{checkpoint}/rejects", rejects, trigger=trigger)
+    rejected = write_distinct(messages, ops.queue_rejects, f"{checkpoint}/rejects", rejects, trigger=trigger)
     results = ops.encode_messages(final_window_max(ops.decode_messages(messages), length, slide, delay))
     published = sources.write_queue(
         results,
@@ -105,7 +105,9 @@ def topic_pipeline(
         offsets_per_trigger=offsets_per_trigger,
         distinct=False,
     )
-    rejected = write_distinct(ops.topic_rejects(records), f"{checkpoint}/rejects", rejects, part="part", trigger=trigger)
+    rejected = write_distinct(
+        records, ops.topic_rejects, f"{checkpoint}/rejects", rejects, position="offset", part="partition", ts="timestamp", trigger=trigger
+    )
     readings = ops.decode_records(records)
     if constant_key is not None:
         readings = ops.rekey(readings, F.lit(constant_key))
