@@ -4,6 +4,7 @@ from heatwindow.operators.audit import (
     changelog_regressions,
     compact_topic_results,
     dedupe_queue_results,
+    queue_max_corrections,
     reconcile_queue_results,
     reconcile_topic_results,
     reject_counts,
@@ -16,6 +17,7 @@ from heatwindow.operators.decode import (
     split_rejects,
     topic_rejects,
 )
+from heatwindow.operators.delays import result_latency_report, watermark_delay_report
 from heatwindow.operators.encode import (
     decode_windowed_records,
     encode_messages,
@@ -26,6 +28,7 @@ from heatwindow.operators.lateness import classify_lateness, late_messages, late
 from heatwindow.operators.quality import queue_outages, sensor_key_variants, stuck_readings
 from heatwindow.operators.running_max import running_max
 from heatwindow.operators.scan import prefix_max
+from heatwindow.operators.sensors import implausible_maxima, sensor_daily_report, sensor_hourly_means
 from heatwindow.operators.window_max import keyed_window_max, window_max
 
 __all__ = [
@@ -38,21 +41,27 @@ __all__ = [
     "dedupe_queue_results",
     "encode_messages",
     "encode_records",
+    "implausible_maxima",
     "keyed_window_max",
     "late_messages",
     "lateness_summary",
     "prefix_max",
+    "queue_max_corrections",
     "queue_outages",
     "queue_rejects",
     "read_results",
     "reconcile_queue_results",
     "reconcile_topic_results",
     "rekey",
+    "result_latency_report",
+    "sensor_daily_report",
+    "sensor_hourly_means",
     "sensor_key_variants",
     "reject_counts",
     "running_max",
     "split_rejects",
     "stuck_readings",
     "topic_rejects",
+    "watermark_delay_report",
     "window_max",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from heatwindow.functions.text import strict_int
 from heatwindow.functions.time import floor_time, window_bounds
 from heatwindow.operators.decode import HEARTBEAT, _decoded_messages, decode_records
-from heatwindow.operators.encode import decoded_windowed_records, read_results
+from heatwindow.operators.encode import decoded_windowed_records, encode_messages, read_results
 from heatwindow.operators.scan import prefix_max
 from heatwindow.operators.window_max import window_max
 from heatwindow.schemas import OK
@@ -66,6 +66,27 @@ def reconcile_queue_results(
     )
 
 
+def due_windows(queue_readings: DataFrame, length: str = "5 seconds") -> DataFrame:
+    """The windows of :func:`~heatwindow.operators.window_max.window_max` that had ended when the last message landed."""
+    last = queue_readings.agg(F.max("ts")).first()[0]
+    return window_max(queue_readings, length).where(F.col("window_end") <= F.lit(last))
+
+
+def queue_max_corrections(published: DataFrame, queue_readings: DataFrame, length: str = "5 seconds") -> DataFrame:
+    """Messages that put right what consumers of the ``max`` address know about each due window.
+
+    A window's latest publication counts. ``reason`` tells why a message is due:
+    ``missing``, ``unreadable`` or ``wrong``. Once these messages have landed, nothing is
+    left to correct, so the job can be repeated at any time.
+    """
+    latest = F.max(F.struct("arrival_ts", "seq", "max_text"))
+    known = read_results(published).where("window_start IS NOT NULL").groupBy("window_start").agg(latest.alias("latest"))
+    value = strict_int(F.col("latest.max_text"))
+    reason = F.when(F.col("latest").isNull(), "missing").when(value.isNull(), UNREADABLE).when(value != F.col("max_temperature"), "wrong")
+    checked = due_windows(queue_readings, length).join(known, "window_start", "left").withColumn("reason", reason).where("reason IS NOT NULL")
+    return encode_messages(checked, keep=["reason"])
+
+
 def compact_topic_results(published: DataFrame, length: str = "5000 seconds") -> DataFrame:
     """The latest value of every windowed key of a distinct output-topic log.
 

@@ -18,15 +18,19 @@ from heatwindow.operators.decode import DATA_BODY, VALUE_BODY
 from heatwindow.schemas import MALFORMED, OK, RESULT_MESSAGE_COLUMNS, RESULT_RECORD_COLUMNS, UNSUPPORTED
 
 
-def encode_messages(window_max: DataFrame, address: str = "max") -> DataFrame:
-    """One message per window: data body = the maximum in plain decimal (23 → bytes 32 33)."""
+def encode_messages(window_max: DataFrame, address: str = "max", keep: list[str] = []) -> DataFrame:
+    """One message per window: data body = the maximum in plain decimal (23 → bytes 32 33).
+
+    The columns named in ``keep`` stay beside the message.
+    """
     return window_max.select(
         F.lit(address).alias("address"),
         F.lit(DATA_BODY).alias("body_type"),
         F.lit(None).cast("string").alias("body_value"),
         utf8_bytes(plain_decimal(F.col("max_temperature"))).alias("body_data"),
         F.col("window_start"),
-    ).select(*RESULT_MESSAGE_COLUMNS)
+        *keep,
+    ).select(*RESULT_MESSAGE_COLUMNS, *keep)
 
 
 def encode_records(keyed_max: DataFrame, topic: str = "kafka.max") -> DataFrame:

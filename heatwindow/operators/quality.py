@@ -7,14 +7,11 @@ several ways (which splits one sensor's readings across groups).
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from heatwindow.functions.time import duration_micros, floor_time
+from heatwindow.operators.sensors import composed_key, sensor_name
 from heatwindow.schemas import OK
 
 # Values a faulty temperature sensor reports while stuck: the power-on value
@@ -24,9 +21,6 @@ STUCK_VALUES = (85, 127, -40, -128)
 
 HOUR_MICROS = 3_600_000_000
 
-# A diagnostic segment some producers append to a sensor key: "/diag/" and hex digits.
-DIAGNOSTIC_SUFFIX = r"/diag/[0-9a-f]*$"
-
 
 def queue_outages(messages: DataFrame, threshold: str = "60 seconds", length: str = "5 seconds") -> DataFrame:
     """Gaps of at least ``threshold`` between consecutive landed messages.
@@ -78,11 +72,6 @@ def stuck_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.StringType())
-def _composed(keys: pd.Series) -> pd.Series:
-    return keys.map(lambda k: None if k is None else unicodedata.normalize("NFC", k))
-
-
 def sensor_key_variants(readings: DataFrame) -> DataFrame:
     """Sensor keys that name the same sensor in different spellings.
 
@@ -94,10 +83,7 @@ def sensor_key_variants(readings: DataFrame) -> DataFrame:
     """
     records = readings.where(F.col("key").isNotNull()).select("key", "part", "seq").distinct()
     spellings = records.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
-    # Composing changes only non-ASCII text, so only those distinct keys hold a text for Python.
-    composed = _composed(F.when(F.col("key").rlike(r"[^\x00-\x7F]"), F.col("key")))
-    sensor = F.regexp_replace(F.lower(F.trim(F.coalesce(composed, F.col("key")))), DIAGNOSTIC_SUFFIX, "")
-    named = spellings.withColumn("sensor", sensor)
+    named = spellings.withColumn("sensor", sensor_name(composed_key()))
     sensors = named.groupBy("sensor").agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("n_records").alias("n_all"))
     # A spelling without all of its sensor's records isn't the only one. Both sides
     # of the join use the same columns, so the counted spellings are shuffled once.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwindow.functions.time import window_bounds
+from heatwindow.functions.time import duration, window_bounds
 from heatwindow.operators.scan import DEFAULT_SPAN, prefix_max
 from heatwindow.schemas import KEYED_MAX_COLUMNS, OK
 
@@ -35,7 +35,6 @@ def running_max(
     framed = eligible.withColumn("window", window_bounds("ts", length)).select(
         "key",
         F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
         "temperature",
         "payload",
         "part",
@@ -49,12 +48,13 @@ def running_max(
         position="seq",
         spans=(span,),
         copies=["seq", "part"],
+        one_pass=True,
         name="winner",
     )
     return scanned.select(
         "key",
         "window_start",
-        "window_end",
+        (F.col("window_start") + duration(length)).alias("window_end"),
         F.col("winner.temperature").alias("max_temperature"),
         F.col("winner.payload").alias("max_payload"),
         "part",

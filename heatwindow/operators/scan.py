@@ -6,14 +6,16 @@ whole group to one task, and with a constant key one time window can hold a
 third of all rows. :func:`prefix_max` splits each group into chunks of
 consecutive positions instead:
 
-1. the maximum of every chunk (a partial aggregate, so no chunk is shuffled whole);
+1. the maximum of every chunk;
 2. for every chunk, the maximum of the chunks before it in its group (a small
    table with one row per chunk; itself split the same way when ``spans`` has
    more levels);
-3. the running maximum within each chunk (a window per chunk, after the one
-   exchange of the rows), combined with the carry from step 2 by a join that
-   adaptive execution turns into a broadcast once the carry table is measured
-   small.
+3. the running maximum within each chunk (a window per chunk), combined with the
+   carry from step 2 by a join that adaptive execution turns into a broadcast
+   once the carry table is measured small.
+
+Step 1 either aggregates before its shuffle and so reads the source on its own, for
+fewer columns, or (``one_pass``) takes the last row of each scanned chunk.
 
 The chunk of a row is its ``position`` divided by the span, so chunks follow the
 order of ``position``; the order within a chunk is ``order``, whose first
@@ -47,6 +49,7 @@ def prefix_max(
     spans: tuple[int, ...] = (DEFAULT_SPAN,),
     exclusive: bool = False,
     copies: list[str] | None = None,
+    one_pass: bool = False,
     name: str = "prefix_max",
 ) -> DataFrame:
     """Add column ``name``: the greatest ``value`` among the rows of the same ``by``
@@ -57,6 +60,9 @@ def prefix_max(
     row equal to the previous row in these columns is a copy landed twice; it
     is dropped after the scan. Copies must be identical in every column, so
     they are neighbours in ``order`` and do not change the maximum.
+
+    With ``one_pass`` the rows are read and shuffled once. That pays if ``value``
+    has all columns that aren't in ``by``, since both steps then need the same.
     """
     level = len(spans)
     chunk, chunk_max, carry, local, copy = (
@@ -70,14 +76,17 @@ def prefix_max(
     span, deeper = spans[0], spans[1:]
     framed = frame.withColumn(chunk, chunk_of(position, span))
 
-    # Chunk maxima: a partial aggregate before its shuffle, so what moves is
-    # one row per chunk per task, never the chunk's rows.
-    maxima = framed.groupBy(*keys).agg(F.max(value).alias(chunk_max))
-
-    # The scan within each chunk: one hash exchange of the rows on (group, chunk).
     within = Window.partitionBy(*keys).orderBy(*order)
     upper = -1 if exclusive else Window.currentRow
+    if one_pass:
+        # The join below would filter one of its sides by these, and two different sides share no exchange.
+        framed = framed.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     scanned = framed.withColumn(local, F.max(value).over(within.rowsBetween(Window.unboundedPreceding, upper)))
+    if one_pass:
+        last = scanned.withColumn(copy, F.lead(F.lit(1)).over(within)).where(F.col(copy).isNull())
+        maxima = last.select(*keys, (F.greatest(F.col(local), value) if exclusive else F.col(local)).alias(chunk_max))
+    else:
+        maxima = framed.groupBy(*keys).agg(F.max(value).alias(chunk_max))
     if copies:
         same = F.lag(F.struct(*copies)).over(within) == F.struct(*copies)
         scanned = scanned.withColumn(copy, F.coalesce(same, F.lit(False)))

@@ -446,3 +446,130 @@ named AS (
 counted AS (SELECT sensor, count(*) AS n_spellings FROM named GROUP BY sensor HAVING count(*) > 1)
 SELECT sensor, "key", n_records, n_spellings FROM named JOIN counted USING (sensor)
 """
+
+HOUR = 3600 * SECOND
+
+# Queue readings with the greatest arrival time of earlier messages of the same lander run.
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH {QUEUE_CTE},
+late AS (
+    SELECT temperature, status, {floor_us('epoch_us(ts)', FIVE_SECONDS)} AS ws,
+           epoch_us(max(ts) OVER (PARTITION BY seq >> 40 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS latest
+    FROM queue_decoded
+),
+readings AS (SELECT temperature, ws, coalesce(latest - ws - {FIVE_SECONDS}, -1) AS behind FROM late WHERE status = 'ok'),
+delays AS (SELECT unnest(range(coalesce((SELECT max(behind) FROM readings WHERE behind >= 0) // {SECOND} + 2, 1))) AS delay_s),
+suspects AS (SELECT * FROM readings WHERE ws IN (SELECT ws FROM readings WHERE behind >= 0)),
+per_window AS (
+    SELECT delay_s, ws, count(*) FILTER (behind >= delay_s * {SECOND}) AS n_lost, count(*) AS n,
+           max(temperature) AS highest, max(temperature) FILTER (behind < delay_s * {SECOND}) AS left_over
+    FROM delays, suspects GROUP BY delay_s, ws
+)
+SELECT delay_s, coalesce(sum(n_lost), 0)::BIGINT AS n_lost, count(*) FILTER (n_lost = n) AS n_missing,
+       count(*) FILTER (left_over < highest) AS n_too_low
+FROM delays LEFT JOIN per_window USING (delay_s) GROUP BY delay_s
+"""
+
+_DUE = f"windows AS ({window_max_sql(TUMBLING_STARTS, FIVE_SECONDS)}), due AS (SELECT * FROM windows WHERE window_end <= {_LAST_ARRIVAL})"
+
+QUEUE_MAX_CORRECTIONS_SQL = f"""
+WITH {QUEUE_CTE}, {_DUE}, {_RESULTS},
+latest AS (
+    SELECT window_start, {strict_int_sql('max_text')} AS value FROM results WHERE window_start IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY arrival_ts DESC, seq DESC) = 1
+)
+SELECT 'max' AS address, 'data' AS body_type, NULL::VARCHAR AS body_value, encode(max_temperature::VARCHAR) AS body_data, due.window_start,
+       CASE WHEN latest.window_start IS NULL THEN 'missing' WHEN value IS NULL THEN 'unreadable' ELSE 'wrong' END AS reason
+FROM due LEFT JOIN latest USING (window_start)
+WHERE value IS DISTINCT FROM max_temperature
+"""
+
+RESULT_LATENCY_REPORT_SQL = f"""
+WITH {QUEUE_CTE}, {_DUE},
+delays AS (
+    SELECT window_start, floor((epoch_us(min(arrival_ts)) - epoch_us(window_start) - {FIVE_SECONDS}) / 1000)::BIGINT AS delay
+    FROM max_messages WHERE address = 'max' AND window_start IS NOT NULL GROUP BY window_start
+),
+ranked AS (
+    SELECT *, {ts_sql(floor_us('epoch_us(window_start)', HOUR))} AS hour_start FROM due LEFT JOIN delays USING (window_start)
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY delay NULLS LAST) AS place, count(delay) OVER (PARTITION BY hour_start) AS m FROM ranked
+)
+SELECT hour_start, count(*) AS n_due, count(delay) AS n_published, count(*) FILTER (delay <= 5000) AS n_in_time,
+       max(delay) FILTER (place = ceil(m / 2)) AS median_ms, max(delay) FILTER (place = ceil(19 * m / 20)) AS p95_ms, max(delay) AS max_ms
+FROM placed GROUP BY hour_start
+"""
+
+_SENSORS = """
+named AS (
+    SELECT *, regexp_replace(lower(trim(nfc_normalize("key"), ' ')), '/diag/[0-9a-f]*$', '') AS sensor,
+           trim(split_part(lower(nfc_normalize("key")), '/diag/', 1), ' ') AS stem,
+           date_trunc('day', ts AT TIME ZONE 'UTC')::DATE AS day
+    FROM topic_decoded
+)"""
+
+IMPLAUSIBLE_MAXIMA_SQL = f"""
+WITH {TOPIC_CTE}, {_SENSORS},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor, day ORDER BY temperature) AS place, count(*) OVER (PARTITION BY sensor, day) AS n
+    FROM named WHERE status = 'ok'
+),
+judged AS (
+    SELECT *, abs(temperature::BIGINT - max(temperature) FILTER (place = (n + 1) // 2) OVER (PARTITION BY sensor, day)) <= 20 AS plausible,
+           {floor_us('epoch_us(ts)', FIVE_THOUSAND_SECONDS)} AS ws
+    FROM placed
+),
+won AS (
+    SELECT *, max(temperature) FILTER (plausible) OVER (PARTITION BY ws) AS plausible_max FROM judged
+    QUALIFY row_number() OVER (PARTITION BY ws ORDER BY temperature DESC, seq DESC, part DESC) = 1
+)
+SELECT {ts_sql('ws')} AS window_start, temperature AS max_temperature, part, seq, sensor, plausible_max
+FROM won WHERE plausible_max IS DISTINCT FROM temperature
+"""
+
+SENSOR_DAILY_REPORT_SQL = f"""
+WITH {TOPIC_CTE}, {_SENSORS},
+gaps AS (
+    SELECT *, epoch_ms(ts) - lag(epoch_ms(ts)) OVER (PARTITION BY sensor, day ORDER BY ts) AS gap,
+           max(temperature) OVER (PARTITION BY sensor, day) AS highest
+    FROM named WHERE "key" IS NOT NULL
+)
+SELECT sensor, day, count(*) FILTER (status = 'ok') AS n_ok, count(*) FILTER (status <> 'ok') AS n_malformed,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature, sum(temperature) / count(temperature) AS mean_temperature,
+       min(ts) FILTER (temperature = highest) AS max_at, max(gap) AS longest_silence_ms
+FROM gaps GROUP BY sensor, day
+"""
+
+SENSOR_HOURLY_MEANS_SQL = f"""
+WITH {TOPIC_CTE}, {_SENSORS},
+held AS (
+    SELECT stem AS sensor, temperature, epoch_us(ts) AS a,
+           least(lead(epoch_us(ts)) OVER (PARTITION BY stem ORDER BY ts, seq, part), epoch_us(ts) + {HOUR}) AS b
+    FROM named WHERE status = 'ok' AND "key" IS NOT NULL
+),
+shares AS (
+    SELECT sensor, temperature, h, least(b, h + {HOUR}) - greatest(a, h) AS us
+    FROM (SELECT *, {floor_us('a', HOUR)} + k * {HOUR} AS h FROM held, range(2) AS r(k))
+    WHERE least(b, h + {HOUR}) > greatest(a, h)
+),
+summed AS (
+    SELECT *, sum(us) OVER (PARTITION BY sensor, h ORDER BY temperature) AS up_to, sum(us) OVER (PARTITION BY sensor, h) AS covered FROM shares
+)
+SELECT sensor, {ts_sql('h')} AS hour_start, sum(us) / {SECOND} AS covered_s,
+       sum(temperature::HUGEINT * us) / sum(us) AS mean_temperature, min(temperature) FILTER (2 * up_to >= covered) AS median_temperature
+FROM summed GROUP BY sensor, h
+"""
+
+SENSOR_RANGE_ALARMS_SQL = f"""
+WITH {TOPIC_CTE}, {_SENSORS},
+timed AS (
+    SELECT part, seq, stem AS sensor, ts, temperature, CASE WHEN temperature < 20 THEN 'low' WHEN temperature > 24 THEN 'high' ELSE 'normal' END AS state,
+           max(ts) OVER (PARTITION BY part, stem ORDER BY seq) AS latest
+    FROM named WHERE status = 'ok' AND "key" IS NOT NULL
+),
+compared AS (
+    SELECT * EXCLUDE latest, lag(state, 1, 'normal') OVER (PARTITION BY part, sensor ORDER BY seq) AS previous_state FROM timed WHERE ts = latest
+)
+SELECT * FROM compared WHERE state <> previous_state
+"""

@@ -276,6 +276,40 @@ def sensor_key_variants(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sensor_key_variants(ops.decode_records(_topic(spark, folder, distinct=False)))
 
 
+def implausible_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic windows whose maximum comes from a faulty reading, and the maximum without such readings."""
+    return ops.implausible_maxima(ops.decode_records(_topic(spark, folder, distinct=False)))
+
+
+def sensor_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's day: readings, rejects, temperature range and mean, and longest silence."""
+    return ops.sensor_daily_report(ops.decode_records(_topic(spark, folder, distinct=False)))
+
+
+def sensor_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's mean and median temperature per hour, weighted by time."""
+    return ops.sensor_hourly_means(ops.decode_records(_topic(spark, folder, distinct=False)))
+
+
+# Late and lost results.
+
+
+def watermark_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and window maxima that the streaming queue job loses at each watermark delay."""
+    return ops.watermark_delay_report(_queue_readings(spark, folder))
+
+
+def queue_max_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The maxima that consumers of 'max' never got or got wrong, written as messages for that address."""
+    corrections = ops.queue_max_corrections(_published_messages(spark, folder, distinct=False), _queue_readings(spark, folder))
+    return _written(corrections, new_run_folder(spark, "queue_max_corrections"), "max")
+
+
+def result_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how many maxima reached the 'max' address and how long after their window."""
+    return ops.result_latency_report(_published_messages(spark, folder, distinct=False), _queue_readings(spark, folder))
+
+
 # Streaming queries. Each reads its table as a stream to completion, with a
 # checkpoint and sink folders in a fresh run folder under spark.checkpoint.dir,
 # and returns what its sink wrote.
@@ -341,6 +375,14 @@ def sensor_window_max_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _update_stream(spark, folder, "sensor_window_max_stream", False)
 
 
+def sensor_range_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each time a sensor left the publisher's range of 20 to 24 °C or came back, from the topic as a stream."""
+    run = new_run_folder(spark, "sensor_range_alarms")
+    records = sources.read_topic(spark, root=table_glob(folder, TOPIC), streaming=True, distinct=False)
+    _drain(streaming.write_alarms(ops.decode_records(records), f"{run}/checkpoint", f"{run}/alarms", trigger=UNTIL_DRAINED))
+    return spark.read.parquet(f"{run}/alarms").drop("batch_id")
+
+
 def queue_max_job(spark: SparkSession, folder: str) -> DataFrame:
     """The queue job run to completion: the messages it published on 'max'."""
     run = new_run_folder(spark, "queue_max_job")

@@ -1,15 +1,18 @@
 """Structured Streaming jobs: final windows, per-record changelogs, update streams, restarts."""
 
-from heatwindow.streaming.changelog import latest_updates, read_changelog, write_changelog, write_distinct
+from heatwindow.streaming.alarms import write_alarms
+from heatwindow.streaming.changelog import hand_over, latest_updates, read_changelog, write_changelog, write_distinct
 from heatwindow.streaming.final_window import final_window_max
 from heatwindow.streaming.resumable import Job, run_resumable
 
 __all__ = [
     "Job",
     "final_window_max",
+    "hand_over",
     "latest_updates",
     "read_changelog",
     "run_resumable",
+    "write_alarms",
     "write_changelog",
     "write_distinct",
 ]

@@ -29,13 +29,22 @@ class StateTable:
         self.folder, self.schema = folder, schema
         #: Folders written in this run, with the batch that they reach up to.
         self.made: dict[str, int] = {}
+        #: Whether the table started with rows of another job.
+        self.begun: bool | None = None
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Everything that the batches before ``batch_id`` left."""
         folded = batch_id // EVERY * EVERY
-        paths = [f"{self.folder}/until={folded}"] if folded else []
+        if self.begun is None:
+            self.begun = exists(spark, f"{self.folder}/until=0")
+        paths = [f"{self.folder}/until={folded}"] if folded or self.begun else []
         return self._read(spark, paths + [f"{self.folder}/batch={i}" for i in range(folded, batch_id)])
 
+    def begin(self, rows: DataFrame) -> None:
+        """Start with ``rows``, as if earlier batches had left them."""
+        self._write(rows, f"{self.folder}/until=0", 0)
+        self.begun = True
+
     def added(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """What ``batch_id`` itself added."""
         return self._read(spark, [f"{self.folder}/batch={batch_id}"])
@@ -74,8 +83,6 @@ class Positions:
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The rows at positions that no earlier batch has read."""
-        if batch_id == 0:
-            return rows
         seen = merged(self.table.before(rows.sparkSession, batch_id))
         # Ranges are few, so this is a filter by a small broadcast table.
         return rows.join(seen, (self.part == F.col("_part")) & F.col(self.position).between(F.col("_first"), F.col("_last")), "left_anti")
@@ -114,6 +121,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def committed(spark: SparkSession, checkpoint: str) -> int:
+    """How many micro-batches a stopped query has committed."""
+    files, target = _path(spark, f"{checkpoint}/commits")
+    names = [status.getPath().getName() for status in files.listStatus(target)] if files.exists(target) else []
+    return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
+
 def _delete(spark: SparkSession, folder: str) -> None:
     files, target = _path(spark, folder)
     files.delete(target, True)

@@ -32,6 +32,8 @@ def _norm(value):
             value = value.replace(tzinfo=dt.timezone.utc)
         delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    if isinstance(value, dt.date):
+        return (value - dt.date(1970, 1, 1)).days * 86_400_000_000
     if hasattr(value, "item"):
         return value.item()
     return value

@@ -7,12 +7,14 @@ checkpoint.
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from heatwindow import operators as ops
 from heatwindow import sources, streaming
+from heatwindow.streaming import state
 from heatwindow.streaming.resumable import UNTIL_DRAINED, run_resumable
 from heatwindow.schemas import QUEUE_MESSAGE, TOPIC_RECORD
 from tests.builders import EPOCH, at, seconds, topic_frame
@@ -208,3 +210,62 @@ def test_streamed_logs_equal_batch_reads(spark, data_dir, tmp_path):
         streamed = spark.read.parquet(out)
         assert streamed.count() == batch.count()
         assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def _folders(root):
+    return sorted(name for name in os.listdir(root) if not name.startswith("."))
+
+
+@pytest.mark.parametrize("per_record", [True, False])
+def test_state_stays_small_however_many_batches(spark, scratch, monkeypatch, per_record):
+    monkeypatch.setattr("heatwindow.streaming.state.EVERY", 3)
+    day = 86400
+    # Two readings and a malformed record a day on two partitions, in a file of their own.
+    for index in range(13):
+        rows = [(3 * index + i, index * day + i, text) for i, text in enumerate((20 + index % 5, 20, "x"))]
+        frames = [_epoch_topic(spark, rows, part) for part in (0, 1)]
+        _land(frames[0].union(frames[1]), f"{scratch}/landing/{index:02d}")
+    got = _run(spark, scratch, per_record, retention="2 days")
+    assert got.count() == (52 if per_record else 13)
+    kept = f"{scratch}/out-checkpoint/job-state"
+    # The last fold and what came after it.
+    assert _folders(f"{kept}/winners") == _folders(f"{kept}/positions") == ["batch=12", "until=12"]
+    windows = spark.read.parquet(f"{kept}/winners/until=12")
+    assert windows.select("window_start_ms").distinct().count() == 4 and windows.count() <= (16 if per_record else 4)
+    ranges = spark.read.parquet(f"{kept}/positions/until=12").collect()
+    assert sorted((r._part, r._first, r._last) for r in ranges) == [(0, 0, 35), (1, 0, 35)]
+
+
+def test_ranges_join_where_they_meet(spark):
+    rows = [(0, 5, 9, 1), (0, 0, 4, 7), (0, 11, 12, 3), (0, 6, 7, 2), (1, 10, 10, 0)]
+    got = state.merged(spark.createDataFrame(rows, "_part int, _first long, _last long, latest_ms long")).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 0, 9, 7), (0, 11, 12, 3), (1, 10, 10, 0)]
+
+
+def test_a_new_job_takes_over_windows_and_offsets(spark, scratch):
+    day = 86400
+    _land(_epoch_topic(spark, [(0, 10, 30), (1, 3 * day, 23), (2, 3 * day + 1, 21)]), f"{scratch}/landing/0")
+    _run(spark, scratch, name="old")
+    streaming.hand_over(spark, f"{scratch}/old-checkpoint", f"{scratch}/export", length="5 seconds")
+    windows = spark.read.parquet(f"{scratch}/export/windows").collect()
+    assert [(r.window_start_ms, r.temperature) for r in windows] == [(3 * day * 1000, 23)]
+    # The old records land again among new ones: one in an open window, one in an expired one.
+    _land(_epoch_topic(spark, [(2, 3 * day + 1, 21), (3, 3 * day + 2, 22), (4, 11, 99)]), f"{scratch}/later/1")
+    records = sources.read_topic(spark, root=f"{scratch}/later/*/*.parquet", streaming=True, distinct=False)
+    for _ in range(2):
+        streaming.write_changelog(
+            ops.rekey(ops.decode_records(records)), f"{scratch}/new-checkpoint", f"{scratch}/new", length="5 seconds",
+            trigger=UNTIL_DRAINED, start_from=f"{scratch}/export",
+        ).awaitTermination()
+    assert [(r.seq, r.max_temperature) for r in spark.read.parquet(f"{scratch}/new").collect()] == [(3, 23)]
+
+
+def test_alarms_are_raised_and_cleared_once_across_restarts(spark, scratch):
+    # (seq, second, temperature) per file; second 3 in the last file is outdated, and seq 2 lands again.
+    files = [[(0, 1, 22), (1, 2, 25), (2, 3, 26)], [(3, 4, 27), (4, 5, 20), (2, 3, 26)], [(5, 3, 30), (6, 5, 19), (7, 9, "x"), (8, 10, 18), (9, 11, 25)]]
+    for index, rows in enumerate(files):
+        _land(_epoch_topic(spark, rows), f"{scratch}/landing/{index}")
+        records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, distinct=False)
+        streaming.write_alarms(ops.decode_records(records), f"{scratch}/ck", f"{scratch}/alarms", span=2, trigger=UNTIL_DRAINED).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/alarms").orderBy("seq").collect()
+    assert [(r.seq, r.previous_state, r.state) for r in got] == [(1, "normal", "high"), (4, "high", "normal"), (6, "normal", "low"), (9, "low", "high")]
