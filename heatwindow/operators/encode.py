@@ -66,8 +66,8 @@ def decoded_windowed_records(records: DataFrame, length: str = "5000 seconds") -
     """:func:`decode_windowed_records` plus the record ``timestamp``, which orders updates."""
     length_ms = duration_micros(length) // 1000
     group_key, start_ms = decode_windowed_key(F.col("key"))
-    # Windows within the years 1 to 9999, which timestamps can hold.
-    valid = start_ms.between(F.lit(-62135596800000), F.lit(253402300800000 - length_ms))
+    # Timestamps hold 64-bit microseconds.
+    valid = start_ms.between(F.lit(-(1 << 63) // 1000 + 1), F.lit((1 << 63) // 1000 - length_ms))
     windowed = group_key.isNotNull() & valid & (F.pmod(start_ms, F.lit(length_ms)) == 0)
     start = F.when(windowed, F.timestamp_millis(start_ms))
     return records.select(

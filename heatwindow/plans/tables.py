@@ -200,7 +200,8 @@ def topic_max_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_folder(spark, "topic_max_backfill")
     _written(ops.topic_rejects(_topic(spark, folder)), run, "rejects")
-    return _written(ops.encode_records(running_max(spark, folder)), run, "max")
+    sources.write_topic(ops.encode_records(running_max(spark, folder)), root=f"{run}/max")
+    return spark.read.parquet(f"{run}/max")
 
 
 def classify_lateness(spark: SparkSession, folder: str) -> DataFrame:

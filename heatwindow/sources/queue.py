@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatwindow.schemas import PUBLISHED_MESSAGE, QUEUE_MESSAGE, RESULT_MESSAGE_COLUMNS
+from heatwindow.sources.once import each_once
 
 
 def read_queue(
@@ -33,12 +34,12 @@ def read_queue(
 
     Each ``seq`` appears once, in a batch and in a stream, unless ``distinct``
     is false, which saves a shuffle where copies cannot change the result (a
-    maximum). A stream keeps every ``seq`` as state for that, since a copy can
-    land at any time; jobs read with ``distinct=False``.
+    maximum). A stream keeps the ranges of ``seq`` that it has read for that, since
+    a copy can land at any time; jobs read with ``distinct=False``.
     """
     frame = _read(spark, path, QUEUE_MESSAGE, address, streaming, files_per_trigger, distinct)
     if streaming and distinct:
-        frame = frame.dropDuplicates(["seq"])
+        frame = each_once(frame, "seq")
     return frame
 
 

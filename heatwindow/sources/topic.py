@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from heatwindow.schemas import TOPIC_RECORD
+from heatwindow.sources.once import each_once
 
 
 def read_topic(
@@ -28,8 +28,8 @@ def read_topic(
 
     Each (partition, offset) appears once, in a batch and in a stream, unless
     ``distinct`` is false, which saves a shuffle where copies cannot change the
-    result. A stream keeps every position as state for that, since a copy can
-    land at any time; jobs read with ``distinct=False``.
+    result. A stream keeps the ranges of offsets that it has read for that, since a
+    copy can land at any time; jobs read with ``distinct=False``.
     """
     if (servers is None) == (root is None):
         raise ValueError("give exactly one of servers or root")
@@ -57,38 +57,20 @@ def read_topic(
         # rows leaves each (partition, offset) once, with a hash aggregate.
         frame = frame.distinct()
     if streaming and distinct:
-        frame = frame.dropDuplicates(["partition", "offset"])
+        frame = each_once(frame, "offset", "partition")
     return frame
 
 
-def write_topic(
-    records: DataFrame,
-    checkpoint: str,
-    topic: str = "kafka.max",
-    servers: str | None = None,
-    root: str | None = None,
-    trigger: dict | None = None,
-    query_name: str | None = None,
-) -> StreamingQuery:
-    """Append a stream of output records to a Kafka topic or a landed folder.
+def write_topic(records: DataFrame, topic: str = "kafka.max", servers: str | None = None, root: str | None = None) -> None:
+    """Write output records to a Kafka topic, or as the landed folder ``root``, replacing what a failed attempt left there.
 
     The folder keeps ``part`` and ``seq`` beside key and value so that the
     updates of one window can be put back in order.
     """
     if (servers is None) == (root is None):
         raise ValueError("give exactly one of servers or root")
-    if servers is not None:
-        writer = (
-            records.select("key", "value")
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("topic", topic)
-        )
-    else:
-        writer = records.writeStream.format("parquet").option("path", root)
-    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    if root is not None:
+        records.write.mode("overwrite").parquet(root)
+        return
+    writer = records.select("key", "value").write.format("kafka")
+    writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()

@@ -41,10 +41,11 @@ def test_the_queue_scans_funnel_only_the_top_chunk_level(spark, data_dir, name):
     assert plan.count("SinglePartition") == 1
 
 
-def test_key_normalising_runs_python_once_per_distinct_key(spark, data_dir):
-    plan = _plan(tables.sensor_key_variants(spark, f"{data_dir}/sf0.001"))
-    # The plan prints top-down: the key aggregate sits below the Python step that normalises.
-    below_python = plan[plan.index("ArrowEvalPython"):]
+@pytest.mark.parametrize("name", ["sensor_key_variants", "implausible_maxima"])
+def test_key_normalising_runs_python_on_aggregated_keys_only(spark, data_dir, name):
+    plan = _plan(getattr(tables, name)(spark, f"{data_dir}/sf0.001"))
+    # The plan prints top-down: below the last Python step, rows are first aggregated by key.
+    below_python = plan[plan.rindex("ArrowEvalPython"):]
     assert "HashAggregate" in below_python
 
 
@@ -61,8 +62,8 @@ def test_windowed_maxima_read_only_the_columns_they_use(spark, data_dir):
     assert "seq" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-@pytest.mark.parametrize("name", ["queue_outages", "sensor_key_variants"])
-def test_health_queries_read_their_table_once(spark, data_dir, name):
+@pytest.mark.parametrize("name", ["queue_outages", "sensor_key_variants", "running_max", "sensor_running_max", "implausible_maxima"])
+def test_queries_read_their_table_once(spark, data_dir, name):
     frame = getattr(tables, name)(spark, f"{data_dir}/sf0.001")
     frame.collect()
     final = _plan(frame).split("== Initial Plan ==")[0]

@@ -43,6 +43,12 @@ BATCH_QUERIES = [
     "queue_outages",
     "stuck_readings",
     "sensor_key_variants",
+    "implausible_maxima",
+    "sensor_daily_report",
+    "sensor_hourly_means",
+    "watermark_delay_report",
+    "queue_max_corrections",
+    "result_latency_report",
 ]
 
 
@@ -66,6 +72,7 @@ STREAMING_QUERIES = [
     "topic_max_job_update",
     "sensor_topic_max_job",
     "topic_max_job_split",
+    "sensor_range_alarms",
 ]
 
 

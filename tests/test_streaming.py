@@ -269,3 +269,14 @@ def test_alarms_are_raised_and_cleared_once_across_restarts(spark, scratch):
         streaming.write_alarms(ops.decode_records(records), f"{scratch}/ck", f"{scratch}/alarms", span=2, trigger=UNTIL_DRAINED).awaitTermination()
     got = spark.read.parquet(f"{scratch}/alarms").orderBy("seq").collect()
     assert [(r.seq, r.previous_state, r.state) for r in got] == [(1, "normal", "high"), (4, "high", "normal"), (6, "normal", "low"), (9, "low", "high")]
+
+
+def test_a_streamed_log_is_remembered_as_ranges(spark, scratch):
+    for index in range(3):
+        seqs = [*range(index * 40, index * 40 + 40), 3, 3, index * 40]
+        _land(_epoch_queue(spark, [(seq, seq, 20) for seq in seqs]), f"{scratch}/landing/{index}")
+    messages = sources.read_queue(spark, f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=1)
+    query = run_resumable(messages, f"{scratch}/ck", path=f"{scratch}/out", trigger=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(120))
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == 1
