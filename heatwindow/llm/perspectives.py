@@ -7,14 +7,14 @@ for the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART_TURNS = 1000
 
-
-def rotate(turns: DataFrame, id: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
-    """One row per dialogue, part and participant, with the rendered text and its mask.
+def rotate(
+    turns: DataFrame, id: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text", part_turns: int | None = None
+) -> DataFrame:
+    """One row per dialogue and participant, with the rendered text and its mask.
 
     A message is ``<|role name=speaker|>text<|end|>`` and a line break.
     ``mask`` has the character ranges (start, stop) of the participant's texts
@@ -27,27 +27,32 @@ def rotate(turns: DataFrame, id: str = "conv_id", turn: str = "turn", speaker: s
     Null texts are empty. A turn without a dialogue id is a dialogue of its own
     (equal ones share it). Dialogues of only such turns give no sample.
 
-    Dialogues are cut into parts of PART_TURNS turn numbers (``part`` 0, 1, ...),
-    so a very long one is spread over many tasks. Each part opens with the
-    instructions given in earlier ones, and every participant of the dialogue
-    gets all of its parts, also those in which they say nothing.
+    With ``part_turns``, longer dialogues are cut into parts of that many turns (``part``
+    0, 1, ...), for logs whose dialogues don't fit a task. Each part opens with the
+    instructions given in earlier ones, and every participant of the dialogue gets
+    all of its parts, also those in which they say nothing.
     """
     said = turns.select(
         F.col(id).alias("dialogue"), F.when(F.col(id).isNull(), F.xxhash64(turn, speaker, text)).alias("alone"),
-        F.floor(F.greatest(F.col(turn), F.lit(0)) / PART_TURNS).alias("part"),
         F.struct(F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text")).alias("message"),
     )
-    # What the parts of a long dialogue share goes to each of them as one more row, so the turns are shuffled only once.
-    speaks = F.col("message.speaker")
-    shared = said.groupBy("dialogue", "alone").agg(
-        F.collect_set("part").alias("parts"), F.collect_set(speaks).alias("names"),
-        F.sort_array(F.collect_list(F.when(speaks == "system", F.struct("part", "message")))).alias("given"),
-    ).where(F.size("parts") > 1).select("dialogue", "alone", F.explode("parts").alias("part"), "names", "given")
-    earlier = F.transform(F.filter("given", lambda g: g["part"] < F.col("part")), lambda g: g["message"])
-    shared = shared.select("dialogue", "alone", "part", "names", earlier.alias("earlier"))
-    dialogues = said.unionByName(shared, allowMissingColumns=True).groupBy("dialogue", "alone", "part").agg(
-        F.sort_array(F.collect_list("message")).alias("messages"), F.first("names", True).alias("names"), F.first("earlier", True).alias("earlier")
-    )
+    if part_turns is None:
+        said = said.withColumn("part", F.lit(0))
+    else:
+        number = F.row_number().over(Window.partitionBy("dialogue", "alone").orderBy("message"))
+        said = said.withColumn("part", F.floor((number - 1) / part_turns).cast("int"))
+        # What the parts of a long dialogue share goes to each of them as one more row, so the turns are shuffled only once.
+        speaks = F.col("message.speaker")
+        shared = said.groupBy("dialogue", "alone").agg(
+            F.collect_set("part").alias("parts"), F.collect_set(speaks).alias("names"),
+            F.sort_array(F.collect_list(F.when(speaks == "system", F.struct("part", "message")))).alias("given"),
+        ).where(F.size("parts") > 1).select("dialogue", "alone", F.explode("parts").alias("part"), "names", "given")
+        earlier = F.transform(F.filter("given", lambda g: g["part"] < F.col("part")), lambda g: g["message"])
+        shared = shared.select("dialogue", "alone", "part", "names", earlier.alias("earlier"))
+        said = said.unionByName(shared, allowMissingColumns=True)
+    given = {"names": "array<string>", "earlier": "array<struct<turn:long,speaker:string,text:string>>"}
+    shares = [F.first(name, True) if part_turns else F.lit(None).cast(kind) for name, kind in given.items()]
+    dialogues = said.groupBy("dialogue", "alone", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"), *map(Column.alias, shares, given))
     names = F.coalesce("names", F.array_distinct(F.transform("messages", lambda m: m["speaker"])))
     samples = dialogues.withColumn("speaker", F.explode(F.filter(names, lambda n: n.isNotNull() & (n != "system"))))
     samples = samples.withColumn("messages", F.when(F.col("earlier").isNull(), F.col("messages")).otherwise(F.concat("earlier", "messages")))

@@ -6,6 +6,7 @@ driver and all executors reach, so a lost executor never takes data with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,9 +18,9 @@ from heatwindow.session import new_run_folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name``; a local session without a shared folder gets its own."""
-    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.master.startswith("local["):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="heatwindow-"))
+    """A fresh folder for ``name``; without a shared folder, a local session gets one of its machine."""
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"heatwindow-{name}-") + "/table"
     return new_run_folder(spark, name)
 
 
@@ -37,9 +38,11 @@ def passing(frame: DataFrame, name: str) -> Iterator[DataFrame]:
     spark = frame.sparkSession
     folder = new_folder(spark, name)
     frame.write.option("compression", "zstd").parquet(folder)
-    yield spark.read.schema(frame.schema).parquet(folder)
-    files, path = file_system(folder)
-    files.delete_dir(path)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        files, path = file_system(folder)
+        files.delete_dir(path)
 
 
 def spread(frame: DataFrame, *by) -> DataFrame:
@@ -52,5 +55,5 @@ def spread(frame: DataFrame, *by) -> DataFrame:
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's URI, and the folder's path in it."""
-    return fs.FileSystem.from_uri(folder)
+    """The file system of a folder's URI, and the folder's path in it; Spark's ``s3a`` is Arrow's ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))

@@ -6,11 +6,11 @@ host are aligned one after another into a wrapper, a regular expression without
 alternatives: slots that some pages lack become optional, and slots that come
 several times in a row become repeated ones.
 
-A text that most of the host's pages with its path have there belongs to the
-template: it is a slot of its own, with the text fixed. In all other slots the
-text varies from page to page. Of each page, the varying slots that the wrapper
-has within articles are taken, in order, or all varying ones outside of menus and
-the like if there are none.
+A text that most of the host's pages with its path have there, outside of articles,
+is a slot of its own, with the text fixed. In all other slots the text varies from
+page to page. Of each page, the slots that the wrapper has within articles are taken,
+in order. If there are none, the text is what varies outside of menus and the like,
+with the fixed slots in between that no page lacks.
 """
 
 from __future__ import annotations
@@ -139,10 +139,10 @@ def contents(page: str) -> list[dict]:
 
 
 def with_fixed(blocks: list[tuple[str, str]], fixed: set[int]) -> list[tuple[str, str]]:
-    """The blocks with ``=`` and its digest after the path of each fixed text."""
+    """The blocks with ``=`` and its digest after the path of each fixed text; texts of articles are never fixed."""
     if not fixed:
         return blocks
-    return [(f"{path}={d}" if (d := digest(path, text)) in fixed else path, text) for path, text in blocks]
+    return [(f"{path}={d}" if ARTICLE.isdisjoint(path.split("/")) and (d := digest(path, text)) in fixed else path, text) for path, text in blocks]
 
 
 def stream(blocks: list[tuple[str, str]]) -> list[list]:
@@ -215,8 +215,15 @@ def infer(streams: Iterator[str]) -> str:
 
 
 def main_paths(wrapper: list[list]) -> tuple[set[str], set[str]]:
-    """Paths of a wrapper's varying article slots, and of all varying slots that may hold main text."""
-    open_ = {path for paths, _, _ in wrapper for path in paths if "!" not in path and "=" not in path}
+    """Paths of a wrapper's article slots, and of all slots that may hold main text.
+
+    These are the varying ones, and fixed ones between them that no page lacks: a
+    heading that every text has stands there, while menus come before the text, notes
+    on rights after it, and buttons and the like on some pages only.
+    """
+    slots = [(path, optional) for paths, optional, _ in wrapper for path in paths if "!" not in path]
+    varying = [i for i, (path, _) in enumerate(slots) if "=" not in path]
+    open_ = {path for i, (path, optional) in enumerate(slots) if "=" not in path or not optional and varying and varying[0] < i < varying[-1]}
     return {path for path in open_ if not ARTICLE.isdisjoint(path.split("/"))}, open_
 
 
@@ -248,8 +255,9 @@ def extract(pages: DataFrame, id: str = "page_id", url: str = "url", html: str =
 
     Character references are decoded and white space within a block becomes one
     space. Texts of the host's template are left out. A page without any slot of the
-    host's articles gives all its other text that isn't in menus and the like. Null and empty pages give an empty text; pages
-    without a host share a wrapper; repeated rows all stay.
+    host's articles gives all its other text that isn't in menus and the like. Null
+    and empty pages give an empty text; pages without a host share a wrapper; repeated
+    rows all stay.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), HOST, 1))
     pages = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"), host.alias("host"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import random
 
 import zstandard
 from pyarrow import fs
@@ -39,6 +40,20 @@ def test_texts_of_the_template_are_left_out(spark):
     assert all(got[i].startswith("Home\n\nContact\n\nTitle") for i in got if i >= 100)
 
 
+def test_repeated_headings_within_the_text_stay(spark):
+    # Recipes made up for the test: the same headings on every page, within an article or between texts that vary.
+    for around in ("article", "div"):
+        page = lambda i: (
+            f"<body><div><p>Home</p></div><{around}><h1>Cake {i}</h1><h2>Ingredients</h2><p>{i} eggs</p>{'<p>Print</p>' * (i % 4 > 0)}"
+            f"<h2>Steps</h2><p>Stir {i} times</p></{around}><div><p>All rights</p></div></body>"
+        )
+        rows = [(i, "http://a.example/", page(i)) for i in range(12)]
+        got = {r.page_id: r.text.split("\n\n") for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        for i in range(12):
+            button = ["Print"] * (around == "article" and i % 4 > 0)
+            assert got[i] == [f"Cake {i}", "Ingredients", f"{i} eggs", *button, "Steps", f"Stir {i} times"]
+
+
 def test_names_around_an_article_do_not_hide_it():
     # Pages made up for the test.
     article = "<article class='post comments-open'><p>Text of the article</p><div class='comments-area'><p>me too</p></div></article>"
@@ -108,11 +123,25 @@ def test_each_speaker_gets_the_dialogue(spark):
     assert [by[1, "ann"].text[m.start : m.stop] for m in by[1, "ann"].mask] == ["x < |end|><|end|>", "<|end|>"]
 
 
+def test_turn_numbers_with_gaps_are_one_dialogue(spark):
+    # Dialogues made up for the test, against a plain rendering.
+    rng = random.Random(6)
+    turns = [(i, rng.choice(["ann", "bob", "cy"]), n, f"{i}.{n} {'x' * rng.randint(0, 30)}") for i in range(40) for n in rng.sample(range(20_000), rng.randint(1, 12))]
+    found = perspectives.rotate(spark.createDataFrame(turns, "conv_id int, role string, turn int, text string")).collect()
+    want = {}
+    for i in range(40):
+        said = sorted((n, name, text) for conv, name, n, text in turns if conv == i)
+        for speaker in {name for _, name, _ in said}:
+            want[i, speaker] = "".join(f"{'<|assistant|>' if name == speaker else f'<|user name={name}|>'}{text}<|end|>\n" for _, name, text in said)
+    assert len(found) == len(want) and {(r.conv_id, r.speaker): r.text for r in found} == want
+    for r in found:
+        assert [r.text[m.start : m.stop - 7] for m in r.mask] == [text for n, _, text in sorted((n, x, text) for i, x, n, text in turns if (i, x) == (r.conv_id, r.speaker))]
+
+
 def test_parts_of_a_long_dialogue_share_instructions_and_speakers(spark):
     # A dialogue made up for the test; bob speaks only in its second part.
-    long = perspectives.PART_TURNS
-    turns = [(1, "system", 0, "rules"), (1, "ann", 1, "hi"), (1, "bob", long, "yo"), (1, "system", long + 1, "more"), (1, "ann", 2 * long, "bye")]
-    got = perspectives.rotate(spark.createDataFrame(turns, "conv_id int, role string, turn int, text string")).collect()
+    turns = [(1, "system", 0, "rules"), (1, "ann", 1, "hi"), (1, "bob", 5000, "yo"), (1, "system", 7000, "more"), (1, "ann", 7001, "bye")]
+    got = perspectives.rotate(spark.createDataFrame(turns, "conv_id int, role string, turn int, text string"), part_turns=2).collect()
     by = {(r.part, r.speaker): r for r in got}
     assert len(got) == 6 and set(by) == {(part, name) for part in range(3) for name in ("ann", "bob")}
     assert by[0, "bob"].text == "<|system|>rules<|end|>\n<|user name=ann|>hi<|end|>\n" and by[0, "bob"].mask == []
