@@ -3,8 +3,7 @@
 The documents are indexed and the benchmark is searched for in them: each shard
 of documents gets a suffix array over its words, and every suffix of every
 benchmark item is looked up by binary search, which gives all places where its
-first ``window`` words stand. Matches that continue each other are joined to
-the longest common passages.
+first ``window`` words stand. From there, a match is followed to its last common word.
 
 Only places where enough words in a row occur in the benchmark at all enter a
 suffix array, since no other place can match. The benchmark is sent to the
@@ -51,6 +50,9 @@ class Benchmark:
         #: Words that one 64-bit key holds.
         self.held = max(1, 63 // self.bits)
         at, run = np.array(at, np.int64), self.length
+        #: All items' words, an item's first one, and its number of words, to follow a passage to its end.
+        self.tokens, self.sizes = tokens, np.fromiter(map(len, texts), np.int64, len(texts))
+        self.begins = np.cumsum(self.sizes + window) - self.sizes - window
         self.low, self.high = self.keys(tokens, at, run, 0), self.keys(tokens, at, run, (1 << self.bits) - 1)
         self.least = int(self.length.min()) if len(at) else 0
 
@@ -84,35 +86,76 @@ def _search(keys: list[np.ndarray], sought: list[np.ndarray], or_equal: bool) ->
     return low
 
 
-def find(texts: list[bytes | None], benchmark: Benchmark) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Number of words of each text, and the places where benchmark suffixes occur in the shard.
+def _within(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each range's number and the numbers in it, one after another."""
+    times = high - low
+    return np.repeat(np.arange(len(low)), times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
+class Shard:
+    """The texts of a shard as one row of words, and where benchmark suffixes occur in it.
 
-    The places come as four arrays: text, word in the text, suffix, and its
-    number of matching words.
+    Equal suffixes have the same range of the suffix array, and different ones of the
+    same length share no place. So each place is looked at once for each length, however
+    often a text or an item repeats itself.
     """
-    get = benchmark.vocabulary.get
-    known = [np.fromiter(map(get, w, repeat(0)), np.int64, len(w)) for w in map(words, texts)]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    none = [np.empty(0, np.int64)] * 4
-    if not len(benchmark.item) or not sizes.sum():
-        return sizes, none
-    end = np.zeros(1, np.int64)
-    tokens = np.concatenate([x for doc in known for x in (doc, end)])
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    gaps = np.where(tokens == 0, np.arange(len(tokens)), len(tokens))
-    run = np.minimum.accumulate(gaps[::-1])[::-1] - np.arange(len(tokens))
-    places = np.flatnonzero(run >= benchmark.least)
-    if not len(places):
-        return sizes, none
-    keys = benchmark.keys(tokens, places, run[places], 0)
-    order = np.lexsort(keys[::-1])
-    suffixes, keys = places[order], [key[order] for key in keys]
-    low, high = _search(keys, benchmark.low, False), _search(keys, benchmark.high, True)
-    times = high - low
-    suffix = np.repeat(np.arange(len(times)), times)
-    at = suffixes[np.repeat(low, times) + np.arange(len(suffix)) - np.repeat(np.cumsum(times) - times, times)]
-    doc = np.searchsorted(begins, at, "right") - 1
-    return sizes, [doc, at - begins[doc], suffix, benchmark.length[suffix]]
+
+    def __init__(self, texts: list[bytes | None], benchmark: Benchmark):
+        get, self.benchmark = benchmark.vocabulary.get, benchmark
+        known = [np.fromiter(map(get, w, repeat(0)), np.int64, len(w)) for w in map(words, texts)]
+        self.sizes = np.fromiter(map(len, known), np.int64, len(known))
+        end = np.zeros(1, np.int64)
+        self.tokens = np.concatenate([x for doc in known for x in (doc, end)] or [end])
+        self.begins = np.cumsum(self.sizes + 1) - self.sizes - 1
+        gaps = np.where(self.tokens == 0, np.arange(len(self.tokens)), len(self.tokens))
+        run = np.minimum.accumulate(gaps[::-1])[::-1] - np.arange(len(self.tokens))
+        places = np.flatnonzero(run >= max(benchmark.least, 1)) if len(benchmark.item) else end[:0]
+        keys = benchmark.keys(self.tokens, places, run[places], 0)
+        order = np.lexsort(keys[::-1])
+        self.suffixes, keys = places[order], [key[order] for key in keys]
+        self.low, self.high = _search(keys, benchmark.low, False), _search(keys, benchmark.high, True)
+        self.found = np.flatnonzero(self.low < self.high)
+
+    def covered(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places where any benchmark suffix occurs, in order, and the length of the longest one there."""
+        length = np.zeros(len(self.suffixes), np.int64)
+        for size in np.unique(self.benchmark.length[self.found]):
+            at = self.found[self.benchmark.length[self.found] == size]
+            edges = np.bincount(self.low[at], minlength=len(length) + 1) - np.bincount(self.high[at], minlength=len(length) + 1)
+            length[np.cumsum(edges)[:-1] > 0] = size
+        order = np.argsort(self.suffixes)
+        order = order[length[order] > 0]
+        return self.suffixes[order], length[order]
+
+    def shared(self) -> Iterator[tuple[int, int, int, int, int]]:
+        """Passages that a text shares with an item: text, item, both starts, and the number of words."""
+        benchmark, found = self.benchmark, self.found
+        # A suffix that an item repeats counts once, and so does a place that a text repeats.
+        _, once = np.unique(np.stack((benchmark.item[found], self.low[found], self.high[found])), axis=1, return_index=True)
+        found = found[once]
+        ranges, of_suffix = np.unique(np.stack((self.low[found], self.high[found])), axis=1, return_inverse=True)
+        number, at = _within(*ranges)
+        at = self.suffixes[at]
+        doc = np.searchsorted(self.begins, at, "right") - 1
+        order = np.lexsort((at, doc, number))
+        number, doc, at = number[order], doc[order], at[order]
+        first = np.flatnonzero((np.diff(number, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
+        number, doc, at = number[first], doc[first], at[first]
+        of_suffix = of_suffix.reshape(-1)
+        suffix, place = _within(np.searchsorted(number, of_suffix), np.searchsorted(number, of_suffix, "right"))
+        suffix, doc, at = found[suffix], doc[place], at[place]
+        item, start = benchmark.item[suffix], benchmark.start[suffix]
+        order = np.lexsort((at, at - start, item, doc))
+        before = None
+        for d, i, a, b, n in zip(*(x[order].tolist() for x in (doc, item, at, start, benchmark.length[suffix]))):
+            line = d, i, a - b
+            if before == line and a < stop:
+                continue
+            left, right = self.tokens[a + n :], benchmark.tokens[benchmark.begins[i] + b + n : benchmark.begins[i] + benchmark.sizes[i]]
+            if len(right) and left[0] == right[0]:
+                n += int(np.append(left[: len(right)] != right[: len(left)], True).argmax())
+            before, stop = line, a + n
+            yield d, i, a - int(self.begins[d]), b, n
 
 
 def _joined(group: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,20 +171,16 @@ def _joined(group: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[n
 
 
 def _search_texts(texts: list[bytes | None], before: list, benchmark: Benchmark) -> Iterator[dict]:
-    sizes, (doc, at, suffix, length) = find(texts, benchmark)
-    spans, matches = {}, {}
-    if len(doc):
-        order = np.lexsort((at, doc))
-        first, start, stop = _joined(doc[order], at[order], length[order])
-        for d, a, b in zip(doc[order][first].tolist(), start.tolist(), stop.tolist()):
+    shard, spans, matches = Shard(texts, benchmark), {}, {}
+    sizes = shard.sizes
+    if len(shard.found):
+        at, length = shard.covered()
+        doc = np.searchsorted(shard.begins, at, "right") - 1
+        first, start, stop = _joined(doc, at - shard.begins[doc], length)
+        for d, a, b in zip(doc[first].tolist(), start.tolist(), stop.tolist()):
             spans.setdefault(d, []).append({"start": a, "stop": b})
-        item, offset = benchmark.item[suffix], at - benchmark.start[suffix]
-        order = np.lexsort((at, offset, item, doc))
-        line = np.cumsum(np.any([np.diff(x[order], prepend=-1) != 0 for x in (doc, item, offset)], axis=0))
-        first, start, stop = _joined(line, at[order], length[order])
-        for i, a, b in zip(order[first].tolist(), start.tolist(), stop.tolist()):
-            found = {"item": benchmark.names[item[i]], "item_start": a - int(offset[i]), "doc_start": a, "words": b - a}
-            matches.setdefault(int(doc[i]), []).append(found)
+        for d, i, a, b, n in shard.shared():
+            matches.setdefault(d, []).append({"item": benchmark.names[i], "item_start": b, "doc_start": a, "words": n})
     for i, (size, old) in enumerate(zip(sizes.tolist(), before)):
         all_spans = spans.get(i, [])
         if old and old["spans"]:
@@ -159,8 +198,9 @@ def overlap(text: str | Column, benchmark: DataFrame, id: str = "item_id", item_
     Words are runs of ASCII letters and digits and of non-ASCII characters,
     with A-Z lower-cased. A passage counts from ``window`` words on, or from the
     whole item where that is shorter. Fields: ``n_words``; ``spans``, the word
-    ranges of the text inside any such passage; ``matches``, the longest common
-    passages with the item's id as text, both starts and their length. Null
+    ranges of the text inside any such passage; ``matches``, the common passages of
+    text and item with the item's id as text, both starts and their length (a passage
+    that either of them repeats, where it first stands). Null
     texts have no words; items without words match nothing; an item without an
     id has the empty id; repeated items are reported under their common id.
     """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -165,3 +166,15 @@ def test_benchmark_passages(spark, monkeypatch):
             assert got[doc_id] == (len(own), len(hit), names)
     clean = decontaminate.decontaminate(table, benchmark, window=4)
     assert clean.columns == table.columns and {r.doc_id for r in clean.collect()} == {d for d, x in got.items() if not x[1]}
+
+
+def test_texts_and_items_that_repeat_a_word_take_little_memory():
+    benchmark = decontaminate.Benchmark([("a", b"x " * 100), ("b", b"q w e r t y u i o p a s"), ("c", b"x y")], 10)
+    tracemalloc.start()
+    found = list(decontaminate._search_texts([b"x " * 300_000, b"1 q w e r t y u i o p a 2", b"x y x y"], [None] * 3, benchmark))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
+    assert found[0] == {"n_words": 300_000, "spans": [{"start": 0, "stop": 300_000}], "matches": [{"item": "a", "item_start": 0, "doc_start": 0, "words": 100}]}
+    assert found[1]["matches"] == [{"item": "b", "item_start": 0, "doc_start": 1, "words": 11}] and found[1]["spans"] == [{"start": 1, "stop": 12}]
+    assert found[2]["spans"] == [{"start": 0, "stop": 4}] and found[2]["matches"] == [{"item": "c", "item_start": 0, "doc_start": 0, "words": 2}]
