@@ -9,6 +9,7 @@ from heatwindow.operators.audit import (
     reconcile_topic_results,
     reject_counts,
 )
+from heatwindow.operators.backlog import queue_read_rate_report
 from heatwindow.operators.decode import (
     decode_messages,
     decode_records,
@@ -48,6 +49,7 @@ __all__ = [
     "prefix_max",
     "queue_max_corrections",
     "queue_outages",
+    "queue_read_rate_report",
     "queue_rejects",
     "read_results",
     "reconcile_queue_results",

@@ -470,6 +470,24 @@ SELECT delay_s, coalesce(sum(n_lost), 0)::BIGINT AS n_lost, count(*) FILTER (n_l
 FROM delays LEFT JOIN per_window USING (delay_s) GROUP BY delay_s
 """
 
+# Every second at every rate; what a second leaves waiting is its running sum above the lowest one so far.
+QUEUE_READ_RATE_REPORT_SQL = f"""
+WITH messages AS (SELECT DISTINCT seq, arrival_ts, body_type FROM queue_messages WHERE address = 'temperature'),
+arrivals AS (
+    SELECT epoch_us(date_trunc('second', arrival_ts)) // {SECOND} AS second, count(*) AS n
+    FROM messages WHERE body_type IS DISTINCT FROM 'heartbeat' GROUP BY second
+),
+rates AS (SELECT unnest(range(1, max(n) + 1)) AS rate FROM arrivals),
+seconds AS (SELECT unnest(range(min(second), max(second) + 1)) AS second FROM arrivals),
+sums AS (
+    SELECT rate, second, sum(coalesce(n, 0) - rate) OVER (PARTITION BY rate ORDER BY second) AS total
+    FROM rates, seconds LEFT JOIN arrivals USING (second)
+),
+queue AS (SELECT rate, second, total - least(0, min(total) OVER (PARTITION BY rate ORDER BY second)) AS waiting FROM sums)
+SELECT rate, max(waiting)::BIGINT AS max_waiting, count(*) FILTER (waiting > 0) AS n_seconds, arg_max(waiting, second)::BIGINT AS end_waiting
+FROM queue GROUP BY rate
+"""
+
 _DUE = f"windows AS ({window_max_sql(TUMBLING_STARTS, FIVE_SECONDS)}), due AS (SELECT * FROM windows WHERE window_end <= {_LAST_ARRIVAL})"
 
 QUEUE_MAX_CORRECTIONS_SQL = f"""

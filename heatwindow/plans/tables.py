@@ -300,6 +300,11 @@ def watermark_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.watermark_delay_report(_queue_readings(spark, folder))
 
 
+def queue_read_rate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the 'temperature' queue fills when the job reads at most so many messages a second."""
+    return ops.queue_read_rate_report(_queue(spark, folder))
+
+
 def queue_max_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The maxima that consumers of 'max' never got or got wrong, written as messages for that address."""
     corrections = ops.queue_max_corrections(_published_messages(spark, folder, distinct=False), _queue_readings(spark, folder))

@@ -47,6 +47,7 @@ BATCH_QUERIES = [
     "sensor_daily_report",
     "sensor_hourly_means",
     "watermark_delay_report",
+    "queue_read_rate_report",
     "queue_max_corrections",
     "result_latency_report",
 ]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pytest
 
 from heatwindow import operators as ops
 from tests.builders import BASE, at, published_frame, queue_frame, seconds, topic_frame
@@ -75,3 +78,25 @@ def test_latency_of_results_per_hour(spark):
     results = [(i, 5.0 * start + 5 + late, "data", None, b"20", 5 * start) for i, (start, late) in enumerate([(0, 2), (0, 1), (1, -0.0005), (2, 9), (40, 1)])]
     row = ops.result_latency_report(published_frame(spark, results), queue).first()
     assert tuple(row) == (BASE.replace(tzinfo=None), 5, 3, 2, 1000, 9000, 9000) and row.hour_start == dt.datetime(2026, 3, 2)
+
+
+@pytest.mark.parametrize("span", [1, 7, 64, 1 << 14])
+def test_the_queue_played_second_by_second(spark, span):
+    rng = random.Random(span)
+    bursts = [(rng.randrange(300), rng.randrange(1, 25)) for _ in range(25)] + [(900, 3)]
+    arrivals = [second for second, n in bursts for _ in range(n)]
+    rows = [(i, second + rng.random() * 0.99, "data", None, b"x") for i, second in enumerate(arrivals)]
+    got = ops.queue_read_rate_report(queue_frame(spark, rows + [(10_000, 5000, "heartbeat", None, None)]), span=span).orderBy("rate").collect()
+    want, rate, most = [], 0, 1
+    while most:
+        rate, waiting, lefts = rate + 1, 0, []
+        for second in range(min(arrivals), max(arrivals) + 1):
+            waiting = max(0, waiting + arrivals.count(second) - rate)
+            lefts.append(waiting)
+        most = max(lefts)
+        want.append((rate, most, sum(n > 0 for n in lefts), waiting))
+    assert [(r.rate, r.max_waiting, r.n_seconds, r.end_waiting) for r in got] == want
+
+
+def test_an_empty_queue_has_no_read_rates(spark):
+    assert ops.queue_read_rate_report(queue_frame(spark, [])).collect() == []
