@@ -6,20 +6,25 @@ benchmark item is looked up by binary search, which gives all places where its
 first ``window`` words stand. From there, a match is followed to its last common word.
 
 Only places where enough words in a row occur in the benchmark at all enter a
-suffix array, since no other place can match. The benchmark is sent to the
-executors in blocks of at most ``BLOCK_BYTES``, each compared with all shards.
+suffix array, since no other place can match. The benchmark is written to shared
+storage in blocks of about ``BLOCK_BYTES``, which the executors read; each is
+compared with all shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatwindow.llm.storage import file_system, new_folder
+
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 8 << 20
 #: Lower-cases A-Z and turns every other ASCII character but digits and a-z into a space.
@@ -207,17 +212,26 @@ def overlap(text: str | Column, benchmark: DataFrame, id: str = "item_id", item_
     items = benchmark.select(F.coalesce(F.col(id).cast("string"), F.lit("")).alias("id"), F.encode(item_text, "UTF-8").alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    found = F.lit(None).cast(FOUND)
+    found, folder = F.lit(None).cast(FOUND), new_folder(benchmark.sparkSession, "benchmark")
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        found = _against([(row.id, bytes(row.text)) for row in rows], window)(text, found)
+        path = f"{folder}/{block}"
+        items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).write.parquet(path)
+        found = _against(path, window)(text, found)
     return found
 
 
-def _against(items: list[tuple[str, bytes]], window: int):
+@lru_cache(maxsize=1)
+def _index(path: str, window: int) -> Benchmark:
+    """The index of a block, kept for the next tasks of a worker."""
+    files, path = file_system(path)
+    items = pq.read_table(path, filesystem=files)
+    return Benchmark(list(zip(items["id"].to_pylist(), items["text"].to_pylist())), window)
+
+
+def _against(path: str, window: int):
     @F.arrow_udf(FOUND)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        index = Benchmark(items, window)
+        index = _index(path, window)
         kind = pa.struct([
             ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
             ("matches", pa.list_(pa.struct([("item", pa.string()), ("item_start", pa.int64()), ("doc_start", pa.int64()), ("words", pa.int64())]))),

@@ -109,6 +109,34 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     assert all(r.blocked_by == r.capture.site and r.blocked == (r.capture.site is not None) for r in got)
 
 
+def test_captures_of_a_busy_site_against_a_plain_search(spark):
+    # Most captures are of one folder, and its list entries come and go.
+    rng = random.Random(8)
+    day = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randrange(60))
+    sites = ["big.org/a/"] * 6 + ["www.big.org/a/b/", "c.net/", "d.c.net/x/"]
+    captures = [(i, f"https://{rng.choice(sites)}{rng.randrange(99)}", day()) for i in range(600)]
+    captures += captures[:50]
+    patterns = ["big.org", "big.org/a/", "www.big.org/a/b/", "c.net", "org", "c.net/x/"]
+    changes = list({(p, at): (p, rng.random() < 0.6, at) for p, at in ((rng.choice(patterns), day()) for _ in range(60))}.values())
+
+    def blocked_by(url, at):
+        host, _, path = url.removeprefix("https://").partition("/")
+        found = []
+        for pattern in patterns:
+            domain, _, folder = pattern.partition("/")
+            state = [listed for p, listed, changed in sorted(changes, key=lambda c: c[2]) if p == pattern and changed <= at]
+            if f".{host}".endswith(f".{domain}") and path.startswith(folder) and state and state[-1]:
+                found.append(pattern)
+        return max(found, key=len, default=None)
+
+    got = url_lists.judge_captures(
+        spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "pattern string, listed boolean, changed_at timestamp"),
+    ).collect()
+    assert sorted((r.capture.page_id, r.blocked_by or "") for r in got) == sorted((i, blocked_by(url, at) or "") for i, url, at in captures)
+    assert {r.blocked for r in got} == {True, False}
+
+
 def test_each_speaker_gets_the_dialogue(spark):
     # A dialogue made up for the test.
     turns = [(1, "ann", 0, "x <|end|>"), (1, "bob", 1, "yo"), (1, "ann", 2, None), (1, None, 3, "z"), (1, "system", -1, "rules"), (None, "ann", 1, "q")]
