@@ -4,8 +4,8 @@ Counting rules reject documents with too few words or too much repetition.
 Documents that pass them are compared with reference histograms of languages:
 how their characters fall into classes, and how often the language's commonest
 words occur. Text whose Jensen-Shannon distance to every reference is large
-isn't running text: symbol noise, shouting, word lists. Short texts vary too
-much to be judged so, hence the minimum lengths.
+isn't running text: symbol noise, shouting, word lists. Short texts vary more,
+so their limits are wider, and the shortest aren't judged so.
 
 A corpus in other languages needs references for them.
 """
@@ -19,9 +19,10 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED = 20
-#: Divergences are judged from this many words on, and reject above the limit.
-CHARACTERS_FROM, CHARACTERS_LIMIT = 60, 0.1
-WORDS_FROM, WORDS_LIMIT = 120, 0.08
+#: Divergences reject above a limit. Pairs of a text's number of words and the limit: texts
+#: with fewer than the first aren't judged, from the second on the limit stays as it is.
+CHARACTER_LIMITS = (20, 0.2), (60, 0.1)
+WORD_LIMITS = (60, 0.115), (150, 0.08)
 
 #: Classes of visible characters as patterns of what isn't in them; the rest is a class too.
 CLASSES = {"lower": "[^\\p{Ll}]+", "upper": "[^\\p{Lu}]+", "digit": "[^0-9]+", "symbol": "[^#*$%&|<>]+", "punctuation": "[^.,;:!?'\"()-]+"}
@@ -29,12 +30,13 @@ CLASSES = {"lower": "[^\\p{Ll}]+", "upper": "[^\\p{Lu}]+", "digit": "[^0-9]+", "
 #: Shares of the classes in running text, in the order above.
 CHARACTERS = {"en": (0.954, 0.017, 0.001, 0.0, 0.028), "de": (0.958, 0.015, 0.001, 0.0, 0.026), "fr": (0.953, 0.017, 0.001, 0.0, 0.029), "es": (0.955, 0.016, 0.001, 0.0, 0.028)}
 
-#: The commonest words of each language and their shares among all words.
+#: The commonest words of each language and their shares among all words: English as counted in
+#: the Brown Corpus, Spanish in the CREA of the Real Academia Española; German and French are estimates.
 COMMON_WORDS = {
-    "en": {"the": 0.055, "of": 0.029, "and": 0.023, "to": 0.017, "a": 0.014, "in": 0.012, "is": 0.010, "that": 0.009, "it": 0.008, "for": 0.008, "was": 0.007, "on": 0.006, "with": 0.006, "as": 0.005, "be": 0.005, "by": 0.005},
+    "en": {"the": 0.069, "of": 0.036, "and": 0.028, "to": 0.026, "a": 0.023, "in": 0.021, "that": 0.010, "is": 0.010, "was": 0.010, "he": 0.009, "for": 0.009, "it": 0.009, "with": 0.007, "as": 0.007, "his": 0.007, "on": 0.007},
     "de": {"der": 0.055, "die": 0.029, "und": 0.023, "in": 0.017, "den": 0.014, "von": 0.012, "zu": 0.010, "das": 0.009, "mit": 0.008, "sich": 0.008, "des": 0.007, "auf": 0.006, "für": 0.006, "ist": 0.005, "im": 0.005, "dem": 0.005},
     "fr": {"de": 0.055, "la": 0.030, "le": 0.022, "et": 0.017, "les": 0.014, "des": 0.012, "en": 0.011, "un": 0.009, "du": 0.008, "une": 0.007, "que": 0.007, "pour": 0.006, "est": 0.006, "dans": 0.005, "qui": 0.005, "par": 0.005},
-    "es": {"de": 0.055, "la": 0.029, "que": 0.022, "el": 0.016, "en": 0.014, "y": 0.011, "los": 0.010, "se": 0.009, "las": 0.009, "del": 0.008, "un": 0.007, "por": 0.007, "con": 0.006, "no": 0.005, "una": 0.005, "su": 0.005},
+    "es": {"de": 0.066, "la": 0.041, "que": 0.031, "el": 0.030, "en": 0.028, "y": 0.027, "a": 0.021, "los": 0.017, "se": 0.013, "del": 0.012, "las": 0.011, "un": 0.011, "por": 0.010, "con": 0.010, "no": 0.010, "una": 0.009},
 }
 
 
@@ -47,6 +49,13 @@ def divergence(shares: Column, reference: list[float]) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda s, x: s + x)
 
 
+def beyond(value: Column, limits: tuple[tuple[int, float], tuple[int, float]]) -> Column:
+    """Whether a divergence is above the limit for ``n_words``, which falls with their inverse between the two lengths."""
+    (shortest, widest), (full, limit) = limits
+    wider = (widest - limit) / (1 / shortest - 1 / full)
+    return (F.col("n_words") >= shortest) & (value > limit + wider * F.greatest(F.lit(0.0), 1 / F.col("n_words") - 1 / full))
+
+
 def repeated_words(windows: Column) -> Column:
     """Number of words inside windows that occur twice or more.
 
@@ -101,11 +110,10 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
         "word_divergence": F.least(*(divergence(F.col(f"words_{lang}"), list(words.values())) for lang, words in COMMON_WORDS.items())),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
     })
-    strange = (F.col("n_words") >= CHARACTERS_FROM) & (F.col("character_divergence") > CHARACTERS_LIMIT)
-    listed = (F.col("n_words") >= WORDS_FROM) & (F.col("word_divergence") > WORDS_LIMIT)
+    strange = beyond(F.col("character_divergence"), CHARACTER_LIMITS) | beyond(F.col("word_divergence"), WORD_LIMITS)
     measures = F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_divergence", "word_divergence", "base_failed",
-        (~F.col("base_failed") & ~strange & ~listed).alias("kept"),
+        (~F.col("base_failed") & ~strange).alias("kept"),
     )
     # Filters aren't moved below a generator, into the measures, which they would multiply.
     return rows.select("doc", F.inline(F.array(measures)))

@@ -96,6 +96,15 @@ def test_quality_measures(spark, odd):
         assert not (r.base_failed and r.kept)
 
 
+def test_short_texts_have_wider_limits(spark):
+    # Texts made up for the test: running text and lists of symbols, in several lengths.
+    prose = "the cat of the house sat on a mat and it looked to the door that was open in the evening with his friend as he slept".split()
+    noise = [f"${i}|{i * 7919}#" for i in range(400)]
+    rows = [(n, kind, " ".join((words * 20)[:n])) for kind, words in (("prose", prose), ("noise", noise)) for n in (12, 19, 20, 24, 60, 400) if kind == "noise" or n <= len(prose)]
+    kept = {(r.doc.kind, r.n_words): r.kept for r in quality.judge(spark.createDataFrame(rows, "n int, kind string, text string")).collect()}
+    assert all(verdict == (kind == "prose" or n < 20) for (kind, n), verdict in kept.items()) and len(kept) == len(rows)
+
+
 def test_quality_rules_keep_labelled_good_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
