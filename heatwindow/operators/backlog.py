@@ -60,7 +60,7 @@ def queue_read_rate_report(messages: DataFrame, span: int = DEFAULT_SPAN) -> Dat
     One row per whole rate from 1 to the smallest that never leaves a message waiting:
     ``max_waiting``, the most that any second leaves; ``n_seconds``, the seconds that leave
     any; ``end_waiting``, what the last second leaves. Heartbeats don't count, unusable
-    messages do. No messages give no rows.
+    messages do, and those without an arrival time don't. No messages give no rows.
 
     A second's queue depends on the one before, so time is cut into chunks of ``span``
     seconds. Each is played from an empty queue first; what it leaves then and the
@@ -70,9 +70,11 @@ def queue_read_rate_report(messages: DataFrame, span: int = DEFAULT_SPAN) -> Dat
     arrivals = messages.where(~F.col("body_type").eqNullSafe("heartbeat")).groupBy(second.alias("second")).agg(F.count(F.lit(1)).alias("n"))
     filled = arrivals.groupBy(chunk_of("second", span).alias("chunk")).agg(
         F.collect_list(F.struct(F.pmod("second", F.lit(span)).alias("at"), "n")).alias("arrivals"), F.sum("n").alias("total")
-    )
+    ).where("chunk IS NOT NULL")
     # Chunks without messages count too, while the queue is still emptying.
-    ends = filled.agg(F.min("chunk").alias("first"), F.max("chunk").alias("last")).where("first IS NOT NULL")
+    # With all columns in use, the range comes from the same shuffled rows as the chunks, not from a second scan.
+    taken = F.when((F.col("total") > 0) & (F.size("arrivals") > 0), F.col("chunk"))
+    ends = filled.agg(F.min(taken).alias("first"), F.max(taken).alias("last")).where("first IS NOT NULL")
     every = ends.select(F.explode(F.sequence("first", "last")).alias("chunk"), (F.col("chunk") == F.col("last")).alias("is_last"))
     none = F.array().cast("array<bigint>")
     chunks = every.join(filled, "chunk", "left").select(

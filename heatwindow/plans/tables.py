@@ -302,7 +302,8 @@ def watermark_delay_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_read_rate_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far the 'temperature' queue fills when the job reads at most so many messages a second."""
-    return ops.queue_read_rate_report(_queue(spark, folder))
+    messages = _queue(spark, folder, distinct=False).select("seq", "arrival_ts", "body_type").distinct()
+    return ops.queue_read_rate_report(messages)
 
 
 def queue_max_corrections(spark: SparkSession, folder: str) -> DataFrame:
