@@ -81,12 +81,14 @@ def prefix_max(
     if one_pass:
         # The join below would filter one of its sides by these, and two different sides share no exchange.
         framed = framed.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    # Shuffled before the window's own columns are added: they repeat what the rows hold.
+    framed = framed.repartition(*keys)
     scanned = framed.withColumn(local, F.max(value).over(within.rowsBetween(Window.unboundedPreceding, upper)))
     if one_pass:
         last = scanned.withColumn(copy, F.lead(F.lit(1)).over(within)).where(F.col(copy).isNull())
         maxima = last.select(*keys, (F.greatest(F.col(local), value) if exclusive else F.col(local)).alias(chunk_max))
     else:
-        maxima = framed.groupBy(*keys).agg(F.max(value).alias(chunk_max))
+        maxima = frame.withColumn(chunk, chunk_of(position, span)).groupBy(*keys).agg(F.max(value).alias(chunk_max))
     if copies:
         same = F.lag(F.struct(*copies)).over(within) == F.struct(*copies)
         scanned = scanned.withColumn(copy, F.coalesce(same, F.lit(False)))

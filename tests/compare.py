@@ -64,3 +64,15 @@ def assert_same_rows(frame, folder: str, sql: str) -> None:
         raise AssertionError(
             f"{len(got)} rows from Spark, {len(want)} from SQL\nonly in Spark: {extra}\nonly in SQL: {missing}"
         )
+
+
+def plan_of(frame, capsys) -> str:
+    """The physical plan of ``frame``, as ``explain`` prints it."""
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def shuffled(frame, capsys) -> str:
+    """The part of the plan below its last shuffle."""
+    return plan_of(frame, capsys).rpartition("Exchange")[2]

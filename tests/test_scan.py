@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatwindow.operators.scan import prefix_max
+from tests.compare import plan_of
 
 
 def _rows(seed: int, n: int = 400):
@@ -75,3 +76,13 @@ def test_prefix_max_without_groups(spark):
         want[seq] = best
         best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_one_pass_shuffles_the_rows_once(spark, capsys):
+    rows = spark.createDataFrame(_rows(1), "g string, part int, seq long, v int, text string")
+    scanned = prefix_max(rows, F.struct("v", "seq", "part", "text"), by=["g"], order=["seq", "part"], position="seq", copies=["seq", "part"], one_pass=True)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "ReusedExchange" in plan_of(scanned, capsys)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
