@@ -280,3 +280,17 @@ def test_a_streamed_log_is_remembered_as_ranges(spark, scratch):
     query.awaitTermination()
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(120))
     assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def _jobs(spark, query) -> int:
+    """How many Spark jobs a finished streaming query took."""
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+
+def test_a_micro_batch_of_the_changelog_takes_few_jobs(spark, scratch):
+    for index, rows in enumerate(FILES):
+        _land(_epoch_topic(spark, rows), f"{scratch}/landing/{index}")
+    records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, files_per_trigger=1, distinct=False)
+    query = streaming.write_changelog(ops.decode_records(records), f"{scratch}/ck", f"{scratch}/out", trigger=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert _jobs(spark, query) <= 13 * len(FILES)
