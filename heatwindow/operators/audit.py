@@ -16,7 +16,7 @@ from heatwindow.functions.text import strict_int
 from heatwindow.functions.time import floor_time, window_bounds
 from heatwindow.operators.decode import HEARTBEAT, _decoded_messages, decode_records
 from heatwindow.operators.encode import decoded_windowed_records, encode_messages, read_results
-from heatwindow.operators.scan import prefix_max
+from heatwindow.operators.scan import prefix_max, without_copies
 from heatwindow.operators.window_max import window_max
 from heatwindow.schemas import OK
 
@@ -178,8 +178,7 @@ def reject_counts(queue_messages: DataFrame, topic_records: DataFrame) -> DataFr
     )
     topic = decode_records(topic_records).select(F.lit("topic").alias("source"), hour, "status", "part", "seq")
     return (
-        queue.unionByName(topic)
-        .distinct()
+        without_copies(queue.unionByName(topic), "seq", "source", "part")
         .groupBy("source", "hour_start", "status")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 # Consecutive positions per chunk: with P topic partitions a chunk holds at most
 # DEFAULT_SPAN * P rows of one group, and the carry table one row per chunk.
 DEFAULT_SPAN = 1 << 12
+# Tasks that look for copies, for each task that reads the log.
+SHARES = 16
 
 
 def chunk_of(position: str, span: int) -> Column:
@@ -39,6 +41,18 @@ def chunk_of(position: str, span: int) -> Column:
     return F.expr(f"(`{position}` - pmod(`{position}`, {span})) div {span}")
 
 
+def without_copies(log: DataFrame, position: str, *by: str, span: int = DEFAULT_SPAN) -> DataFrame:
+    """``log``, as it is read, without repeated rows, which have the same ``position`` (and ``by``).
+
+    Rows are brought together by chunks of positions first. A plain ``distinct`` would
+    look for copies before its shuffle too, and hold all rows of the part that a task
+    reads to find hardly any. ``SHARES`` tasks look through what one task reads, so
+    that none holds more rows when the log grows.
+    """
+    chunked = log.withColumn("_chunk", chunk_of(position, span))
+    return chunked.repartition(SHARES * max(1, log.rdd.getNumPartitions()), *by, "_chunk").distinct().drop("_chunk")
+
+
 def prefix_max(
     frame: DataFrame,
     value: Column,

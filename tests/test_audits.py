@@ -5,6 +5,7 @@ from __future__ import annotations
 from heatwindow import operators as ops
 from heatwindow.schemas import TOPIC_RECORD
 from tests.builders import at, published_frame, queue_frame, seconds
+from tests.compare import shuffled
 
 
 def test_queue_verdicts(spark):
@@ -71,3 +72,10 @@ def test_regressions_are_updates_below_an_earlier_maximum(spark):
     )
     got = [(r.seq, r.previous_max, r.value) for r in ops.changelog_regressions(updates, span_micros=2_000_000).orderBy("seq").collect()]
     assert got == [(3, 24, 23), (5, 24, 22)]
+
+
+def test_reject_counts_hold_no_log_before_the_shuffle(spark, capsys):
+    queue = queue_frame(spark, [(0, 1, "value", "21", None), (0, 1, "value", "21", None), (1, 6, "value", "x", None)])
+    counts = ops.reject_counts(queue, spark.createDataFrame([], TOPIC_RECORD))
+    assert "Aggregate" not in shuffled(counts, capsys)
+    assert sorted((r.status, r.n) for r in counts.collect()) == [("malformed", 1), ("ok", 1)]
