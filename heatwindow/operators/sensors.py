@@ -52,7 +52,8 @@ def sensor_stem(key: Column) -> Column:
 
 def with_sensor(readings: DataFrame, name=sensor_name) -> DataFrame:
     """``readings`` with a key, and the ``sensor`` that it names."""
-    keys = readings.where(F.col("key").rlike(BEYOND_ASCII)).select("key").distinct()
+    # Characters beyond ASCII take more than one byte.
+    keys = readings.where(F.octet_length("key") > F.char_length("key")).select("key").distinct()
     forms = keys.select(F.col("key").alias("_key"), composed("key").alias("_composed"))
     if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
         forms = F.broadcast(forms)

@@ -16,7 +16,8 @@ from heatwindow.schemas import OK
 from heatwindow.streaming.state import StateTable, refuse_used_destination
 
 GROUP = ["part", "sensor"]
-LATEST = ["seq", "us", "state"]
+# In this order the greatest reading so far is the last one taken: a reading is taken if none before it is newer.
+LATEST = ["us", "seq", "state"]
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -38,18 +39,20 @@ def write_alarms(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = F.when(F.col("temperature") < low, "low").when(F.col("temperature") > high, "high").otherwise("normal")
-        rows = with_sensor(batch.where(F.col("status") == OK), sensor_stem).select(*GROUP, "seq", "ts", "temperature", F.unix_micros("ts").alias("us"), state.alias("state"))
-        last = _latest(known.before(batch.sparkSession, batch_id)).select(*GROUP, F.struct(*LATEST).alias("last"))
-        rows = rows.join(last, GROUP, "left").where("last IS NULL OR seq > last.seq")
-        options = {"by": GROUP, "order": ["seq"], "position": "seq", "spans": (span,), "exclusive": True}
-        timed = prefix_max(rows, F.col("us"), copies=["seq"], name="before", **options)
-        taken = timed.where(F.coalesce(F.col("us") >= F.greatest("before", "last.us"), F.lit(True)))
-        compared = prefix_max(taken, F.struct("seq", "state"), name="previous", **options)
-        compared = compared.withColumn("previous_state", F.coalesce("previous.state", "last.state", F.lit("normal"))).persist()
-        alarms = compared.where("state <> previous_state").select("part", "seq", "sensor", "ts", "temperature", "previous_state", "state")
+        rows = with_sensor(batch, sensor_stem).where(F.col("status") == OK)
+        rows = rows.select(*GROUP, F.unix_micros("ts").alias("us"), "seq", state.alias("state"), "temperature")
+        scanned = prefix_max(
+            rows, F.struct(*LATEST, "temperature"), by=GROUP, order=["seq"], position="seq", spans=(span,), exclusive=True, copies=["seq"], one_pass=True, name="before"
+        )
+        last = _latest(known.before(batch.sparkSession, batch_id)).select(*GROUP, F.struct(*LATEST, F.lit(None).cast("int").alias("temperature")).alias("last"))
+        compared = scanned.join(last, GROUP, "left").where("last IS NULL OR seq > last.seq").withColumn("previous", F.greatest("before", "last"))
+        taken = compared.where("previous IS NULL OR us >= previous.us").select(
+            *GROUP, *LATEST, "temperature", F.coalesce("previous.state", F.lit("normal")).alias("previous_state")
+        ).persist()
+        alarms = taken.where("state <> previous_state").select("part", "seq", "sensor", F.timestamp_micros("us").alias("ts"), "temperature", "previous_state", "state")
         alarms.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-        known.add(_latest(compared), batch_id, _latest)
-        compared.unpersist()
+        known.add(_latest(taken), batch_id, _latest)
+        taken.unpersist()
 
     writer = readings.writeStream.option("checkpointLocation", checkpoint)
     if trigger:

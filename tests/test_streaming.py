@@ -287,6 +287,14 @@ def _jobs(spark, query) -> int:
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
 
 
+def test_alarms_take_one_scan_of_the_readings(spark, scratch):
+    _land(_epoch_topic(spark, FILES[0]), f"{scratch}/landing/0")
+    records = sources.read_topic(spark, root=f"{scratch}/landing/*/*.parquet", streaming=True, distinct=False)
+    query = streaming.write_alarms(ops.decode_records(records), f"{scratch}/ck", f"{scratch}/alarms", trigger=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert _jobs(spark, query) <= 11
+
+
 def test_a_micro_batch_of_the_changelog_takes_few_jobs(spark, scratch):
     for index, rows in enumerate(FILES):
         _land(_epoch_topic(spark, rows), f"{scratch}/landing/{index}")
