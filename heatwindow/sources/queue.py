@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from heatwindow.operators.scan import without_copies
 from heatwindow.schemas import PUBLISHED_MESSAGE, QUEUE_MESSAGE, RESULT_MESSAGE_COLUMNS
 from heatwindow.sources.once import each_once
 
@@ -72,7 +73,7 @@ def _read(spark, path, schema, address, streaming, files_per_trigger, distinct)
         # A message landed twice is identical in every column, so removing
         # identical rows leaves each seq once; this hash-aggregates, where
         # dropDuplicates would sort to keep a first value of every column.
-        frame = frame.distinct()
+        frame = without_copies(frame, "seq")
     return frame
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatwindow.operators.scan import without_copies
 from heatwindow.schemas import TOPIC_RECORD
 from heatwindow.sources.once import each_once
 
@@ -55,7 +56,7 @@ def read_topic(
     if distinct and not streaming:
         # A record landed twice is identical in every column: removing identical
         # rows leaves each (partition, offset) once, with a hash aggregate.
-        frame = frame.distinct()
+        frame = without_copies(frame, "offset", "partition")
     if streaming and distinct:
         frame = each_once(frame, "offset", "partition")
     return frame

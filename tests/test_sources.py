@@ -6,6 +6,7 @@ import pytest
 
 from heatwindow import sources
 from tests.builders import queue_frame, topic_frame
+from tests.compare import shuffled
 
 
 def test_a_wrongly_typed_column_fails_the_read(spark, scratch):
@@ -23,3 +24,14 @@ def test_only_the_named_address_and_topic_are_read(spark, scratch):
     records.write.parquet(f"{scratch}/t")
     assert [r.offset for r in sources.read_topic(spark, root=f"{scratch}/t").collect()] == [0]
     assert [r.offset for r in sources.read_topic(spark, topic="kafka.max", root=f"{scratch}/t").collect()] == [1]
+
+
+def _landed_topic(spark, scratch):
+    topic_frame(spark, [(b"k", b"1", 0, 0, 0.0), (b"k", b"1", 0, 0, 0.0), (b"k", b"2", 0, 1, 1.0)]).write.parquet(f"{scratch}/t")
+    return sources.read_topic(spark, root=f"{scratch}/t")
+
+
+def test_copies_are_looked_for_after_the_shuffle_only(spark, scratch, capsys):
+    records = _landed_topic(spark, scratch)
+    assert "Aggregate" not in shuffled(records, capsys)
+    assert sorted(r.offset for r in records.collect()) == [0, 1]
