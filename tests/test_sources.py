@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from heatwindow import operators as ops
 from heatwindow import sources
 from tests.builders import queue_frame, topic_frame
 from tests.compare import shuffled
@@ -35,3 +36,8 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark, scratch, capsys):
     records = _landed_topic(spark, scratch)
     assert "Aggregate" not in shuffled(records, capsys)
     assert sorted(r.offset for r in records.collect()) == [0, 1]
+
+
+def test_decoded_records_hold_no_log_before_the_shuffle(spark, scratch, capsys):
+    records = _landed_topic(spark, scratch)
+    assert "Aggregate" not in shuffled(ops.decode_records(records), capsys)
