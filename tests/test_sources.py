@@ -41,3 +41,8 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark, scratch, capsys):
 def test_decoded_records_hold_no_log_before_the_shuffle(spark, scratch, capsys):
     records = _landed_topic(spark, scratch)
     assert "Aggregate" not in shuffled(ops.decode_records(records), capsys)
+
+
+def test_rekeyed_readings_hold_no_log_before_the_shuffle(spark, scratch, capsys):
+    records = _landed_topic(spark, scratch)
+    assert "Aggregate" not in shuffled(ops.rekey(ops.decode_records(records)), capsys)
