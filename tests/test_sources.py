@@ -46,3 +46,8 @@ def test_decoded_records_hold_no_log_before_the_shuffle(spark, scratch, capsys):
 def test_rekeyed_readings_hold_no_log_before_the_shuffle(spark, scratch, capsys):
     records = _landed_topic(spark, scratch)
     assert "Aggregate" not in shuffled(ops.rekey(ops.decode_records(records)), capsys)
+
+
+def test_the_topic_of_all_records_is_not_shuffled(spark, scratch, capsys):
+    projected = shuffled(_landed_topic(spark, scratch), capsys).splitlines()[1]
+    assert "offset#" in projected and "topic#" not in projected
