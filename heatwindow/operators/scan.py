@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 # DEFAULT_SPAN * P rows of one group, and the carry table one row per chunk.
 DEFAULT_SPAN = 1 << 12
 # Tasks that look for copies, for each task that reads the log.
-SHARES = 16
+SHARES = 3
 
 
 def chunk_of(position: str, span: int) -> Column:
@@ -44,13 +44,17 @@ def chunk_of(position: str, span: int) -> Column:
 def without_copies(log: DataFrame, position: str, *by: str, span: int = DEFAULT_SPAN) -> DataFrame:
     """``log``, as it is read, without repeated rows, which have the same ``position`` (and ``by``).
 
-    Rows are brought together by chunks of positions first. A plain ``distinct`` would
-    look for copies before its shuffle too, and hold all rows of the part that a task
-    reads to find hardly any. ``SHARES`` tasks look through what one task reads, so
-    that none holds more rows when the log grows.
+    Rows are brought together by chunks of positions and sorted there, so that copies are
+    neighbours. A ``distinct`` would hash whole rows, for several times the memory.
+
+    ``SHARES`` tasks look through what one task reads, so that none holds more rows when
+    the log grows. More of them would cost memory on the reading side: above 200, Spark's
+    shuffle sorts all that a task reads instead of writing a file for each of them.
     """
     chunked = log.withColumn("_chunk", chunk_of(position, span))
-    return chunked.repartition(SHARES * max(1, log.rdd.getNumPartitions()), *by, "_chunk").distinct().drop("_chunk")
+    dealt = chunked.repartition(SHARES * max(1, log.rdd.getNumPartitions()), *by, "_chunk")
+    same = Window.partitionBy(position, *(name for name in dealt.columns if name != position)).orderBy(position)
+    return dealt.withColumn("_copy", F.lag(F.lit(1)).over(same)).where(F.col("_copy").isNull()).drop("_chunk", "_copy")
 
 
 def prefix_max(

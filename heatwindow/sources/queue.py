@@ -71,8 +71,7 @@ def _read(spark, path, schema, address, streaming, files_per_trigger, distinct)
     frame = frame.where(F.col("address") == F.lit(address))
     if distinct and not streaming:
         # A message landed twice is identical in every column, so removing
-        # identical rows leaves each seq once; this hash-aggregates, where
-        # dropDuplicates would sort to keep a first value of every column.
+        # identical rows leaves each seq once.
         frame = without_copies(frame, "seq")
     return frame
 

@@ -55,7 +55,7 @@ def read_topic(
     frame = frame.where(F.col("topic") == F.lit(topic))
     if distinct and not streaming:
         # A record landed twice is identical in every column: removing identical
-        # rows leaves each (partition, offset) once, with a hash aggregate.
+        # rows leaves each (partition, offset) once.
         # The topic is the same in all of them, so it isn't shuffled.
         frame = without_copies(frame.drop("topic"), "offset", "partition").withColumn("topic", F.lit(topic))
         frame = frame.select(*TOPIC_RECORD.fieldNames())

@@ -6,8 +6,9 @@ import pytest
 
 from heatwindow import operators as ops
 from heatwindow import sources
+from heatwindow.operators.scan import without_copies
 from tests.builders import queue_frame, topic_frame
-from tests.compare import shuffled
+from tests.compare import plan_of, shuffled
 
 
 def test_a_wrongly_typed_column_fails_the_read(spark, scratch):
@@ -51,3 +52,14 @@ def test_rekeyed_readings_hold_no_log_before_the_shuffle(spark, scratch, capsys)
 def test_the_topic_of_all_records_is_not_shuffled(spark, scratch, capsys):
     projected = shuffled(_landed_topic(spark, scratch), capsys).splitlines()[1]
     assert "offset#" in projected and "topic#" not in projected
+
+
+def test_only_rows_that_are_equal_throughout_are_copies(spark):
+    rows = [(1, 0, "a"), (1, 0, "a"), (1, 0, "b"), (1, 1, "a"), (1, 0, None), (1, 0, None), (None, 0, "a"), (None, 0, "a"), (None, 0, "b"), (9000, 0, "a")]
+    log = spark.createDataFrame(rows, "seq long, part int, text string")
+    got = [tuple(row) for row in without_copies(log, "seq", "part").collect()]
+    assert len(got) == len(set(rows)) and set(got) == set(rows)
+
+
+def test_decoded_records_are_not_hashed_whole(spark, scratch, capsys):
+    assert "HashAggregate" not in plan_of(ops.decode_records(_landed_topic(spark, scratch)), capsys)
