@@ -63,3 +63,7 @@ def test_only_rows_that_are_equal_throughout_are_copies(spark):
 
 def test_decoded_records_are_not_hashed_whole(spark, scratch, capsys):
     assert "HashAggregate" not in plan_of(ops.decode_records(_landed_topic(spark, scratch)), capsys)
+
+
+def test_rekeyed_readings_are_not_hashed_whole(spark, scratch, capsys):
+    assert "HashAggregate" not in plan_of(ops.rekey(ops.decode_records(_landed_topic(spark, scratch))), capsys)
