@@ -31,7 +31,8 @@ class ChunkTable(dict):
         if self.size > self.limit:
             self.clear()
             self.size = 0
-        new = list(set().union(*rows).difference(self))
+        # Not difference(self), which goes through the whole table for every call.
+        new = [chunk for chunk in set().union(*rows) if chunk not in self]
         found = list(self.segment(new))
         self.update(zip(new, found))
         self.size += len(new) * self.ENTRY + sum(map(len, new)) + sum(map(len, found))

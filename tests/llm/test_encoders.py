@@ -85,3 +85,12 @@ def test_a_table_of_chunks_stays_small():
         assert made.ids([[str(i), "a"], []]) == [f"{i}a".encode(), b""]
         assert made.ids([[str(i * 1000 + j) for j in range(40)]])[0].startswith(str(i * 1000).encode())
     assert len(made) < 200
+
+
+def test_new_chunks_are_found_without_going_through_the_table():
+    class Unlisted(chunks.ChunkTable):
+        def __iter__(self):
+            raise AssertionError("the whole table was gone through")
+
+    made = Unlisted(lambda new: [x.encode() for x in new])
+    assert made.ids([["a", "b"]]) == [b"ab"] and made.ids([["b", "c"]]) == [b"bc"]
