@@ -31,8 +31,12 @@ from pyspark.sql import functions as F
 # Consecutive positions per chunk: with P topic partitions a chunk holds at most
 # DEFAULT_SPAN * P rows of one group, and the carry table one row per chunk.
 DEFAULT_SPAN = 1 << 12
-# Tasks that look for copies, for each task that reads the log.
-SHARES = 3
+# Consecutive positions that stay together while copies are looked for: few, so that all tasks get about as many rows.
+COPY_SPAN = 1 << 6
+# Tasks that look for copies, for each task that reads the log: as many as Spark's shuffle
+# writes without sorting, and for larger logs fewer.
+SHARES, LEAST_SHARES = 16, 3
+UNSORTED = 200
 
 
 def chunk_of(position: str, span: int) -> Column:
@@ -41,18 +45,21 @@ def chunk_of(position: str, span: int) -> Column:
     return F.expr(f"(`{position}` - pmod(`{position}`, {span})) div {span}")
 
 
-def without_copies(log: DataFrame, position: str, *by: str, span: int = DEFAULT_SPAN) -> DataFrame:
+def without_copies(log: DataFrame, position: str, *by: str, span: int = COPY_SPAN) -> DataFrame:
     """``log``, as it is read, without repeated rows, which have the same ``position`` (and ``by``).
 
     Rows are brought together by chunks of positions and sorted there, so that copies are
     neighbours. A ``distinct`` would hash whole rows, for several times the memory.
 
-    ``SHARES`` tasks look through what one task reads, so that none holds more rows when
-    the log grows. More of them would cost memory on the reading side: above 200, Spark's
-    shuffle sorts all that a task reads instead of writing a file for each of them.
+    ``SHARES`` tasks look through what one task reads, up to ``UNSORTED`` tasks in all. More of
+    them would cost memory on the reading side: Spark's shuffle then sorts all that a task
+    reads instead of writing a file for each of them. Logs so large that a task would hold
+    as much without that get ``LEAST_SHARES`` for each task that reads, so that none holds
+    more rows when the log grows further.
     """
     chunked = log.withColumn("_chunk", chunk_of(position, span))
-    dealt = chunked.repartition(SHARES * max(1, log.rdd.getNumPartitions()), *by, "_chunk")
+    readers = max(1, log.rdd.getNumPartitions())
+    dealt = chunked.repartition(max(min(SHARES * readers, UNSORTED), LEAST_SHARES * readers), *by, "_chunk")
     same = Window.partitionBy(position, *(name for name in dealt.columns if name != position)).orderBy(position)
     return dealt.withColumn("_copy", F.lag(F.lit(1)).over(same)).where(F.col("_copy").isNull()).drop("_chunk", "_copy")
 

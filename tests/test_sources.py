@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from heatwindow import operators as ops
 from heatwindow import sources
@@ -61,6 +62,12 @@ def test_only_rows_that_are_equal_throughout_are_copies(spark):
     assert len(got) == len(set(rows)) and set(got) == set(rows)
 
 
+def test_no_task_looks_for_copies_in_a_large_part_of_the_log(spark):
+    log = spark.range(0, 100_000, 1, 12).selectExpr("id AS seq", "id % 2 AS part")
+    held = without_copies(log, "seq", "part").groupBy(F.spark_partition_id()).count()
+    assert held.agg(F.sum("count"), F.max("count") < 2000).first() == (100_000, True)
+
+
 def test_decoded_records_are_not_hashed_whole(spark, scratch, capsys):
     assert "HashAggregate" not in plan_of(ops.decode_records(_landed_topic(spark, scratch)), capsys)
 
