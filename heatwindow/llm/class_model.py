@@ -47,10 +47,15 @@ OFTEN = 20
 ROUNDS = 8
 #: Words whose contexts are added up in one task.
 BLOCK_WORDS = 4096
+#: Contexts that a task gathers from its chunks before it counts them.
+GATHERED = 1 << 23
 END = b""
 
 CHUNKS = "chunk long, ids array<long>, held array<boolean>, sizes binary, tokens binary, n binary, endings binary, trained long, words array<struct<word:binary,n:int>>"
 COUNTED = "ids array<long>, held array<boolean>, sizes binary, tokens binary, counts binary, units binary, numbers binary, types binary, chosen binary"
+KINDS = {"sizes": "i4", "tokens": "u4", "counts": "i8", "units": "u2", "numbers": "u4", "types": "i8"}
+#: What the classes of a chunk's tokens are found by.
+CODED = ["held", "sizes", "tokens", "units", "numbers"]
 SCORES = "long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -71,17 +76,19 @@ def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while i < len(texts):
             j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + CHUNK_BYTES, "right")))
             docs = [(*(x or b"").translate(LOWER).split(), END) for x in texts.slice(i, j - i).to_pylist()]
-            words = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(docs)))}
             sizes = np.fromiter(map(len, docs), np.int32, len(docs))
-            tokens = np.fromiter(map(words.__getitem__, chain.from_iterable(docs)), np.uint32, int(sizes.sum()))
+            coded = pa.array(list(chain.from_iterable(docs)), pa.binary()).dictionary_encode()
+            words, tokens = coded.dictionary, coded.indices.to_numpy().astype(np.uint32)
+            tails = pc.binary_slice(words, -3).dictionary_encode()
+            endings = np.array([zlib.crc32(x) % ENDINGS for x in tails.dictionary.to_pylist()], np.uint16)[tails.indices.to_numpy()]
             trained = ~np.repeat(held.slice(i, j - i).to_numpy(zero_copy_only=False).astype(bool), sizes)
             n = np.bincount(tokens[trained], minlength=len(words)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([int.from_bytes(os.urandom(8), "little", signed=True)]), pa.array([ids.slice(i, j - i).to_pylist()], pa.list_(pa.int64())),
                     pa.array([held.slice(i, j - i).to_pylist()], pa.list_(pa.bool_())), pa.array([packed(sizes)]), pa.array([packed(tokens)]), pa.array([packed(n)]),
-                    pa.array([packed(np.fromiter((zlib.crc32(w[-3:]) % ENDINGS for w in words), np.uint16, len(words)))]), pa.array([n.sum()], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.StructArray.from_arrays([pa.array(list(words), pa.binary()), pa.array(n)], ["word", "n"])),
+                    pa.array([packed(endings)]), pa.array([n.sum()], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.StructArray.from_arrays([words, pa.array(n)], ["word", "n"])),
                 ],
                 ["chunk", "ids", "held", "sizes", "tokens", "n", "endings", "trained", "words"],
             )
@@ -168,12 +175,13 @@ class Model:
         return np.log10((counts + 0.1) / (self.total + 0.1 * (self.types + 1)))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Of each chunk: ids, whether held out, sizes, tokens, counts, units, numbers, types, chosen."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Of each chunk its columns: ids as they are, the others as NumPy arrays."""
     for batch in batches:
         for i in range(batch.num_rows):
-            ids, held, *rest = (column[i].as_py() for column in batch.columns)
-            yield ids, np.array(held, bool), *(unpacked(x, t) for x, t in zip(rest, ("i4", "u4", "i8", "u2", "u4", "i8", "u4")))
+            row = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+            plain = lambda name, x: x.values if name == "ids" else x.values.to_numpy(zero_copy_only=False).astype(bool)
+            yield [unpacked(x.as_py(), KINDS[name]) if name in KINDS else plain(name, x) for name, x in row.items()]
 
 
 def _before(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -213,12 +221,12 @@ def class_pairs(counted: DataFrame, units: np.ndarray, words: np.ndarray) -> np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(CLASSES * CLASSES, np.int64)
-        for _, held, sizes, tokens, _, own, numbers, *_ in _rows(batches):
+        for held, sizes, tokens, own, numbers in _rows(batches):
             value = np.where(numbers > 0, words[numbers], units[own])[tokens]
-            n += np.bincount((_before(value, sizes) * CLASSES + value)[~np.repeat(held, sizes)], minlength=len(n))
+            n += np.bincount((_before(value, sizes).astype(np.int64) * CLASSES + value)[~np.repeat(held, sizes)], minlength=len(n))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["at", "n"])
 
-    found = counted.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    found = counted.select(CODED).mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(CLASSES * CLASSES)
     n[found.column("at").to_numpy()] = found.column("n").to_numpy()
     return n.reshape(CLASSES, CLASSES)
@@ -238,38 +246,46 @@ def moved(counted: DataFrame, units: np.ndarray, words: np.ndarray, n: np.ndarra
     """The classes of the numbered words after each has moved to its best one."""
     blocks = -(-len(words) // BLOCK_WORDS)
     width = 2 * CLASSES
+    block = (len(words) // blocks + 1) * width
+    kind = np.uint32 if blocks * block < 1 << 32 else np.uint64
+
+    def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        """How often each place occurs, by block; places as distances from the one before."""
+        places = np.sort(np.concatenate(gathered))
+        starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        counts, places = np.diff(starts, append=len(places)).astype(np.uint32), places[starts]
+        bounds = np.searchsorted(places, np.arange(blocks + 1, dtype=np.uint64) * block)
+        present = np.flatnonzero(np.diff(bounds))
+        parts = [slice(bounds[k], bounds[k + 1]) for k in present]
+        steps = (np.diff(places[part], prepend=kind(k * block)).astype(np.uint32) for k, part in zip(present, parts))
+        return pa.RecordBatch.from_arrays([pa.array(present), pa.array(map(packed, steps), pa.binary()), pa.array([packed(counts[part]) for part in parts], pa.binary())], ["block", "steps", "n"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, held, sizes, tokens, _, own, numbers, *_ in _rows(batches):
+        gathered, size = [], 0
+        for held, sizes, tokens, own, numbers in _rows(batches):
             value = np.where(numbers > 0, words[numbers], units[own])[tokens]
-            named = np.flatnonzero(numbers)
-            row = np.zeros(len(numbers), np.int64)
-            row[named] = np.arange(len(named)) * width
             # A numbered word is never a text's last token: that is the end.
             use = np.flatnonzero((numbers > 0)[tokens] & ~np.repeat(held, sizes))
+            row = (numbers % blocks).astype(kind) * kind(block) + (numbers // blocks).astype(kind) * kind(width)
             at = row[tokens[use]]
-            table = np.bincount(at + _before(value, sizes)[use], minlength=len(named) * width)
-            table += np.bincount(at + CLASSES + value[np.minimum(use + 1, len(value) - 1)], minlength=len(table))
-            found = np.flatnonzero(table)
-            number = numbers[named[found // width]].astype(np.int64)
-            order = np.argsort(number % blocks, kind="stable")
-            found, number = found[order], number[order]
-            present, starts = np.unique(number % blocks, return_index=True)
-            places = np.split((number // blocks * width + found % width).astype(np.uint32), starts[1:])
-            counts = np.split(table[found].astype(np.uint32), starts[1:])
-            if len(present):
-                yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(map(packed, places), pa.binary()), pa.array(map(packed, counts), pa.binary())], ["block", "at", "n"])
+            gathered += [at + _before(value, sizes)[use], at + kind(CLASSES) + value[1:][use]]
+            size += 2 * len(use)
+            if size >= GATHERED:
+                yield summed(gathered)
+                gathered, size = [], 0
+        if size:
+            yield summed(gathered)
 
     def choose(key: tuple, found: pa.Table) -> pa.Table:
-        table = np.zeros((len(words) // blocks + 1) * width)
-        for at, count in zip(found.column("at"), found.column("n")):
-            table[unpacked(at.as_py(), "u4")] += unpacked(count.as_py(), "u4")
+        table = np.zeros(block)
+        for steps, count in zip(found.column("steps"), found.column("n")):
+            table[np.cumsum(unpacked(steps.as_py(), "u4"), dtype=np.int64)] += unpacked(count.as_py(), "u4")
         table = table.reshape(-1, width)
         seen = np.flatnonzero(table.any(1))
         best = best_classes(table[seen, :CLASSES], table[seen, CLASSES:], n)
         return pa.table({"numbers": [packed((seen * blocks + key[0].as_py()).astype(np.uint32))], "classes": [packed(best.astype(np.uint8))]})
 
-    found = counted.mapInArrow(contexts, "block long, at binary, n binary").groupBy("block").applyInArrow(choose, "numbers binary, classes binary")
+    found = counted.select(CODED).mapInArrow(contexts, "block long, steps binary, n binary").groupBy("block").applyInArrow(choose, "numbers binary, classes binary")
     words = words.copy()
     for numbers, classes in zip(*found.toArrow().columns):
         words[unpacked(numbers.as_py(), "u4")] = unpacked(classes.as_py(), "u1")
@@ -336,7 +352,7 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, kinds = np.zeros(units * units, np.int64), np.zeros(units + 2, np.int64)
-        for _, held, sizes, tokens, _, own, _, types, _ in _rows(batches):
+        for held, sizes, tokens, own, types in _rows(batches):
             value = own[tokens].astype(np.int64)
             pairs += np.bincount((_before(value, sizes) * units + value)[~np.repeat(held, sizes)], minlength=len(pairs))
             kinds += types
@@ -344,15 +360,15 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
         at = np.flatnonzero(both)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(both[at])], ["at", "n"])
 
-    found = counted.mapInArrow(pair_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    found = counted.select("held", "sizes", "tokens", "units", "types").mapInArrow(pair_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(units * units + units + 2, np.int64)
     table[found.column("at").to_numpy()] = found.column("n").to_numpy()
     pairs, types, (once, twice) = table[: units * units].reshape(units, units), table[units * units : -2], table[-2:]
-    of_unit = exchange(pairs.astype(np.float64))
+    of_unit = exchange(pairs.astype(np.float64)).astype(np.uint8)
 
     chosen = [unpacked(x.as_py(), "u4").reshape(2, -1) for x in counted.select("chosen").toArrow().column("chosen")]
     numbers, first_units = np.concatenate(chosen, 1) if chosen else np.zeros((2, 0), np.uint32)
-    of_word = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
+    of_word = np.zeros(int(numbers.max(initial=0)) + 1, np.uint8)
     of_word[numbers] = of_unit[first_units]
     n = class_pairs(counted, of_unit, of_word)
     for _ in range(ROUNDS if len(numbers) else 0):
@@ -365,18 +381,18 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text", folds: int =
     model = Model(n, kinds, int(once), int(twice))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, held, sizes, tokens, counts, own, numbers, *_ in _rows(batches):
+        for ids, held, sizes, tokens, counts, own, numbers in _rows(batches):
             first = np.cumsum(sizes) - sizes
             of_type = np.where(numbers > 0, of_word[numbers], of_unit[own])
             classes = of_type[tokens]
             total = lambda x: pa.array(np.add.reduceat(x, first))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(ids, pa.int64()), pa.array(held), pa.array(sizes.astype(np.int64)), total((counts > 0)[tokens].astype(np.int64)),
+                    ids, pa.array(held), pa.array(sizes.astype(np.int64)), total((counts > 0)[tokens].astype(np.int64)),
                     pa.array(np.full(len(ids), model.total)), total(model.base(counts)[tokens]),
                     total(model.word(counts, own, of_type)[tokens] + model.next[_before(classes, sizes), classes]),
                 ],
                 [id, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    return counted.mapInArrow(scores, f"`{id}` {SCORES}")
+    return counted.drop("types", "chosen").mapInArrow(scores, f"`{id}` {SCORES}")

@@ -10,6 +10,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -144,6 +146,58 @@ def test_words_with_the_same_endings_choose_their_own_classes(spark):
     assert mean(0) > mean(1) + 3
 
 
+class OneTask:
+    """A frame that one task reads, with the rows that it hands on."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table
+
+    def select(self, names: list[str]) -> "OneTask":
+        return OneTask(self.table.select(names))
+
+    def mapInArrow(self, function, schema: str) -> "OneTask":
+        self.passed.append(found := pa.Table.from_batches(function(iter(self.table.to_batches()))))
+        return OneTask(found)
+
+    def groupBy(self, name: str) -> "OneTask":
+        return self
+
+    def applyInArrow(self, function, schema: str) -> "OneTask":
+        groups = [function((pa.scalar(k),), self.table.filter(pc.field("block") == k)) for k in set(self.table["block"].to_pylist())]
+        return OneTask(pa.concat_tables(groups))
+
+    def toArrow(self) -> pa.Table:
+        return self.table
+
+
+@pytest.mark.parametrize(("gathered", "block_words"), [(1 << 23, 4096), (1 << 23, 7), (1, 7)])
+def test_contexts_of_all_chunks_of_a_task_are_added_up(monkeypatch, gathered, block_words):
+    monkeypatch.setattr(class_model, "GATHERED", gathered, raising=False)
+    monkeypatch.setattr(class_model, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(OneTask, "passed", [], raising=False)
+    rng = np.random.default_rng(5)
+    # Made-up chunks: type 0 is the end of a text, types from 30 have no number.
+    numbers, own = np.where(np.arange(40) < 30, np.arange(40), 0).astype(np.uint32), np.arange(40, dtype=np.uint16)
+    units, words = np.append(0, rng.integers(1, class_model.CLASSES, 39)), np.append(0, rng.integers(1, class_model.CLASSES, 29))
+    n = rng.integers(1, 99, (class_model.CLASSES, class_model.CLASSES)).astype(float)
+    before, after = np.zeros((2, 30, class_model.CLASSES))
+    rows = []
+    for _ in range(5):
+        texts, held = [[*rng.integers(1, 40, rng.integers(0, 60)), 0] for _ in range(8)], rng.random(8) < 0.3
+        for text in (t for t, out in zip(texts, held) if not out):
+            of = [words[x] if 0 < x < 30 else units[x] for x in text]
+            for i, x in enumerate(text):
+                if 0 < x < 30:
+                    before[x, of[i - 1] if i else 0] += 1
+                    after[x, of[i + 1]] += 1
+        packed = {"sizes": np.array([len(t) for t in texts], np.int32), "tokens": np.concatenate(texts).astype(np.uint32), "counts": np.ones(40, np.int64), "units": own, "numbers": numbers, "types": np.ones(1, np.int64), "chosen": numbers}
+        rows.append({"ids": list(range(8)), "held": held.tolist()} | {k: class_model.packed(x) for k, x in packed.items()})
+    got = class_model.moved(OneTask(pa.Table.from_pylist(rows)), units, words, n)
+    assert got[1:].tolist() == class_model.best_classes(before, after, n)[1:].tolist()
+    blocks = -(-30 // block_words)
+    assert OneTask.passed[0].num_rows == (blocks if gathered > 1 else 5 * blocks)
+
+
 def test_exchange_separates_two_languages():
     pairs = np.zeros((9, 9))
     pairs[1:5, 1:5] = pairs[5:, 5:] = 10
